@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratehouse.functions.binding import let
+
 # The values of currency_type: parity in units per dollar, and in dollars per unit.
 UNITS_PER_DOLLAR = "A"
 DOLLARS_PER_UNIT = "B"
@@ -51,11 +53,22 @@ def is_credible_beside(rate: Column, other: Column) -> Column:
     return (rate <= LARGEST_CREDIBLE_RATIO * other) & (other <= LARGEST_CREDIBLE_RATIO * rate)
 
 
-def nearby_median(value: Column, before: int = 3, after: int = 3) -> Column:
-    """The median of ``value`` over the currency's neighbouring rows, the lower middle if even.
+def median_of(*values: Column) -> Column:
+    """The median of a few values of one row, ignoring nulls; the lower middle of an even number."""
+    ordered = F.sort_array(F.array_compact(F.array(*values)))
+    return let(ordered, lambda filled: F.get(filled, F.shiftright(F.size(filled) - 1, 1)))
+
+
+def nearby_median(value: Column, reach: int = 3) -> Column:
+    """The median of ``value`` over the row and its currency's ``reach`` rows on either side.
 
-    It follows a lasting jump, such as a redenomination, at once, but not a brief spike.
+    It follows a lasting jump, such as a redenomination, but not a brief spike. At the end of a
+    series, earlier rows stand in for the later ones that are missing.
     """
-    nearby = in_date_order().rowsBetween(-before, after)
-    middle = F.shiftright(F.count(value).over(nearby) - 1, 1).cast("int")
-    return F.get(F.sort_array(F.collect_list(value).over(nearby)), middle)
+
+    def earlier(rows: int) -> Column:
+        return F.lag(value, rows).over(in_date_order())
+
+    steps = range(1, reach + 1)
+    later = (F.coalesce(earlier(-step), earlier(2 * reach + 1 - step)) for step in steps)
+    return median_of(value, *map(earlier, steps), *later)

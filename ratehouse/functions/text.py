@@ -13,14 +13,18 @@ WHITE_SPACE = (
 
 def strip(text: Column | str) -> Column:
     """``text`` without leading and trailing white space. Null stays null."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    text = F.col(text) if isinstance(text, str) else text
+    # Most text starts and ends in printable ASCII, which is far cheaper to see than to trim.
+    is_bare = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` holds nothing but white space."""
-    return strip(text) == ""
+    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def matching(text: Column | str, pattern: str) -> Column:
-    """``text`` if all of it matches ``pattern``, else empty text, which casts to null."""
-    return F.regexp_extract(text, rf"\A(?:{pattern})\z", 0)
+    """The stripped ``text`` if all of that matches ``pattern``, else empty text."""
+    padding = r"\p{IsWhite_Space}*+"
+    return F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1)

@@ -6,8 +6,9 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ratehouse.functions.binding import let
 from ratehouse.functions.numbers import whole_number
-from ratehouse.functions.text import matching, strip
+from ratehouse.functions.text import matching
 
 # The zone of the wall-clock times in the tables, and what follows yyyyMMdd in a file's name.
 MARKET_ZONE = "America/Sao_Paulo"
@@ -34,6 +35,16 @@ def market_wall_clock(instant: datetime) -> datetime:
     return aware.astimezone(ZoneInfo(MARKET_ZONE)).replace(tzinfo=None, microsecond=0)
 
 
+def date_literal(day: date) -> Column:
+    """A ``date`` as a literal; ``lit`` fails on the years below 1000 that dirty rows can have."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def within(day: str, first: date, last: date) -> Column:
+    """Whether the column ``day`` lies from ``first`` to ``last``, both included."""
+    return F.col(day).between(date_literal(first), date_literal(last))
+
+
 def timestamp_literal(wall_clock: datetime) -> Column:
     """A naive ``datetime`` as a zone-less literal; ``lit`` would tie it to the host's zone."""
     return F.lit(wall_clock.isoformat()).cast("timestamp_ntz")
@@ -60,14 +71,16 @@ def from_epoch_millis(millis: Column) -> Column:
 
 def epoch_or_iso_timestamp(text: Column | str) -> Column:
     """A timestamp written as whole epoch milliseconds or as zone-less ISO text, else null."""
-    iso = matching(strip(text), rf"{_ISO_DATE}(?:[T ]{_ISO_TIME})?")
-    return F.coalesce(iso.try_cast("timestamp_ntz"), from_epoch_millis(whole_number(text)))
+    iso = matching(text, rf"{_ISO_DATE}(?:[T ]{_ISO_TIME})?")
+    epoch = let(whole_number(text), from_epoch_millis)
+    # Choosing first is much cheaper than a cast that fails, which costs an exception.
+    return F.when(F.like(text, F.lit("%-%-%")), iso.try_cast("timestamp_ntz")).otherwise(epoch)
 
 
 def day_first_date(text: Column | str) -> Column:
     """A real day written ``d/M/yyyy`` or ``yyyy-MM-dd``, else null. Month first is never tried."""
-    written = matching(strip(text), rf"\d\d?/\d\d?/{_YEAR}|{_ISO_DATE}")
-    return F.regexp_replace(written, r"\A(\d+)/(\d+)/(\d+)", "$3-$2-$1").try_cast("date")
+    written = matching(text, rf"\d\d?/\d\d?/{_YEAR}|{_ISO_DATE}")
+    return F.array_join(F.reverse(F.split(written, "/")), "-").try_cast("date")
 
 
 def day_file_name(day: Column) -> Column:
@@ -83,7 +96,7 @@ def day_of_file(name: Column) -> Column:
 
 def each_day(first: Column | date, last: Column | date) -> Column:
     """A generator of one row for each day from ``first`` to ``last``, none if they are reversed."""
-    first, last = F.lit(first), F.lit(last)
+    first, last = (date_literal(day) if isinstance(day, date) else day for day in (first, last))
     return F.explode(F.when(first <= last, F.sequence(first, last)))
 
 

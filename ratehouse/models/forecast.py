@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratehouse.functions.rates import in_date_order, is_credible_beside, nearby_median, ratio
+from ratehouse.functions.rates import in_date_order, is_credible_beside, median_of, ratio
+from ratehouse.functions.times import date_literal
 from ratehouse.reports.moves import log_move, with_previous
 from ratehouse.schemas import QUOTE_KEY
 from ratehouse.sources.snapshot import day_span
@@ -43,14 +44,14 @@ def backtest(fact: DataFrame, test_days: int = 30) -> Backtest:
     """
     _, last_day = day_span(fact)
     first_day = date.fromordinal(max(last_day.toordinal() - test_days + 1, 1))
-    in_test = F.col("close_date") >= first_day
+    in_test = F.col("close_date") >= date_literal(first_day)
     weights = fit(fact.where(~in_test))
     predicted_move = sum(weight * F.col(name) for weight, name in zip(weights, FEATURES))
     forecast = F.col("anchor") * F.exp(predicted_move)
     forecasts = (
         _with_features(fact)
         .withColumn("first_quoted", F.min("close_date").over(in_date_order()))
-        .where(in_test & (F.col("first_quoted") < first_day))
+        .where(in_test & (F.col("first_quoted") < date_literal(first_day)))
         .select(*QUOTE_KEY, "sell_rate", "previous_rate", forecast.alias("forecast_rate"))
     )
     return Backtest(first_day, weights, forecasts)
@@ -90,7 +91,8 @@ def median_errors(forecasts: DataFrame) -> DataFrame:
 def _with_features(fact: DataFrame) -> DataFrame:
     """Each usable quote with its ordinary ``move``, and its ``anchor`` and ``FEATURES``."""
     previous = F.col("previous_rate").cast("double")
-    recent = nearby_median(F.col("sell_rate").cast("double"), before=_ANCHOR_QUOTES, after=-1)
+    recent = F.col("recent").cast("double")
+    last_rates = (F.lag("sell_rate", n + 1).over(in_date_order()) for n in range(_ANCHOR_QUOTES))
     moved_so_far = F.sum("move").over(in_date_order().rowsBetween(Window.unboundedPreceding, -1))
 
     def earlier(name: str, quotes: int) -> Column:
@@ -99,7 +101,7 @@ def _with_features(fact: DataFrame) -> DataFrame:
     return (
         with_previous(fact)
         .withColumn("move", F.when(F.abs(log_move()) <= _LARGEST_ORDINARY_MOVE, log_move()))
-        .withColumn("moved", F.zeroifnull(moved_so_far))
+        .withColumns({"moved": F.zeroifnull(moved_so_far), "recent": median_of(*last_rates)})
         .withColumns(
             {
                 "anchor": F.when(is_credible_beside(previous, recent), previous).otherwise(recent),

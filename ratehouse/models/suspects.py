@@ -27,6 +27,7 @@ PRIOR_PROFILE = {
     "repeat_share": 0.05,
 }
 
+_BEFORE_ANY_SEQ = -(2**63)
 _FEWEST_QUOTES = 10
 _SMALLEST_STEP = 0.001
 _LAST_DIGIT = 10.0**-RATE.scale
@@ -109,24 +110,21 @@ def _spread() -> Column:
 def _expected_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """Per staged key, the levels that nearby days suggest and how often its rate has repeated.
 
-    A key's rows are first reduced to their median, so the windows hold one row per day.
+    A key stands for its last usable value, so the windows hold one row per day.
     """
-
-    def levels(rows: DataFrame, is_staged: bool) -> DataFrame:
-        positive = (
-            F.when(all_positive(column), F.col(column).cast("double")).alias(level)
-            for level, column in _LEVELS.items()
-        )
-        return rows.select(*QUOTE_KEY, *positive, F.lit(is_staged).alias("is_staged"))
-
+    stored = fact.withColumn("seq", F.lit(_BEFORE_ANY_SEQ))
     days = (
-        levels(staged.where(all_filled(QUOTE_KEY)), True)
-        .unionByName(levels(fact, False))
+        staged.where(all_filled(QUOTE_KEY))
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy(*QUOTE_KEY)
         .agg(
-            *(F.percentile_approx(level, 0.5, 100).alias(level) for level in _LEVELS),
-            F.bool_or("is_staged").alias("is_staged"),
+            *(
+                F.max_by(column, F.when(all_positive(column), F.col("seq"))).alias(level)
+                for level, column in _LEVELS.items()
+            ),
+            (F.max("seq") > _BEFORE_ANY_SEQ).alias("is_staged"),
         )
+        .withColumns({level: F.col(level).cast("double") for level in _LEVELS})
     )
     number = F.col("number")
     repeated = F.coalesce(F.col("rate") == F.lag("rate").over(in_date_order()), F.lit(False))

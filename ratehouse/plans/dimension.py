@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.times import date_literal
 from ratehouse.operators.history import (
     DAY,
     distinct_entries,
@@ -37,7 +38,7 @@ class DimensionReport:
 
 def observed_currencies(staged: DataFrame, effective_date: date | None = None) -> DataFrame:
     """What staged rows say about currencies, as of ``effective_date`` or else their closing date."""
-    day = F.lit(effective_date) if effective_date else F.col("close_date")
+    day = date_literal(effective_date) if effective_date else F.col("close_date")
     return to_observations(staged, CURRENCY, day, F.col("seq"))
 
 

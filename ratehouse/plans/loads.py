@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.times import market_wall_clock, utc_now
+from ratehouse.functions.times import market_wall_clock, utc_now, within
 from ratehouse.operators.constraints import all_filled
 from ratehouse.plans.dimension import DimensionReport, catch_up, merge_day
 from ratehouse.plans.fact import upsert_quotes
@@ -100,7 +100,7 @@ def load_staged(
     Rows that no load can take, having no code or no date at all, go to the ``keyless_rows`` log.
     """
     warehouse.create()
-    in_range = F.col("close_date").between(first, last)
+    in_range = within("close_date", first, last)
     staged = warehouse.staging.read().where(in_range | F.col("close_date").isNull())
     report = _load_both(warehouse, staged, StagingReport(), progress)
     if report.fact.dropped_rows:

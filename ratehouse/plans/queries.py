@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.functions.times import timestamp_literal
+from ratehouse.functions.times import date_literal, timestamp_literal
 from ratehouse.operators.history import history_schema, merge_history, resolve_ids, to_observations
 from ratehouse.operators.upsert import OnConflict, upsert
 from ratehouse.operators.validity import HistorySpec
@@ -159,7 +159,7 @@ def upsert_any_table(
 
 def _newest_day(staged: DataFrame) -> tuple[date, DataFrame]:
     _, day = day_span(staged)
-    return day, staged.where(F.col("close_date") == day)
+    return day, staged.where(F.col("close_date") == date_literal(day))
 
 
 def _fact_after(spark: SparkSession, folder: str, on_conflict: OnConflict, note: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import is_credible_beside, nearby_median, ratio
+from ratehouse.functions.times import date_literal
 from ratehouse.reports.costs import cost_at, distinct_invoices, with_rates
 from ratehouse.reports.rates import usable_quotes
 from ratehouse.schemas import MONEY
@@ -47,7 +48,7 @@ def update_prices(
     ``price_list`` has one ``price`` per ``product_id``. ``action`` is ``raise``, ``lower``,
     ``keep``, or ``unpriced`` for a product without a positive costed quantity and cost.
     """
-    today = F.lit(day_span(fact)[1])
+    today = date_literal(day_span(fact)[1])
     deliveries = distinct_invoices(invoices, "product_id", "quantity").dropna(subset=["product_id"])
     days = {"booked": F.col("invoice_date"), "current": today}
     costed = cost_at("booked").isNotNull() & F.col("quantity").isNotNull()

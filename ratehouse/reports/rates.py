@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import all_positive, in_date_order, to_dollars
 from ratehouse.functions.text import strip
-from ratehouse.functions.times import each_day
+from ratehouse.functions.times import date_literal, each_day
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.operators.validity import current_versions
 from ratehouse.plans.dimension import CURRENCY, with_currency
@@ -27,7 +27,7 @@ def latest_day(fact: DataFrame) -> Column:
 
 def closing_rates(staged: DataFrame, day: date) -> DataFrame:
     """Each currency's last staged row of ``day``, and how many ``staged_rows`` it had."""
-    rows = staged.where((F.col("close_date") == day) & F.col("currency_code").isNotNull())
+    rows = staged.where(F.col("close_date") == date_literal(day)).dropna(subset=["currency_code"])
     return one_per_key(rows, QUOTE_KEY, ["seq"]).select(
         *FACT.names,
         *(strip(name).alias(name) for name in NAME_COLUMNS),

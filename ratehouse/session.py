@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -17,6 +19,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Numbers of tasks whose defaults are meant for a cluster and only slow a single machine down.
+_ONE_PER_CORE = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism",
+)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,7 +33,12 @@ def build_session(
     builder = SparkSession.builder.appName("ratehouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    if is_single_process(spark):
+        for name in _ONE_PER_CORE:
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -61,6 +74,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
+    """Run independent steps at the same time; wait for all, then give their results in order."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Give a setting a value for the length of a block, unless the user has chosen one."""

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.functions.times import within
 from ratehouse.schemas import STAGING
 from ratehouse.session import is_single_process
 
@@ -40,20 +41,23 @@ class QuoteDatabase:
 
         Connections share the rows by ``seq`` and not by day, since one day may hold most of them.
         """
-        in_range = F.col("close_date").between(first, last)
-        bounds = self._reader(spark).load().where(in_range).agg(F.min("seq"), F.max("seq"))
-        lowest, highest = bounds.first()
-        reader = self._reader(spark).options(
+        bounds = f"""
+            SELECT MIN("seq") AS lowest, MAX("seq") AS highest FROM {self.table}
+            WHERE "close_date" BETWEEN {{d '{first.isoformat()}'}} AND {{d '{last.isoformat()}'}}
+        """
+        lowest, highest = self._reader(spark).load(query=bounds).first()
+        rows = self._reader(spark).load(
+            dbtable=self.table,
             partitionColumn="seq",
             lowerBound=lowest or 0,
             upperBound=highest or 0,
             numPartitions=self.connections,
         )
-        return reader.load().where(in_range).select(*STAGING.names)
+        return rows.where(within("close_date", first, last)).select(*STAGING.names)
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(**options, url=self.url, dbtable=self.table)
+        return spark.read.format("jdbc").options(**options, url=self.url)
 
 
 def trial_database(spark: SparkSession) -> QuoteDatabase:

@@ -29,6 +29,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
     return [read_table(spark, folder, name) for name in names]
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Add a table to a snapshot; this fails if the snapshot has it already."""
+    rows.write.parquet(f"{folder}/{name}.parquet")
+
+
 def day_span(rows: DataFrame, day: str = "close_date") -> tuple[date, date]:
     """The earliest and latest ``day`` in ``rows``; without any, a range that holds no day."""
     first, last = rows.agg(F.min(day), F.max(day)).first()

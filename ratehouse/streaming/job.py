@@ -25,6 +25,7 @@ class StreamJob(ABC):
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
+        self.progress_folder = f"{warehouse.root}/progress/{self.name}"
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming query."""
@@ -45,7 +46,7 @@ class StreamJob(ABC):
             self.prepare(rows)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.warehouse.root}/progress/{self.name}")
+            .option("checkpointLocation", self.progress_folder)
             .trigger(**trigger)
             .start()
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratehouse.functions.times import date_literal
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.reports.moves import relative_change, with_previous
 from ratehouse.reports.rates import usable_quotes
@@ -13,9 +14,9 @@ from ratehouse.schemas import QUOTE_KEY, RATE, table_schema
 from ratehouse.sources.snapshot import day_span
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.layout import Warehouse
-from ratehouse.warehouse.tables import DayTable
+from ratehouse.warehouse.tables import DayTable, VersionedTable
 
-_QUOTE_COLUMNS = (*QUOTE_KEY, "sell_rate")
+_QUOTES = table_schema(close_date=T.DateType(), currency_code=T.LongType(), sell_rate=RATE)
 _MOVES = table_schema(
     close_date=T.DateType(),
     currency_code=T.LongType(),
@@ -32,7 +33,8 @@ class RateMoveAlerts(StreamJob):
 
     The table ``moves`` keeps every usable quote with its predecessor and its flag, because a late
     quote can add, change or withdraw the alert of the quote after it. A batch rewrites the days
-    from its earliest one on; of older days it needs only each currency's last quote.
+    from its earliest one on and reads no older day: the quote just before is either named as a
+    predecessor in those days, or is the currency's row in the table ``latest``.
     """
 
     name = "rate_move_alerts"
@@ -41,31 +43,31 @@ class RateMoveAlerts(StreamJob):
         super().__init__(warehouse)
         self.threshold = threshold
         self.moves = warehouse.add_table(DayTable, "rate_moves", _MOVES)
+        self.latest = warehouse.add_table(VersionedTable, "latest_rates", _QUOTES)
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
         return self.moves.read().where("is_alert").drop("is_alert")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
-        return usable_quotes(rows).select(*_QUOTE_COLUMNS).dropna()
+        return usable_quotes(rows).select(*_QUOTES.names).dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         first, last = day_span(batch)
         if first > last:
             return
-        stored = self.moves.read().select(*_QUOTE_COLUMNS)
-        is_recent = F.col("close_date") >= first
-        anchors = one_per_key(stored.where(~is_recent), ["currency_code"], ["close_date"])
-        untouched = stored.where(is_recent).join(batch, list(QUOTE_KEY), "left_anti")
-        quotes = (
-            batch.dropDuplicates(list(QUOTE_KEY))
-            .unionByName(untouched)
-            .unionByName(anchors.select(*_QUOTE_COLUMNS))
-        )
+        is_recent = F.col("close_date") >= date_literal(first)
+        stored, latest = self.moves.read().where(is_recent), self.latest.read()
+        predecessors = stored.select("previous_date", "currency_code", "previous_rate")
+        just_before = latest.union(predecessors).where(~is_recent)
+        untouched = stored.join(batch, list(QUOTE_KEY), "left_anti").select(*_QUOTES.names)
+        quotes = batch.unionByName(untouched).unionByName(just_before)
+
         move = F.abs(F.col("sell_rate") - F.col("previous_rate"))
         is_alert = F.coalesce(move >= F.col("previous_rate") * self.threshold, F.lit(False))
         self.moves.replace(
-            with_previous(quotes)
+            with_previous(quotes.dropDuplicates(list(QUOTE_KEY)))
             .where(is_recent)
             .withColumns({"relative_change": relative_change(), "is_alert": is_alert})
         )
+        self.latest.replace(one_per_key(latest.union(batch), ["currency_code"], ["close_date"]))

@@ -1,5 +1,6 @@
 """Jobs over a stream of staged rows, which may come in any order."""
 
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -95,7 +96,7 @@ class CurrencyHistory(StreamJob):
         touched = broadcast_if_small(touched, code_count)
         # A replayed batch appends its entries again, and the merge reduces them to one.
         self.entries.append(distinct_entries(batch, spec).select(*_ENTRIES.names))
-        recent = self.entries.read().where(F.col(DAY) >= earliest)
+        recent = self.entries.read_range(earliest, date.max)
         replayed = lookup(recent, touched, spec.keys, "inner").where(F.col(DAY) >= F.col("since"))
         kept = rewind(self.history.read(), touched, spec)
         self.history.replace(merge_history(kept, replayed, spec).history)

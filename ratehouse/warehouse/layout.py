@@ -1,6 +1,7 @@
 """Which tables a warehouse has, and where."""
 
 import uuid
+from functools import partial
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ratehouse import schemas
 from ratehouse.functions.times import MARKET_ZONE
-from ratehouse.session import scratch_folder
+from ratehouse.session import run_together, scratch_folder
 from ratehouse.warehouse.tables import DayTable, Table, VersionedTable, create_schema
 
 STAGING_SCHEMA = "staging"
@@ -114,7 +115,6 @@ def trial_warehouse(
     warehouse = scratch_warehouse(spark)
     warehouse.create()
     tables = (warehouse.staging, warehouse.dimension, warehouse.fact)
-    for table, rows in zip(tables, (staging, dimension, fact)):
-        if rows is not None:
-            table.append(rows)
+    copies = zip(tables, (staging, dimension, fact))
+    run_together(spark, (partial(table.append, rows) for table, rows in copies if rows is not None))
     return warehouse

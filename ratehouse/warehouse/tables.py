@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratehouse.folders import Folder
+from ratehouse.functions.times import within
 from ratehouse.operators.constraints import enforce_keys
 from ratehouse.operators.joins import lookup
 from ratehouse.session import session_setting
@@ -94,7 +95,7 @@ class DayTable(Table):
 
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows of the days ``first`` to ``last``."""
-        return self.read().where(F.col(self.day).between(first, last))
+        return self.read().where(within(self.day, first, last))
 
     def read_days(self, days: Sequence[date | None]) -> DataFrame:
         """The rows of the given days."""
@@ -138,7 +139,7 @@ class VersionedTable(Table):
         numbers = [int(name.removeprefix("v")) for name in folder.glob("v[0-9]*")]
         version = self._version_name(max(numbers, default=0) + 1)
         path = f"{self.location}/{version}"
-        rows.select(*self.schema.names).to(self.schema).hint("rebalance").write.parquet(path)
+        rows.select(*self.schema.names).to(self.schema).write.parquet(path)
         self.check(self.spark.read.schema(self.schema).parquet(path))
         folder.touch(f"{version}/{self.PUBLISHED}")
         self._point_to(version)

@@ -14,12 +14,6 @@ def snapshot(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
-def dirtiest_snapshot() -> str:
-    """The copy with extra nulls and repeats where there is one, else the tables it was made from."""
-    odd = snapshot("odd")
-    return odd if Path(odd).is_dir() else snapshot("sf0.01")
-
-
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
