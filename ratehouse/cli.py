@@ -141,7 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *parents: argparse.ArgumentParser):
-        added = commands.add_parser(name, parents=parents, help=run.__doc__, description=run.__doc__)
+        summary = run.__doc__
+        added = commands.add_parser(name, parents=parents, help=summary, description=summary)
         added.set_defaults(run=run)
         return added
 
@@ -161,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("check", _check, warehouse)
     command("snapshot", _snapshot, warehouse, snapshot)
     query = command("query", _query, snapshot)
-    query.add_argument("name", choices=sorted(snapshot_queries()), metavar="name", help="%(choices)s")
+    names = sorted(snapshot_queries())
+    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
     query.add_argument("--output", help="a new folder for the result; by default it is shown")
     return parser

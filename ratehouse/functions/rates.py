@@ -27,7 +27,7 @@ def in_date_order() -> WindowSpec:
 
 
 def ratio(dividend: Column | str, divisor: Column | str) -> Column:
-    """The quotient as a double, where decimal division would cut digits; null for a zero divisor."""
+    """The quotient as a double, since decimal division cuts digits; null for a zero divisor."""
     dividend, divisor = (F.col(x) if isinstance(x, str) else x for x in (dividend, divisor))
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import in_date_order, is_credible_beside, median_of, ratio
 from ratehouse.functions.times import date_literal
+from ratehouse.operators.days import day_span
 from ratehouse.reports.moves import log_move, with_previous
 from ratehouse.schemas import QUOTE_KEY
-from ratehouse.sources.snapshot import day_span
 
 FEATURES = ("last_move", "move_before", "drift")
 
@@ -30,7 +30,7 @@ _WEIGHT_DIGITS = 6
 
 @dataclass(frozen=True)
 class Backtest:
-    """The ``weights`` of ``FEATURES`` learned before ``first_day``, and the forecasts from then on."""
+    """The ``weights`` of ``FEATURES`` learned before ``first_day``, and the later forecasts."""
 
     first_day: date
     weights: tuple[float, ...]
@@ -76,7 +76,7 @@ def fit(fact: DataFrame) -> tuple[float, ...]:
 
 
 def median_errors(forecasts: DataFrame) -> DataFrame:
-    """One row: the median absolute log error of the forecasts, and of repeating the previous rate."""
+    """One row: the median absolute log error of the forecasts and of the previous rates."""
 
     def median_error(estimate: str) -> Column:
         return F.percentile_approx(F.abs(F.ln(ratio(estimate, "sell_rate"))), 0.5)

@@ -51,7 +51,8 @@ def classify(behaviour: DataFrame, classes: int = 4, seed: int = 1) -> DataFrame
         scaled[f"scaled_{name}"] = (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(currencies.withColumns(scaled))
-    model = KMeans(k=classes, seed=seed, maxIter=100).fit(points)
+    # An extreme currency uses up a whole seeding step, and too few steps would lose a class.
+    model = KMeans(k=classes, seed=seed, initSteps=classes + 1, maxIter=100).fit(points)
 
     risks = [(centre.sum(), index) for index, centre in enumerate(model.clusterCenters())]
     rank_by_risk = F.lit([sorted(risks).index(risk) for risk in risks])

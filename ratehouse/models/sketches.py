@@ -24,8 +24,9 @@ def monthly_change_quantiles(
         .groupBy(F.trunc("close_date", "month").alias("month_start"))
         .agg(F.count("*").alias("change_count"), estimates.alias("estimate"))
         .withColumn("pct", F.lit(list(percents)))
+        .withColumn("quantiles", F.arrays_zip("pct", "estimate"))
     )
-    quantiles = months.select("month_start", "change_count", F.inline(F.arrays_zip("pct", "estimate")))
+    quantiles = months.select("month_start", "change_count", F.inline("quantiles"))
     return quantiles.select("month_start", "pct", "change_count", "estimate")
 
 
@@ -36,13 +37,11 @@ def count_distinct_keys(staged: DataFrame, log2_entries: int = 14) -> DataFrame:
     error of 0.8% beyond. Their estimate depends on neither the order nor the repeats of the rows.
     """
     counted = {"codes": F.col("currency_code"), "keys": F.xxhash64(*QUOTE_KEY)}
+    sketches = (F.theta_sketch_agg(counted[name], log2_entries).alias(name) for name in counted)
     months = (
         staged.where(all_filled(QUOTE_KEY))
         .groupBy(F.trunc("close_date", "month").alias("month"))
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.theta_sketch_agg(value, log2_entries).alias(name) for name, value in counted.items()),
-        )
+        .agg(F.count("*").alias("rows"), *sketches)
     )
     periods = F.array(F.col("month").cast("string").substr(1, 7), F.lit("all"))
     estimates = (

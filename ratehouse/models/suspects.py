@@ -149,11 +149,12 @@ def _strongest_evidence() -> Column:
         grain = _LAST_DIGIT / F.col(f"expected_{level}")
         return F.abs(distance) / F.greatest(F.col(step), grain, F.lit(_SMALLEST_STEP))
 
+    def jump(level: str) -> Column:
+        return in_steps(F.ln(ratio(_LEVELS[level], f"expected_{level}")), f"{level}_step", level)
+
     evidence = {
-        **{
-            f"{level}_jump": in_steps(F.ln(ratio(column, f"expected_{level}")), f"{level}_step", level)
-            for level, column in _LEVELS.items()
-        },
+        "rate_jump": jump("rate"),
+        "parity_jump": jump("parity"),
         "unusual_spread": in_steps(_spread() - F.col("spread"), "spread_step", "rate"),
         # The normal deviation that is as unlikely as so many repeats in a row.
         "frozen": F.sqrt(-2 * F.col("repeats") * F.ln("repeat_share")),

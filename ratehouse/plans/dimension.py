@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.times import date_literal
+from ratehouse.operators.days import day_span
 from ratehouse.operators.history import (
     DAY,
     distinct_entries,
@@ -16,16 +17,15 @@ from ratehouse.operators.history import (
     merge_history,
     to_observations,
 )
-from ratehouse.operators.validity import HistorySpec, current_versions, with_version
+from ratehouse.operators.validity import current_versions
 from ratehouse.schemas import NAME_COLUMNS
 from ratehouse.session import pin
+from ratehouse.warehouse.currencies import CURRENCY
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.merges import merge_history_into
 
 logger = logging.getLogger(__name__)
 
-CURRENCY = HistorySpec(keys=("currency_code",), tracked=NAME_COLUMNS, id_column="currency_id")
-
 
 @dataclass(frozen=True)
 class DimensionReport:
@@ -37,17 +37,11 @@ class DimensionReport:
 
 
 def observed_currencies(staged: DataFrame, effective_date: date | None = None) -> DataFrame:
-    """What staged rows say about currencies, as of ``effective_date`` or else their closing date."""
+    """What staged rows say about currencies, as of ``effective_date`` or their closing date."""
     day = date_literal(effective_date) if effective_date else F.col("close_date")
     return to_observations(staged, CURRENCY, day, F.col("seq"))
 
 
-def with_currency(quotes: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
-    """Add ``columns`` of the version that each quote's currency had on its closing date."""
-    matched = with_version(quotes, dimension, CURRENCY, "close_date")
-    return matched.select(*quotes.columns, *(f"version.{name}" for name in columns))
-
-
 def list_candidates(staged: DataFrame) -> DataFrame:
     """Each day's distinct currencies once padding is stripped, with where they first appear."""
     return distinct_entries(observed_currencies(staged), CURRENCY).select(
@@ -85,6 +79,13 @@ def preview_changes(staged_day: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def list_changes(staged: DataFrame, dimension: DataFrame, effective_date: date) -> DataFrame:
+    """The versions that :func:`merge_day` would leave ``closed`` or ``opened``."""
+    merge = merge_history(dimension, observed_currencies(staged, effective_date), CURRENCY)
+    closed = merge.closed.withColumn("change", F.lit("closed"))
+    return closed.unionByName(merge.opened.withColumn("change", F.lit("opened")))
+
+
 def judge_replays(staged: DataFrame, dimension: DataFrame) -> DataFrame:
     """For each staged day of a currency, what :func:`catch_up` would do with it, and why."""
     judged = judge_days(key_days(observed_currencies(staged), CURRENCY), dimension, CURRENCY)
@@ -118,18 +119,18 @@ def catch_up(
     read. It goes to the ``backdated_changes`` log instead; :func:`rebuild` takes it in.
     """
     observations = observed_currencies(staged, effective_date)
-    judged = judge_days(key_days(observations, CURRENCY), warehouse.dimension.read(), CURRENCY)
-    pending = pin(judged.where(F.col("verdict") != "skip"))
-    is_backdated = F.col("verdict") == "backdated"
-
-    backdated = pending.where(is_backdated).select("*", "last.values.*")
-    if backdated_count := backdated.count():
-        log = warehouse.backdated_changes
-        log.record(backdated)
-        logger.warning("%d backdated changes were set aside; see %s", backdated_count, log.name)
-    merged = merge_history_into(
-        warehouse.dimension, observations, CURRENCY, pending.where(~is_backdated)
-    )
+    stored = warehouse.dimension.read()
+    # Days after the newest version are new to every currency; usually that is nearly all of them.
+    is_new = F.col(DAY) > date_literal(day_span(stored, "valid_from")[1])
+    days = key_days(observations.where(is_new), CURRENCY)
+    backdated_count = 0
+    if not (earlier := observations.where(~is_new)).isEmpty():
+        judged = judge_days(key_days(earlier, CURRENCY), stored, CURRENCY)
+        pending = pin(judged.where(F.col("verdict") != "skip"))
+        is_backdated = F.col("verdict") == "backdated"
+        backdated_count = _set_aside(warehouse, pending.where(is_backdated))
+        days = days.unionByName(pending.where(~is_backdated).select(*days.columns))
+    merged = merge_history_into(warehouse.dimension, observations, CURRENCY, days)
     return DimensionReport(merged.opened_versions, merged.closed_versions, backdated_count)
 
 
@@ -138,3 +139,11 @@ def rebuild(warehouse: Warehouse, staged: DataFrame) -> None:
     nothing = warehouse.dimension.read().where(F.lit(False))
     merge = merge_history(nothing, observed_currencies(staged), CURRENCY)
     warehouse.dimension.replace(merge.history)
+
+
+def _set_aside(warehouse: Warehouse, backdated: DataFrame) -> int:
+    if count := backdated.count():
+        log = warehouse.backdated_changes
+        log.record(backdated.select("*", "last.values.*"))
+        logger.warning("%d backdated changes were set aside; see %s", count, log.name)
+    return count

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +21,13 @@ from ratehouse.plans.staging import (
 )
 from ratehouse.quality.views import publish_validation_views
 from ratehouse.schemas import QUOTE_KEY
+from ratehouse.session import run_together
 from ratehouse.sources.landing import FILE_KEY, check_files, read_lines
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.merges import UpsertReport
 
 logger = logging.getLogger(__name__)
 
-Progress = Callable[[str, object], None]
-"""Is told the name and the report of each stage, once that stage's table is written."""
-
-
-def log_progress(stage: str, report: object) -> None:
-    logger.info("%s written: %s", stage, report)
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -44,17 +39,14 @@ class LoadReport:
 
 
 def load_day(
-    warehouse: Warehouse,
-    landing: str,
-    run_date: date,
-    clock: Callable[[], datetime] = utc_now,
-    progress: Progress = log_progress,
+    warehouse: Warehouse, landing: str, run_date: date, clock: Callable[[], datetime] = utc_now
 ) -> LoadReport:
     """Take the file of ``run_date`` through staging to dimension and fact.
 
     A missing or empty file is skipped, and a bad value fails the run before any write. Rows are
     stamped with the clock's time in the market's zone, and changed currencies take effect on
-    that date rather than on the closing date.
+    that date rather than on the closing date. A file that the log knows already is a retry, whose
+    merge is guarded so that it adds no version twice.
     """
     if not run_date:
         raise ValueError("a daily load needs its run date")
@@ -66,19 +58,14 @@ def load_day(
     is_retry = unseen.where(F.col("verdict") == "accepted").isEmpty()
 
     staging = stage_checked_files(warehouse, files, now)
-    progress("staging", staging)
     if not staging.days:
         logger.warning("there are no quotes to load for %s", run_date)
         return LoadReport(staging)
-    staged = warehouse.staging.read_days(staging.days)
-    dimension = (catch_up if is_retry else merge_day)(warehouse, staged, now.date())
-    progress("dimension", dimension)
-    return LoadReport(staging, dimension, _load_fact(warehouse, staged, progress))
+    merge = partial(catch_up if is_retry else merge_day, effective_date=now.date())
+    return _load_both(warehouse, warehouse.staging.read_days(staging.days), staging, merge)
 
 
-def load_range(
-    warehouse: Warehouse, landing: str, first: date, last: date, progress: Progress = log_progress
-) -> LoadReport:
+def load_range(warehouse: Warehouse, landing: str, first: date, last: date) -> LoadReport:
     """Take all files from ``first`` to ``last`` through staging to dimension and fact in one run.
 
     Rejected files are reported and do not hold up the other days. Changed currencies take effect
@@ -86,15 +73,12 @@ def load_range(
     """
     warehouse.create()
     staging = stage_files(warehouse, landing, first, last)
-    progress("staging", staging)
-    report = _load_both(warehouse, warehouse.staging.read_days(staging.days), staging, progress)
+    report = _load_both(warehouse, warehouse.staging.read_days(staging.days), staging)
     publish_validation_views(warehouse)
     return report
 
 
-def load_staged(
-    warehouse: Warehouse, first: date, last: date, progress: Progress = log_progress
-) -> LoadReport:
+def load_staged(warehouse: Warehouse, first: date, last: date) -> LoadReport:
     """Load the staged days ``first`` to ``last`` into dimension and fact.
 
     Rows that no load can take, having no code or no date at all, go to the ``keyless_rows`` log.
@@ -102,21 +86,20 @@ def load_staged(
     warehouse.create()
     in_range = within("close_date", first, last)
     staged = warehouse.staging.read().where(in_range | F.col("close_date").isNull())
-    report = _load_both(warehouse, staged, StagingReport(), progress)
+    report = _load_both(warehouse, staged, StagingReport())
     if report.fact.dropped_rows:
         warehouse.keyless_rows.record(staged.where(~all_filled(QUOTE_KEY)))
     return report
 
 
 def _load_both(
-    warehouse: Warehouse, staged: DataFrame, staging: StagingReport, progress: Progress
+    warehouse: Warehouse,
+    staged: DataFrame,
+    staging: StagingReport,
+    merge: Callable[[Warehouse, DataFrame], DimensionReport] = catch_up,
 ) -> LoadReport:
-    dimension = catch_up(warehouse, staged)
-    progress("dimension", dimension)
-    return LoadReport(staging, dimension, _load_fact(warehouse, staged, progress))
-
-
-def _load_fact(warehouse: Warehouse, staged: DataFrame, progress: Progress) -> UpsertReport:
-    fact = upsert_quotes(warehouse, staged)
-    progress("fact", fact)
-    return fact
+    """Dimension and fact do not read each other, so they are written side by side."""
+    branches = (partial(load, warehouse, staged) for load in (merge, upsert_quotes))
+    report = LoadReport(staging, *run_together(warehouse.spark, branches))
+    logger.info("loaded: %s", report)
+    return report

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.functions.times import date_literal, timestamp_literal
+from ratehouse.operators.days import day_span
 from ratehouse.operators.history import history_schema, merge_history, resolve_ids, to_observations
 from ratehouse.operators.upsert import OnConflict, upsert
 from ratehouse.operators.validity import HistorySpec
@@ -16,7 +17,8 @@ from ratehouse.plans.loads import load_staged
 from ratehouse.quality.views import count_nulls_and_zeros
 from ratehouse.schemas import NAME_COLUMNS, QUOTE, QUOTE_KEY
 from ratehouse.sources.json_records import unpack_records
-from ratehouse.sources.snapshot import day_span, read_table, read_tables
+from ratehouse.sources.snapshot import read_table, read_tables
+from ratehouse.warehouse.currencies import CURRENCY, with_currency
 from ratehouse.warehouse.layout import scratch_warehouse, trial_warehouse
 from ratehouse.warehouse.merges import merge_history_into, upsert_into
 from ratehouse.warehouse.tables import VersionedTable
@@ -51,14 +53,14 @@ def staging_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     )
     warehouse = trial_warehouse(spark, staged, versions, quotes)
     load_staged(warehouse, *day_span(staged))
-    return dimension.with_currency(
-        warehouse.fact.read(), warehouse.dimension.read(), "currency_id", *NAME_COLUMNS
-    )
+    fact, history = warehouse.fact.read(), warehouse.dimension.read()
+    return with_currency(fact, history, "currency_id", *NAME_COLUMNS)
 
 
 def json_records_import(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of all JSON payloads. Unreadable payloads are reported."""
-    readable, _ = read_payloads(scratch_warehouse(spark), read_table(spark, folder, "quote_payloads"))
+    payloads = read_table(spark, folder, "quote_payloads")
+    readable, _ = read_payloads(scratch_warehouse(spark), payloads)
     return unpack_records(readable).select("payload_id", "record_no", *QUOTE.names, "processed_at")
 
 
@@ -77,25 +79,32 @@ def currency_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def currency_change_preview(spark: SparkSession, folder: str) -> DataFrame:
     """What merging the newest staged day would do to each currency."""
-    staged, versions = read_tables(spark, folder, "staged_quotes", "currency_versions")
+    staged, versions = _staging_and_dimension(spark, folder)
     return dimension.preview_changes(_newest_day(staged)[1], versions)
 
 
 def scd2_merge_day(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after merging the newest staged day into it."""
-    staged, versions = read_tables(spark, folder, "staged_quotes", "currency_versions")
+    staged, versions = _staging_and_dimension(spark, folder)
     warehouse = trial_warehouse(spark, dimension=versions)
     day, batch = _newest_day(staged)
     dimension.merge_day(warehouse, batch, day)
     return warehouse.dimension.read()
 
 
+def dimension_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The versions that the newest staged day closes or opens, for systems that mirror them."""
+    staged, versions = _staging_and_dimension(spark, folder)
+    day, batch = _newest_day(staged)
+    return dimension.list_changes(batch, versions, day)
+
+
 def resolve_currency_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The surrogate key that merging the newest staged day finds or makes for each currency."""
-    staged, versions = read_tables(spark, folder, "staged_quotes", "currency_versions")
+    staged, versions = _staging_and_dimension(spark, folder)
     observations = dimension.observed_currencies(_newest_day(staged)[1])
-    merge = merge_history(versions, observations, dimension.CURRENCY)
-    return resolve_ids(observations, versions, merge.opened, dimension.CURRENCY)
+    merge = merge_history(versions, observations, CURRENCY)
+    return resolve_ids(observations, versions, merge.opened, CURRENCY)
 
 
 def scd2_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +116,12 @@ def scd2_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 def scd2_replay_guard(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each staged day of a currency is new, loaded already, a correction or backdated."""
-    return dimension.judge_replays(*read_tables(spark, folder, "staged_quotes", "currency_versions"))
+    return dimension.judge_replays(*_staging_and_dimension(spark, folder))
 
 
 def scd2_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """The dimension after merging all staged days that it does not hold yet."""
-    staged, versions = read_tables(spark, folder, "staged_quotes", "currency_versions")
+    staged, versions = _staging_and_dimension(spark, folder)
     warehouse = trial_warehouse(spark, dimension=versions)
     dimension.catch_up(warehouse, staged)
     return warehouse.dimension.read()
@@ -157,6 +166,10 @@ def upsert_any_table(
     return latest.read()
 
 
+def _staging_and_dimension(spark: SparkSession, folder: str) -> list[DataFrame]:
+    return read_tables(spark, folder, "staged_quotes", "currency_versions")
+
+
 def _newest_day(staged: DataFrame) -> tuple[date, DataFrame]:
     _, day = day_span(staged)
     return day, staged.where(F.col("close_date") == date_literal(day))

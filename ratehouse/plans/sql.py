@@ -1,7 +1,7 @@
 """What the load steps return, restated in DuckDB SQL for tests to compare with."""
 
 from ratehouse.schemas import RATE_COLUMNS
-from ratehouse.sources.sql import RATES, stripped
+from ratehouse.sources.sql import RATES, market_time, stripped
 
 FACT_COLUMNS = f"close_date, currency_code, {RATES}, processed_at"
 HAS_KEY = "close_date IS NOT NULL AND currency_code IS NOT NULL"
@@ -9,11 +9,6 @@ HAS_KEY = "close_date IS NOT NULL AND currency_code IS NOT NULL"
 _NEWEST_DAY = "(FROM staged_quotes WHERE close_date = (SELECT max(close_date) FROM staged_quotes))"
 
 
-def market_time(utc: str) -> str:
-    """SQL for the market's wall-clock time, in whole seconds, at a UTC timestamp."""
-    return f"date_trunc('second', timezone('America/Sao_Paulo', timezone('UTC', {utc})))"
-
-
 def with_version(quotes: str, dimension: str = "currency_versions") -> str:
     """SQL for ``quotes`` with the columns of the version valid on each closing date."""
     return f"""(
@@ -207,6 +202,12 @@ CURRENCY_CHANGE_PREVIEW_SQL = f"""
 
 SCD2_MERGE_DAY_SQL = f"SELECT * FROM {merged_dimension(candidates(_NEWEST_DAY))}"
 
+DIMENSION_CHANGE_FEED_SQL = f"""
+    SELECT *, if(currency_id IN (SELECT currency_id FROM currency_versions), 'closed', 'opened')
+                  AS change
+    FROM ({SCD2_MERGE_DAY_SQL} EXCEPT SELECT * FROM currency_versions)
+"""
+
 RESOLVE_CURRENCY_IDS_SQL = f"""
     WITH known AS (
         SELECT *, false AS is_new FROM currency_versions WHERE is_current

@@ -12,8 +12,8 @@ from ratehouse.operators.constraints import all_filled
 from ratehouse.operators.joins import as_of_join
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.operators.validity import timeline
-from ratehouse.plans.dimension import CURRENCY, with_currency
 from ratehouse.schemas import NAME_COLUMNS, QUOTE_KEY, RATE_COLUMNS
+from ratehouse.warehouse.currencies import CURRENCY, with_currency
 
 _FRIDAY = 4
 
@@ -45,13 +45,12 @@ def account_for_rows(staged: DataFrame, fact: DataFrame) -> DataFrame:
 def reconcile(staged: DataFrame, fact: DataFrame) -> DataFrame:
     """The keys on which staging and fact disagree, over the days that both hold.
 
-    ``only_fact`` is what a redelivered file dropped: staging forgets such a code, the fact does not.
+    ``only_fact`` is what a redelivered file dropped, which staging forgets and the fact keeps.
     """
     keyed = staged.where(all_filled(QUOTE_KEY))
+    staged_days, fact_days = (rows.select("close_date").distinct() for rows in (keyed, fact))
     # One row per day.
-    shared_days = F.broadcast(
-        keyed.select("close_date").distinct().join(fact.select("close_date").distinct(), "close_date")
-    )
+    shared_days = F.broadcast(staged_days.join(fact_days, "close_date"))
 
     def on_shared_days(rows: DataFrame, *columns: str) -> DataFrame:
         shared = rows.join(shared_days, "close_date", "left_semi")
@@ -90,7 +89,8 @@ def completeness(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
     validity_steps = timeline(dimension, CURRENCY).select(F.inline(steps)).dropna()
     loaded = with_currency(fact.select(*QUOTE_KEY), dimension, "currency_id")
-    calendar = fact.agg(F.min("close_date").alias("first"), F.max("close_date").alias("last")).select(
+    span = fact.agg(F.min("close_date").alias("first"), F.max("close_date").alias("last"))
+    calendar = span.select(
         each_day(F.col("first"), F.col("last")).alias("close_date"), F.lit(True).alias("in_span")
     )
     days = (

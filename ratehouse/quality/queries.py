@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ratehouse.operators.constraints import key_violations
 from ratehouse.operators.validity import history_issues
-from ratehouse.plans.dimension import CURRENCY
 from ratehouse.quality import audits, series, views
 from ratehouse.schemas import QUOTE_KEY, RATE_COLUMNS
 from ratehouse.sources.snapshot import read_table, read_tables
+from ratehouse.warehouse.currencies import CURRENCY
 
 
 def dimension_active_count(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from ratehouse.functions.rates import all_positive, by_parity_type, in_date_order
 from ratehouse.operators.constraints import all_filled
 from ratehouse.operators.ranking import with_daily_median
-from ratehouse.plans.dimension import with_currency
 from ratehouse.schemas import QUOTE_KEY
+from ratehouse.warehouse.currencies import with_currency
 
 
 def find_gaps(fact: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def find_gaps(fact: DataFrame) -> DataFrame:
 
 
 def find_stale_runs(fact: DataFrame, min_quotes: int = 5) -> DataFrame:
-    """The runs of at least ``min_quotes`` quotes over which both rates of a currency stood still."""
+    """The runs of at least ``min_quotes`` quotes over which a currency's rates stood still."""
     rates = ("buy_rate", "sell_rate")
     pair = F.when(all_filled(rates), F.struct(*rates))
     repeats = F.coalesce(pair == F.lag(pair).over(in_date_order()), F.lit(False))

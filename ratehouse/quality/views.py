@@ -56,7 +56,7 @@ def count_nulls_and_zeros(
 
 
 def publish_validation_views(warehouse: Warehouse) -> list[str]:
-    """Define the views over the warehouse's tables and return their names. They follow later loads."""
+    """Define the views in the warehouse and return their names. They follow later loads."""
     fact, dimension = warehouse.fact, warehouse.dimension
     views = {
         "dimension_active_count": (_ACTIVE_VERSIONS, dimension),

@@ -13,9 +13,9 @@ from ratehouse.functions.rates import all_positive, home_cost, ratio, to_dollars
 from ratehouse.operators.constraints import all_filled
 from ratehouse.operators.joins import as_of_join
 from ratehouse.operators.upsert import one_per_key
-from ratehouse.plans.dimension import with_currency
 from ratehouse.reports.rates import usable_quotes
 from ratehouse.schemas import MONEY, QUOTE_KEY
+from ratehouse.warehouse.currencies import with_currency
 
 INVOICE_COLUMNS = ("invoice_id", "currency_code", "invoice_date", "amount")
 

@@ -1,11 +1,14 @@
 """Following one currency through renamings and renumberings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.text import strip
 from ratehouse.operators.components import component_roots, link_by_shared_value
 from ratehouse.operators.joins import lookup
+from ratehouse.operators.upsert import one_per_key
+from ratehouse.reports.rates import usable_quotes
+from ratehouse.schemas import QUOTE_KEY
 
 
 def find_families(dimension: DataFrame) -> DataFrame:
@@ -26,3 +29,21 @@ def find_families(dimension: DataFrame) -> DataFrame:
     return lookup(members, sizes, ["family_code"]).select(
         "currency_code", "family_code", (F.zeroifnull("relatives") + 1).alias("family_size")
     )
+
+
+def follow_families(fact: DataFrame, families: DataFrame) -> DataFrame:
+    """One selling rate per family and day, and the ``quoted_codes`` that it was chosen from.
+
+    While an old and a new code are quoted side by side, the one that was first quoted later is
+    taken for the successor; ties go to the higher code. A code without a family is its own.
+    """
+    first_quoted = F.min("close_date").over(Window.partitionBy("currency_code"))
+    quotes = (
+        usable_quotes(fact)
+        .select(*QUOTE_KEY, "sell_rate", first_quoted.alias("first_quoted"))
+        .join(families.select("currency_code", "family_code"), "currency_code", "left")
+        .withColumn("family_code", F.coalesce("family_code", "currency_code"))
+    )
+    key = ["family_code", "close_date"]
+    chosen = one_per_key(quotes, key, ["first_quoted", "currency_code"])
+    return chosen.drop("first_quoted").withColumnRenamed("row_count", "quoted_codes")

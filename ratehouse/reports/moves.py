@@ -37,7 +37,7 @@ def daily_changes(fact: DataFrame) -> DataFrame:
 
 
 def summarise_months(fact: DataFrame) -> DataFrame:
-    """Each currency's month: open, high, low, close and mean, and the change on the month before."""
+    """Each currency's month: open, high, low, close, mean, and change on the month before."""
     months = (
         usable_quotes(fact)
         .groupBy("currency_code", F.trunc("close_date", "month").alias("month_start"))
@@ -80,7 +80,7 @@ def rolling_statistics(fact: DataFrame, days: int = 30) -> DataFrame:
 def top_movers(fact: DataFrame, places: int = 5) -> DataFrame:
     """Per day, the currencies that rose most and those that fell most; ties go to the lower code.
 
-    Spark applies the limit on ``place`` before the shuffle, so a day's quotes never meet in one task.
+    Spark cuts at ``places`` before the shuffle, so a day's quotes never meet in one task.
     """
     change = F.col("relative_change")
     largest_first = Window.partitionBy("close_date", "direction").orderBy(
@@ -122,7 +122,7 @@ def correlate_with(fact: DataFrame, base_code: int | None, min_pairs: int = 20)
     # One row per day.
     base = F.broadcast(with_previous(base_quotes).select(*dates, log_move().alias("base")))
 
-    # Comparing the extremes tells a constant exactly, where a variance may be a residue of rounding.
+    # Comparing the extremes tells a constant exactly, where a variance may keep a residue.
     own_varies, base_varies = (F.min(side) < F.max(side) for side in ("own", "base"))
     covariance = F.covar_pop("own", "base")
     correlation = F.try_divide(covariance, F.sqrt(F.var_pop("own") * F.var_pop("base")))

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import is_credible_beside
+from ratehouse.functions.times import date_literal
 from ratehouse.operators.constraints import all_filled
+from ratehouse.operators.days import day_span
 from ratehouse.reports.costs import cost_at, distinct_invoices, total, with_rates
 from ratehouse.reports.moves import relative_change, with_previous
 from ratehouse.reports.rates import latest_day
@@ -42,6 +44,36 @@ def revalue_at_month_ends(invoices: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def age_open_invoices(
+    invoices: DataFrame, fact: DataFrame, age_steps: Sequence[int] = (30, 60, 90)
+) -> DataFrame:
+    """What is unpaid on the fact's latest day, per currency and age, at booked and latest rates.
+
+    An invoice falls in the band of the highest of ``age_steps`` that its age in days has reached,
+    or else in band 0. Invoices with no amount or no rate on their date count as ``unpriced``.
+    """
+    today = F.col("today")
+    age = F.datediff(today, "invoice_date")
+    band = F.greatest(F.lit(0), *(F.when(age >= step, step) for step in age_steps))
+    open_items = (
+        distinct_invoices(invoices, "paid_date")
+        .withColumn("today", date_literal(day_span(fact)[1]))
+        .where(is_open_on(today))
+    )
+    is_priced = cost_at("invoiced").isNotNull()
+    return (
+        with_rates(open_items, fact, {"invoiced": F.col("invoice_date"), "current": today})
+        .groupBy("currency_code", band.alias("age_from_days"))
+        .agg(
+            F.count("*").alias("invoice_count"),
+            F.count_if(~is_priced).alias("unpriced_count"),
+            total("amount").alias("open_amount"),
+            total(cost_at("invoiced")).alias("invoiced_cost"),
+            total(F.when(is_priced, cost_at("current"))).alias("current_cost"),
+        )
+    )
+
+
 def value_at_risk(
     invoices: DataFrame, fact: DataFrame, confidences: Sequence[int] = (95, 99)
 ) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import is_credible_beside, nearby_median, ratio
 from ratehouse.functions.times import date_literal
+from ratehouse.operators.days import day_span
 from ratehouse.reports.costs import cost_at, distinct_invoices, with_rates
 from ratehouse.reports.rates import usable_quotes
 from ratehouse.schemas import MONEY
-from ratehouse.sources.snapshot import day_span
 
 
 @dataclass(frozen=True)

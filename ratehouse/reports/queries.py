@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratehouse.operators.days import day_span
 from ratehouse.reports import costs, lineage, moves, payables, pricing, rates
-from ratehouse.sources.snapshot import day_span, read_table, read_tables
+from ratehouse.sources.snapshot import read_table, read_tables
 from ratehouse.warehouse.layout import scratch_warehouse
 
 DOLLAR_SYMBOL = "USD"
@@ -75,6 +76,12 @@ def currency_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.find_families(read_table(spark, folder, "currency_versions"))
 
 
+def family_rate_series(spark: SparkSession, folder: str) -> DataFrame:
+    """One unbroken series of selling rates per currency, across its renumberings."""
+    fact, dimension = _fact_and_dimension(spark, folder)
+    return lineage.follow_families(fact, lineage.find_families(dimension))
+
+
 def import_costs_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Write the table of all invoices costed at the last closing rate up to their date."""
     costed = costs.cost_invoices(*_invoices_and_fact(spark, folder))
@@ -108,13 +115,18 @@ def open_payables_revaluation(spark: SparkSession, folder: str) -> DataFrame:
     return payables.revalue_at_month_ends(*_invoices_and_fact(spark, folder))
 
 
+def payables_aging(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpaid invoices by currency and age, at their booked cost and at the latest rates."""
+    return payables.age_open_invoices(*_invoices_and_fact(spark, folder))
+
+
 def payables_value_at_risk(spark: SparkSession, folder: str) -> DataFrame:
     """How much more the unpaid invoices could cost after one day, at 95% and 99% confidence."""
     return payables.value_at_risk(*_invoices_and_fact(spark, folder))
 
 
 def resale_price_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Each product's resale price before and after passing on what exchange rates did to its cost."""
+    """Each product's resale price before and after passing on what rates did to its cost."""
     return pricing.update_prices(*_invoices_and_fact(spark, folder))
 
 

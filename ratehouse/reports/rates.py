@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import all_positive, in_date_order, to_dollars
 from ratehouse.functions.text import strip
-from ratehouse.functions.times import date_literal, each_day
+from ratehouse.functions.times import date_literal, each_day, within
 from ratehouse.operators.upsert import one_per_key
-from ratehouse.operators.validity import current_versions
-from ratehouse.plans.dimension import CURRENCY, with_currency
 from ratehouse.schemas import FACT, NAME_COLUMNS, QUOTE_KEY, RATE_COLUMNS
+from ratehouse.warehouse.currencies import with_currency, with_current_currency
 
 
 def usable_quotes(fact: DataFrame) -> DataFrame:
@@ -25,6 +24,14 @@ def latest_day(fact: DataFrame) -> Column:
     return fact.agg(F.max("close_date")).scalar()
 
 
+def quotes_in_force(fact: DataFrame, first: date, last: date) -> DataFrame:
+    """The usable quotes that give some currency its rate on a day from ``first`` to ``last``."""
+    usable = usable_quotes(fact)
+    older = usable.where(F.col("close_date") < date_literal(first))
+    carried_in = one_per_key(older, ["currency_code"], ["close_date"]).drop("row_count")
+    return usable.where(within("close_date", first, last)).unionByName(carried_in)
+
+
 def closing_rates(staged: DataFrame, day: date) -> DataFrame:
     """Each currency's last staged row of ``day``, and how many ``staged_rows`` it had."""
     rows = staged.where(F.col("close_date") == date_literal(day)).dropna(subset=["currency_code"])
@@ -37,19 +44,17 @@ def closing_rates(staged: DataFrame, day: date) -> DataFrame:
 
 def name_quotes(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Every quote with the type and symbol of its day, and the symbol that its code has now."""
-    now = current_versions(dimension, CURRENCY).select(
-        "currency_code", F.col("symbol").alias("current_symbol")
-    )
     quotes = fact.select(*QUOTE_KEY, *RATE_COLUMNS)
     named = with_currency(quotes, dimension, "currency_id", *NAME_COLUMNS)
-    return named.join(now, "currency_code", "left").select(*named.columns, "current_symbol")
+    now = dimension.withColumnRenamed("symbol", "current_symbol")
+    return with_current_currency(named, now, "current_symbol")
 
 
 def latest_rates(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each currency's newest usable quote, its age at the fact's latest day, and its name."""
     quotes = usable_quotes(fact).select(*QUOTE_KEY, *RATE_COLUMNS)
     newest = one_per_key(quotes, ["currency_code"], ["close_date"])
-    return newest.join(current_versions(dimension, CURRENCY), "currency_code", "left").select(
+    return with_current_currency(newest, dimension, *NAME_COLUMNS).select(
         "currency_code",
         "close_date",
         *RATE_COLUMNS,

@@ -162,6 +162,18 @@ CURRENCY_LINEAGE_SQL = f"""
     FROM reachable GROUP BY currency_code
 """
 
+FAMILY_RATE_SERIES_SQL = f"""
+    WITH quotes AS (
+        SELECT coalesce(family_code, currency_code) AS family_code, close_date, currency_code,
+               sell_rate, min(close_date) OVER (PARTITION BY currency_code) AS first_quoted
+        FROM {_USABLE} LEFT JOIN ({CURRENCY_LINEAGE_SQL}) USING (currency_code)
+    )
+    SELECT * EXCLUDE (first_quoted), count(*) OVER family_day AS quoted_codes
+    FROM quotes
+    WINDOW family_day AS (PARTITION BY family_code, close_date)
+    QUALIFY row_number() OVER (family_day ORDER BY first_quoted DESC, currency_code DESC) = 1
+"""
+
 IMPORT_COSTS_AS_OF_SQL = f"""
     SELECT i.invoice_id, i.currency_code, i.invoice_date, i.amount,
            q.close_date AS rate_date, q.sell_rate, {_cost("q")} AS home_cost
@@ -221,6 +233,17 @@ OPEN_PAYABLES_REVALUATION_SQL = f"""
     GROUP BY 1, 2
 """
 
+PAYABLES_AGING_SQL = f"""
+    SELECT i.currency_code, least((today - invoice_date) // 30 * 30, 90)::INT AS age_from_days,
+           count(*) AS invoice_count, count(*) - count({_cost("a")}) AS unpriced_count,
+           sum(i.amount) AS open_amount, sum({_cost("a")}) AS invoiced_cost,
+           sum({_cost("b")}) FILTER (a.sell_rate IS NOT NULL) AS current_cost
+    FROM (SELECT *, {_LATEST_DAY} AS today FROM {_INVOICES}) i
+    {_rate_on("i.invoice_date", "a")} {_rate_on("i.today", "b")}
+    WHERE invoice_date <= today AND (paid_date IS NULL OR paid_date > today)
+    GROUP BY 1, 2
+"""
+
 PAYABLES_VALUE_AT_RISK_SQL = f"""
     WITH exposures AS (
         SELECT currency_code, sum(amount)::DOUBLE * any_value(latest_rate)::DOUBLE AS exposure

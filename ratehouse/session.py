@@ -17,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load generates more classes than the default cache holds; a stream would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 # Numbers of tasks whose defaults are meant for a cluster and only slow a single machine down.

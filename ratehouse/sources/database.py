@@ -6,7 +6,6 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse.functions.times import within
 from ratehouse.schemas import STAGING

@@ -74,7 +74,7 @@ def write_records(staged: DataFrame, folder: str, encoding: TimeEncoding) -> Non
 
 
 def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line of a folder of records: its ``json`` text, its ``seq``, and the untyped ``record``."""
+    """Each line of a folder of records: its ``json`` text, ``seq`` and untyped ``record``."""
     record = F.from_json("value", RECORD, _STRICT_JSON)
     lines = spark.read.text(folder).select("value", F.explode(F.array(record)).alias("record"))
     seq = F.col("record.seq").try_cast("bigint").alias("seq")

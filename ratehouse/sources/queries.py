@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ratehouse.operators.days import day_span
 from ratehouse.schemas import QUOTE
 from ratehouse.session import scratch_folder
 from ratehouse.sources import fetch_log
@@ -14,7 +15,7 @@ from ratehouse.sources.json_records import (
     write_records,
 )
 from ratehouse.sources.quote_lines import is_bad, is_loadable, type_lines
-from ratehouse.sources.snapshot import day_span, read_table, read_tables
+from ratehouse.sources.snapshot import read_table, read_tables
 from ratehouse.warehouse.layout import scratch_warehouse
 
 
@@ -37,6 +38,11 @@ def file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return fetch_log.judge_fetches(*_fetch_log(spark, folder))
 
 
+def publisher_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, the days that the publisher delivered, delivered late or again, or lost."""
+    return fetch_log.rate_publisher(*_fetch_log(spark, folder))
+
+
 def off_date_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes that came in another day's file."""
     return fetch_log.find_off_date_quotes(*_fetch_log(spark, folder))

@@ -1,9 +1,6 @@
 """A snapshot: a folder that holds exported tables as ``<name>.parquet``."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ratehouse import schemas
 
@@ -32,9 +29,3 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 def write_table(rows: DataFrame, folder: str, name: str) -> None:
     """Add a table to a snapshot; this fails if the snapshot has it already."""
     rows.write.parquet(f"{folder}/{name}.parquet")
-
-
-def day_span(rows: DataFrame, day: str = "close_date") -> tuple[date, date]:
-    """The earliest and latest ``day`` in ``rows``; without any, a range that holds no day."""
-    first, last = rows.agg(F.min(day), F.max(day)).first()
-    return (first, last) if first else (date.max, date.min)

@@ -10,6 +10,11 @@ def stripped(text: str) -> str:
     return rf"regexp_replace({text}, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')"
 
 
+def market_time(utc: str) -> str:
+    """SQL for the market's wall-clock time, in whole seconds, at a UTC timestamp."""
+    return f"date_trunc('second', timezone('America/Sao_Paulo', timezone('UTC', {utc})))"
+
+
 def _locale_rate(field: str) -> str:
     digits = f"replace({stripped(field)}, '.', '')"
     return f"""CASE WHEN regexp_full_match({digits}, '-?[0-9]+(,[0-9]+)?')
@@ -76,6 +81,25 @@ FILE_VERDICTS_SQL = f"""
     GROUP BY fetch_id, run_date, http_status
 """
 
+PUBLISHER_RELIABILITY_SQL = f"""
+    WITH judged AS (
+        SELECT *, count(*) FILTER (verdict = 'accepted') OVER day AS accepted,
+               min({market_time("fetched_at")}::DATE - run_date)
+                   FILTER (verdict = 'accepted') OVER day AS delay
+        FROM ({FILE_VERDICTS_SQL}) JOIN file_fetches USING (fetch_id, run_date)
+        WINDOW day AS (PARTITION BY run_date)
+    )
+    SELECT date_trunc('month', run_date)::DATE AS month_start, count(*) AS requests,
+           count(DISTINCT run_date) AS requested_days,
+           count(DISTINCT run_date) FILTER (accepted > 0) AS delivered_days,
+           count(DISTINCT run_date) FILTER (accepted > 1) AS redelivered_days,
+           count(DISTINCT run_date) FILTER (delay > 0) AS late_days,
+           count(DISTINCT run_date) FILTER (accepted = 0 AND verdict IN ('failed', 'rejected'))
+               AS lost_days,
+           max(delay)::INT AS longest_delay_days, sum(bad_lines)::BIGINT AS bad_lines
+    FROM judged GROUP BY 1
+"""
+
 OFF_DATE_QUOTES_SQL = f"""
     SELECT fetch_id, line_no, run_date, close_date, (close_date - run_date)::INT AS days_off,
            currency_code, {RATES}

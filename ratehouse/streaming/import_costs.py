@@ -1,14 +1,19 @@
 """Daily import costs from a stream of invoices, some of which are sent twice or weeks late."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratehouse.functions.times import on_days
+from ratehouse.operators.days import distinct_days
 from ratehouse.reports.costs import INVOICE_COLUMNS, cost_invoices, total
+from ratehouse.reports.rates import quotes_in_force
 from ratehouse.schemas import MONEY, table_schema
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.layout import Warehouse
-from ratehouse.warehouse.tables import DayTable, VersionedTable, distinct_days, on_days
+from ratehouse.warehouse.tables import DayTable, VersionedTable
 
 _LEDGER = table_schema(invoice_id=T.LongType(), invoice_date=T.DateType(), home_cost=MONEY)
 _TOTALS = table_schema(
@@ -42,7 +47,9 @@ class ImportCosts(StreamJob):
         days = distinct_days(batch, "invoice_date")
         if not days:
             return
-        costed = cost_invoices(batch, self.fact).select(*_LEDGER.names)
+        dated = [day for day in days if day] or [date.min]
+        rates = quotes_in_force(self.fact, min(dated), max(dated))
+        costed = cost_invoices(batch, rates).select(*_LEDGER.names)
         self.ledger.append(costed.join(self.ledger.read_days(days), "invoice_id", "left_anti"))
         recounted = (
             self.ledger.read_days(days)

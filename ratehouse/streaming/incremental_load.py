@@ -1,11 +1,16 @@
 """The whole load as a stream of arriving daily files."""
 
+from collections.abc import Sequence
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.plans.dimension import catch_up
 from ratehouse.plans.staging import log_files, summarise, with_processing_time
 from ratehouse.schemas import QUOTE_KEY
+from ratehouse.session import run_together
 from ratehouse.sources.landing import FILE_KEY, check_files
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.layout import Warehouse
@@ -39,11 +44,17 @@ class IncrementalLoad(StreamJob):
                 stored = warehouse.fact.read_days(report.days)
                 for_staging = for_staging.join(overtaken, list(FILE_KEY), "left_anti")
                 for_fact = _without_outdated(for_fact, overtaken, stored)
-            warehouse.staging.replace(for_staging)
-            catch_up(warehouse, warehouse.staging.read_days(report.days))
-            upsert_into(warehouse.fact, for_fact, ["fetch_id", "line_no"])
+            branches = (
+                partial(self._stage_and_merge, for_staging, report.days),
+                partial(upsert_into, warehouse.fact, for_fact, ["fetch_id", "line_no"]),
+            )
+            run_together(warehouse.spark, branches)
         log_files(warehouse, files, report)
 
+    def _stage_and_merge(self, quotes: DataFrame, days: Sequence[date]) -> None:
+        self.warehouse.staging.replace(quotes)
+        catch_up(self.warehouse, self.warehouse.staging.read_days(days))
+
 
 def _overtaken_files(verdicts: DataFrame, file_log: DataFrame) -> DataFrame:
     """The files of a batch for whose day a later fetch has been loaded."""

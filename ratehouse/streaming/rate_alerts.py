@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratehouse.functions.times import date_literal
+from ratehouse.operators.days import day_span
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.reports.moves import relative_change, with_previous
 from ratehouse.reports.rates import usable_quotes
 from ratehouse.schemas import QUOTE_KEY, RATE, table_schema
-from ratehouse.sources.snapshot import day_span
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.tables import DayTable, VersionedTable

@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratehouse.operators.constraints import all_filled
-from ratehouse.operators.history import (
-    DAY,
-    distinct_entries,
-    history_schema,
-    merge_history,
-    rewind,
-)
+from ratehouse.operators.history import DAY, distinct_entries, history_schema, merge_history, rewind
 from ratehouse.operators.joins import broadcast_if_small, lookup
 from ratehouse.operators.upsert import OnConflict
 from ratehouse.operators.validity import HistorySpec
-from ratehouse.plans.dimension import CURRENCY, observed_currencies
+from ratehouse.plans.dimension import observed_currencies
 from ratehouse.schemas import FACT, NAME_COLUMNS, RATE_COLUMNS, STAGING, table_schema
 from ratehouse.streaming.job import StreamJob
+from ratehouse.warehouse.currencies import CURRENCY
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.merges import upsert_into
 from ratehouse.warehouse.tables import DayTable, VersionedTable

@@ -35,7 +35,10 @@ def upsert_into(
     order: Sequence[str],
     on_conflict: OnConflict = OnConflict.UPDATE,
 ) -> UpsertReport:
-    """Upsert ``batch`` on the table's keys. Of a day table, only the batch's days are touched."""
+    """Upsert ``batch`` on the table's keys.
+
+    Of a day table, only the batch's days are rewritten, and none if conflicts are ignored.
+    """
     keyed = all_filled(table.keys)
     counts = [F.count_if(keyed), F.count_if(~keyed)]
     if isinstance(table, DayTable):
@@ -47,7 +50,11 @@ def upsert_into(
         applied, dropped = batch.agg(*counts).first()
         stored = table.read()
     if applied:
-        table.replace(upsert(stored, batch, table.keys, order, on_conflict))
+        merged = upsert(stored, batch, table.keys, order, on_conflict)
+        if on_conflict == OnConflict.IGNORE and isinstance(table, DayTable):
+            table.append(merged.where(F.col("action") == "inserted").select(*stored.columns))
+        else:
+            table.replace(merged)
     return UpsertReport(applied, dropped)
 
 

@@ -9,12 +9,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratehouse.folders import Folder
-from ratehouse.functions.times import within
+from ratehouse.functions.times import on_days, within
 from ratehouse.operators.constraints import enforce_keys
 from ratehouse.operators.joins import lookup
 from ratehouse.session import session_setting
@@ -153,18 +152,6 @@ class VersionedTable(Table):
         return f"v{number:09d}"
 
 
-def distinct_days(rows: DataFrame, day: str) -> list[date | None]:
-    """The values of the date column ``day``, of which the calendar bounds the number."""
-    return [value for (value,) in rows.select(day).distinct().collect()]
-
-
-def on_days(day: str, days: Sequence[date | None]) -> Column:
-    """Whether the column ``day`` is one of ``days``, as a filter that prunes partitions."""
-    listed = ", ".join(f"DATE '{value.isoformat()}'" for value in days if value)
-    is_listed = F.expr(f"{day} IS NOT NULL AND {day} IN ({listed})") if listed else F.lit(False)
-    return is_listed | F.col(day).isNull() if None in days else is_listed
-
-
 def create_schema(spark: SparkSession, name: str, location: str) -> None:
     """Create a schema in the catalog if it is missing."""
     absolute = Folder(spark, location).absolute_location

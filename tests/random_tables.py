@@ -13,7 +13,7 @@ from ratehouse.sources.snapshot import SNAPSHOT_SCHEMAS
 from tests.builders import arrow_table, june
 
 TYPES = ("A", "A", "A", "B", "B", " A", None)
-SYMBOLS = ("USD", "USD", "USD", "USD ", "usd", "EUR", "", "\t", None)
+SYMBOLS = ("USD", "USD", "USD", "USD\u00a0", "usd", "EUR", "", "\t", None)
 RATES = ("1.5", "1.5", "1.53", "0.75", "3", "0.000001", "999999999.999999", "0", "-1", None)
 
 _SCHEMAS = {
@@ -130,7 +130,7 @@ def _closing_quotes(random):
 
 def _line(random, day):
     if random.random() < 0.08:
-        return random.choice(["", " \t", " "])
+        return random.choice(["", " \t", "\u2003"])
     day += timedelta(days=random.choice([0] * 9 + [-1]))
     fields = [
         random.choice([f"{day:%d/%m/%Y}", f" {day.day}/{day.month}/{day.year}", day.isoformat()]),

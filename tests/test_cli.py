@@ -9,11 +9,12 @@ def test_from_the_publisher_to_a_report(spark, tmp_path, capsys):
     mirror.mkdir()
     for day, rate in ((2, "5,0"), (3, "5,5"), (5, "4,4")):
         (mirror / f"{june(day):%Y%m%d}.csv").write_text(quote_line(june(day), 220, "USD", rate))
+    base_url = f"--base-url={mirror.as_uri()}/"
     landing = f"--landing={tmp_path / 'landing'}"
     warehouse = [f"--warehouse={tmp_path / 'tables'}", f"--schema-prefix=test_{uuid.uuid4().hex}_"]
     snapshot = f"--snapshot={tmp_path / 'snapshot'}"
     commands = [
-        ["fetch", landing, f"--base-url={mirror.as_uri()}/", "--first=2025-06-01", "--last=2025-06-05"],
+        ["fetch", landing, base_url, "--first=2025-06-01", "--last=2025-06-05"],
         ["arrivals", landing, "--first=2025-06-02"],
         ["backfill", landing, *warehouse, "--first=2025-06-01", "--last=2025-06-03"],
         ["daily", landing, *warehouse, "--day=2025-06-05"],

@@ -11,7 +11,7 @@ def test_rows_survive_the_database_and_only_the_range_comes_back(spark):
     rates = ("999999999.999999", "0.000001", "0", "-1.5")
     in_range = [
         (1, june(2), 2**60, " a\t ", "é\U0001f4b1" * 20_000, *rates, datetime(2025, 3, 9, 2, 30)),
-        (2, june(3), None, "", None, None, None, None, None, datetime(2025, 11, 2, 1, 30, 0, 123456)),
+        (2, june(3), None, "", *[None] * 5, datetime(2025, 11, 2, 1, 30, 0, 123456)),
         (2, june(3)),
         (2, june(3)),
     ]

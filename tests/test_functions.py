@@ -24,7 +24,7 @@ def evaluate(spark, configure, request):
 
 
 def test_strip_removes_unicode_white_space_at_the_ends_only(evaluate):
-    cases = {"\t  A B \n": "A B", "　": "", "​A": "​A", None: None}
+    cases = {"\t\u00a0 A B\u2003\n": "A B", "\u3000": "", "\u200bA": "\u200bA", None: None}
     assert evaluate(text.strip, cases) == cases
 
 
@@ -35,9 +35,9 @@ def test_locale_rate(evaluate):
         "0,0002955": Decimal("0.000296"),
         "-0,0000005": Decimal("-0.000001"),
         "0,00000049999999999999999999999999999999999999": Decimal(0),
-        " 1,5\t": Decimal("1.5"),
+        "\u00a01,5\t": Decimal("1.5"),
         "999.999.999,9999994": Decimal("999999999.999999"),
-        **dict.fromkeys(["999.999.999,9999995", "1,2,3", ",5", "5,", "+5", "1e3", "٥", "."]),
+        **dict.fromkeys(["999.999.999,9999995", "1,2,3", ",5", "5,", "+5", "1e3", "\u0665", "."]),
         **dict.fromkeys(["", "1 000", None]),
     }
     assert evaluate(numbers.locale_rate, cases) == cases

@@ -7,7 +7,8 @@ from ratehouse import schemas
 from ratehouse.operators.history import merge_history, resolve_ids, rewind
 from ratehouse.operators.validity import history_issues
 from ratehouse.plans import dimension
-from ratehouse.plans.dimension import CURRENCY, DimensionReport, observed_currencies
+from ratehouse.plans.dimension import DimensionReport, observed_currencies
+from ratehouse.warehouse.currencies import CURRENCY, with_currency
 from tests import models_by_hand as by_hand
 from tests.builders import bag, frame, june, named_rows
 from tests.random_tables import random_sightings, random_versions
@@ -120,14 +121,14 @@ def test_the_version_of_a_day_is_the_highest_valid_id(spark):
     stored = random_versions(Random(3), 300, 25)
     keys = [(june(day), code) for day in range(-1, 20) for code in [None, *range(1, 28)]]
     quotes = frame(spark, schemas.FACT, keys)
-    found = dimension.with_currency(quotes, frame(spark, schemas.DIMENSION, stored), "currency_id")
+    found = with_currency(quotes, frame(spark, schemas.DIMENSION, stored), "currency_id")
     assert bag(found, *schemas.QUOTE_KEY, "currency_id") == bag(
         (day, code, (by_hand.version_on(stored, code, day) or [None])[0]) for day, code in keys
     )
 
 
 def test_one_code_may_have_most_of_a_days_entries(spark):
-    rows = [(june(2), 1 if number % 3 else number, "A", f"S{number}") for number in range(3, 30_000)]
+    rows = [(june(2), 1 if n % 3 else n, "A", f"S{n}") for n in range(3, 30_000)]
     opened = merge(spark, [], rows).opened
     assert opened.count() == len(rows)
     assert opened.where(F.expr("symbol <> concat('S', currency_id + 2)")).isEmpty()

@@ -82,7 +82,7 @@ def test_payloads_are_stamped_only_if_they_never_mention_the_time(spark, warehou
 def test_written_records_read_back_unchanged(spark, tmp_path, encoding):
     rates = ("999999999.999999", "0.000001", "0", "-1.5")
     rows = [
-        (2**62, june(2), 2**60 + 1, " A\t", 'a"\\\n \U0001f4b1', *rates, RECEIVED),
+        (2**62, june(2), 2**60 + 1, " A\t", 'a"\\\n\u2028\U0001f4b1', *rates, RECEIVED),
         (2, None, None, "", None, None, None, None, None, datetime(2025, 3, 9, 2, 30)),
         (3,),
     ]

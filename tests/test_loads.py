@@ -1,3 +1,4 @@
+from contextlib import suppress
 from datetime import UTC, datetime
 
 import pytest
@@ -16,6 +17,16 @@ def contents(warehouse):
     return {name: bag(getattr(warehouse, name).read()) for name in names}
 
 
+def stopping(table):
+    """The same table, but the load stops when it is about to be written."""
+
+    class Stopping(type(table)):
+        def replace(self, rows):
+            raise InterruptedError
+
+    return Stopping(**vars(table))
+
+
 def late_evening():
     """Already the 4th in UTC, and still the 3rd on the market's clock."""
     return datetime(2025, 6, 4, 1, 30, 0, 900000, tzinfo=UTC)
@@ -61,15 +72,13 @@ def test_a_range_load_reports_each_stage_and_publishes_the_views(spark, loaded_w
     assert ("sell_rate", 4, 0, 1) in view("load_quality_nulls_zeros")
 
 
-@pytest.mark.parametrize("last_stage", ["staging", "dimension", "fact"])
-def test_a_stopped_load_is_finished_by_running_it_again(warehouse, week, loaded_week, last_stage):
-    def stop(stage, report):
-        if stage == last_stage:
-            raise InterruptedError
-
-    with pytest.raises(InterruptedError):
-        load_range(warehouse, week, june(1), june(7), progress=stop)
-    assert bool(contents(warehouse)["fact"]) == (last_stage == "fact")
+@pytest.mark.parametrize("unwritten", ["staging", "dimension", "fact", None])
+def test_a_stopped_load_is_finished_by_running_it_again(warehouse, week, loaded_week, unwritten):
+    with pytest.MonkeyPatch.context() as patch, suppress(InterruptedError):
+        if unwritten:
+            patch.setattr(warehouse, unwritten, stopping(getattr(warehouse, unwritten)))
+        load_range(warehouse, week, june(1), june(7))
+    assert not contents(warehouse).get(unwritten)
     load_range(warehouse, week, june(1), june(7))
     assert contents(warehouse) == contents(loaded_week[0])
 

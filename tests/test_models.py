@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
+from itertools import product
 from math import exp, isfinite
 from random import Random
 
@@ -31,7 +32,7 @@ def test_quantiles_are_changes_at_nearly_the_right_position(spark, any_snapshot)
         changes[row["close_date"].replace(day=1)].append(row["ratio"] - 1)
     found = sorted(bag(queries.approx_rate_change_quantiles(spark, any_snapshot)))
 
-    assert [row[:2] for row in found] == [(m, p) for m in sorted(changes) for p in (1, 5, 50, 95, 99)]
+    assert [row[:2] for row in found] == sorted(product(changes, (1, 5, 50, 95, 99)))
     for month, percent, count, estimate in found:
         lowest = bisect_left(changes[month], estimate) + 1
         highest = bisect_right(changes[month], estimate)
@@ -68,7 +69,8 @@ def test_frequent_codes_keep_their_bounds(spark, any_snapshot):
     staged = read_table(spark, any_snapshot, "staged_quotes")
     counts = Counter(code for (code,) in bag(staged.select("currency_code").dropna()).elements())
     total = counts.total()
-    found = {row[0]: row[1:] for row in bag(queries.approx_frequent_currencies(spark, any_snapshot))}
+    frequent = queries.approx_frequent_currencies(spark, any_snapshot)
+    found = {row[0]: row[1:] for row in bag(frequent)}
 
     assert {code for code in counts if counts[code] >= total / 100} <= set(found)
     for code, (estimate, total_rows) in found.items():
@@ -150,6 +152,13 @@ def test_identical_currencies_share_one_class(spark):
     assert set(bag(risk_classes.classify(behaviour), "cluster_id")) == {(0,)}
 
 
+def test_extreme_currencies_do_not_cost_a_class(spark):
+    schema = "currency_code long, typical_move double, typical_spread double"
+    spreads = [-1e12, -1e6, *(code / 1000 for code in range(60))]
+    behaviour = frame(spark, schema, [(code, 0.1, spread) for code, spread in enumerate(spreads)])
+    assert len(bag(risk_classes.classify(behaviour), "cluster_id")) == 4
+
+
 def test_planted_errors_are_suspect_and_sound_quotes_are_not(spark):
     random = Random(2)
     # The faults are made up for the test; each maps sound rates to wrong ones.

@@ -115,7 +115,7 @@ def test_components_follow_long_chains_and_large_stars(spark):
     chain, star, rest = nodes[:300], nodes[300:1000], nodes[1000:]
     uses = [(node, f"link {n + step}") for n, node in enumerate(chain) for step in (0, 1)]
     uses += [(node, "shared") for node in star]
-    uses += [(random.choice(rest), random.choice([None, *map(str, range(400))])) for _ in range(600)]
+    uses += zip(random.choices(rest, k=600), random.choices([None, *map(str, range(400))], k=600))
 
     family = {node: {node} for node in nodes}
     first_user = {}

@@ -32,9 +32,8 @@ def prices(spark):
     invoices = frame(spark, schemas.INVOICES, rows + rows[5:6])
 
     def update(**options):
-        found = bag(
-            update_prices(invoices, fact, **options), "product_id", "old_price", "new_price", "action"
-        )
+        updates = update_prices(invoices, fact, **options)
+        found = bag(updates, "product_id", "old_price", "new_price", "action")
         return {product: tuple(outcome) for product, *outcome in found}
 
     return update

@@ -1,4 +1,4 @@
-"""Whatever the order, the batching, the stops and the replays, a stream ends as the batch job does."""
+"""Whatever the order, batching, stops and replays, a stream ends as the batch job does."""
 
 from pathlib import Path
 from random import Random

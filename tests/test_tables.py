@@ -73,7 +73,12 @@ def test_an_upsert_rewrites_only_its_days_and_keeps_codes_that_it_lacks(spark, w
     now = market_wall_clock(utc_now())
     assert upsert_quotes(warehouse, batch.drop("processed_at"), now=now) == UpsertReport(3, 1)
     assert bag(warehouse.fact.read(), *schemas.QUOTE_KEY, "sell_rate", "processed_at") == bag(
-        [(june(1), 10, 1, None), (june(2), 10, 6, now), (june(2), 20, 2, None), (june(2), 30, 3, now)]
+        [
+            (june(1), 10, 1, None),
+            (june(2), 10, 6, now),
+            (june(2), 20, 2, None),
+            (june(2), 30, 3, now),
+        ]
     )
     assert other_day and other_day <= data_files(warehouse.fact)
 
