@@ -5,9 +5,12 @@ appends them, replaces the days that they belong to, or publishes a whole new ve
 assumes one writer per table at a time.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -59,6 +62,7 @@ class Table:
     def _register(self, location: str, layout: str = "") -> bool:
         """Enter the table in the catalog; false if it was there."""
         if self.spark.catalog.tableExists(self.name):
+            self._refuse_foreign_table()
             return False
         folder = Folder(self.spark, location)
         folder.create()
@@ -73,6 +77,13 @@ class Table:
         )
         return True
 
+    def _refuse_foreign_table(self) -> None:
+        (description,) = self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()
+        registered = unquote(json.loads(description)["location"])
+        own = unquote(Folder(self.spark, self.location).absolute_location)
+        if not PurePosixPath(registered).is_relative_to(own):
+            raise ValueError(f"the catalog's {self.name} is at {registered}, not at {own}")
+
     def _insert(self, how: str, rows: DataFrame, *clustering: str) -> None:
         statement = f"INSERT {how} {self.name} BY NAME SELECT * FROM {{rows}}"
         rows.sparkSession.sql(statement, rows=rows.hint("rebalance", *clustering))

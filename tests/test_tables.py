@@ -50,6 +50,11 @@ def test_a_new_catalog_adopts_the_written_tables(spark, tmp_path):
         assert bag(same.dimension.read()) == bag([VERSION])
 
 
+def test_a_warehouse_does_not_take_over_the_tables_of_another(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="not at"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.prefix).create()
+
+
 def test_a_version_that_fails_is_never_published(spark, warehouse):
     good = frame(spark, schemas.DIMENSION, [VERSION])
     warehouse.dimension.replace(good)
