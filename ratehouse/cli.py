@@ -12,23 +12,38 @@ from ratehouse.functions.times import each_day
 from ratehouse.models import queries as model_queries
 from ratehouse.plans import queries as plan_queries
 from ratehouse.plans.dimension import rebuild
+from ratehouse.plans.fact import load_payloads
 from ratehouse.plans.loads import load_day, load_range, load_staged
 from ratehouse.quality import queries as quality_queries
 from ratehouse.quality.views import publish_validation_views
 from ratehouse.reports import queries as report_queries
+from ratehouse.schemas import FACT, INVOICES, STAGING
 from ratehouse.session import build_session
 from ratehouse.sources import queries as source_queries
 from ratehouse.sources.landing import arrival_calendar, stream_lines
 from ratehouse.sources.publisher import fetch_files
-from ratehouse.sources.snapshot import write_table
+from ratehouse.sources.snapshot import read_table, write_table
 from ratehouse.sources.transport import Publisher
+from ratehouse.streaming.import_costs import ImportCosts
 from ratehouse.streaming.incremental_load import IncrementalLoad
+from ratehouse.streaming.job import read_arrivals
+from ratehouse.streaming.rate_alerts import RateMoveAlerts
+from ratehouse.streaming.staged_rows import CurrencyHistory, FactUpsert, LoadQuality
 from ratehouse.warehouse.layout import Warehouse
 
 Arguments = argparse.Namespace
 
 _SHOWN_ROWS = 400
 
+# The streaming jobs over typed rows, each with the schema that it reads.
+_ROW_JOBS = {
+    FactUpsert.name: (FactUpsert, STAGING),
+    CurrencyHistory.name: (CurrencyHistory, STAGING),
+    LoadQuality.name: (LoadQuality, STAGING),
+    RateMoveAlerts.name: (RateMoveAlerts, FACT),
+    ImportCosts.name: (ImportCosts, INVOICES),
+}
+
 
 def snapshot_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The queries that run on a snapshot folder, by name."""
@@ -78,12 +93,25 @@ def _load_staged(spark: SparkSession, arguments: Arguments) -> None:
     load_staged(_warehouse(spark, arguments), *_days(arguments))
 
 
+def _load_payloads(spark: SparkSession, arguments: Arguments) -> None:
+    """Upsert a snapshot's JSON payloads into the fact."""
+    payloads = read_table(spark, arguments.snapshot, "quote_payloads")
+    print(load_payloads(_warehouse(spark, arguments), payloads))
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Load the files that have arrived since the last call."""
     job = IncrementalLoad(_warehouse(spark, arguments))
     job.start(stream_lines(spark, arguments.landing), arguments.every).awaitTermination()
 
 
+def _stream_rows(spark: SparkSession, arguments: Arguments) -> None:
+    """Feed the Parquet files that have arrived in a folder to a streaming job."""
+    make_job, schema = _ROW_JOBS[arguments.job]
+    job = make_job(_warehouse(spark, arguments))
+    job.start(read_arrivals(spark, arguments.inbox, schema), arguments.every).awaitTermination()
+
+
 def _rebuild_dimension(spark: SparkSession, arguments: Arguments) -> None:
     """Rebuild the currency history from staging, taking in backdated changes. Ids change."""
     warehouse = _warehouse(spark, arguments)
@@ -128,14 +156,31 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
+def _options(**helps: str) -> argparse.ArgumentParser:
+    """A group of required options that several commands share."""
+    group = argparse.ArgumentParser(add_help=False)
+    for name, text in helps.items():
+        group.add_argument(f"--{name}", required=True, help=text)
+    return group
+
+
+def _query_list() -> str:
+    queries = sorted(snapshot_queries().items())
+    lines = (f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries)
+    return "queries:\n" + "\n".join(lines)
+
+
 def _parser() -> argparse.ArgumentParser:
-    warehouse, landing, days, snapshot = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    warehouse.add_argument("--warehouse", required=True, help="folder of the warehouse's tables")
+    landing = _options(landing="folder of the daily files")
+    snapshot = _options(snapshot="folder of <table>.parquet exports")
+    inbox = _options(inbox="folder in which Parquet files arrive")
+    warehouse = _options(warehouse="folder of the warehouse's tables")
     warehouse.add_argument("--schema-prefix", default="", help="start of its schemas' names")
-    landing.add_argument("--landing", required=True, help="folder of the daily files")
+    days = _options()
     days.add_argument("--first", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
     days.add_argument("--last", type=date.fromisoformat, help="by default the first day")
-    snapshot.add_argument("--snapshot", required=True, help="folder of <table>.parquet exports")
+    every = _options()
+    every.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
 
     parser = argparse.ArgumentParser(prog="ratehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -156,13 +201,15 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--day", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
     command("backfill", _backfill, warehouse, landing, days)
     command("load-staged", _load_staged, warehouse, days)
-    stream = command("stream", _stream, warehouse, landing)
-    stream.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
+    command("load-payloads", _load_payloads, warehouse, snapshot)
+    command("stream", _stream, warehouse, landing, every)
+    stream_rows = command("stream-rows", _stream_rows, warehouse, inbox, every)
+    stream_rows.add_argument("job", choices=_ROW_JOBS)
     command("rebuild-dimension", _rebuild_dimension, warehouse)
     command("check", _check, warehouse)
     command("snapshot", _snapshot, warehouse, snapshot)
     query = command("query", _query, snapshot)
-    names = sorted(snapshot_queries())
-    query.add_argument("name", choices=names, metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=sorted(snapshot_queries()), metavar="name")
     query.add_argument("--output", help="a new folder for the result; by default it is shown")
+    query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     return parser

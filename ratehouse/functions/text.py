@@ -21,7 +21,7 @@ def strip(text: Column | str) -> Column:
 
 def is_blank(text: Column | str) -> Column:
     """Whether ``text`` holds nothing but white space."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) == ""
+    return F.btrim(text, F.lit(WHITE_SPACE)) == ""
 
 
 def matching(text: Column | str, pattern: str) -> Column:

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import all_positive, in_date_order, nearby_median, ratio
+from ratehouse.functions.times import each_day
 from ratehouse.operators.constraints import all_filled
+from ratehouse.operators.days import on_days_of
 from ratehouse.operators.joins import lookup
 from ratehouse.schemas import QUOTE_KEY, RATE, RATE_COLUMNS
 from ratehouse.session import pin
@@ -29,6 +31,7 @@ PRIOR_PROFILE = {
 
 _BEFORE_ANY_SEQ = -(2**63)
 _FEWEST_QUOTES = 10
+_NEARBY_DAYS = 14
 _SMALLEST_STEP = 0.001
 _LAST_DIGIT = 10.0**-RATE.scale
 _LEVELS = {"rate": "sell_rate", "parity": "sell_parity"}
@@ -112,7 +115,10 @@ def _expected_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
     A key stands for its last usable value, so the windows hold one row per day.
     """
-    stored = fact.withColumn("seq", F.lit(_BEFORE_ANY_SEQ))
+    day = F.col("close_date")
+    around = each_day(F.date_sub(day, _NEARBY_DAYS), F.date_add(day, _NEARBY_DAYS))
+    nearby_days = staged.select(day).distinct().select(around.alias("close_date"))
+    stored = on_days_of(fact, nearby_days).withColumn("seq", F.lit(_BEFORE_ANY_SEQ))
     days = (
         staged.where(all_filled(QUOTE_KEY))
         .unionByName(stored, allowMissingColumns=True)

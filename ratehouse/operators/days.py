@@ -15,3 +15,8 @@ def day_span(rows: DataFrame, day: str = "close_date") -> tuple[date, date]:
 def distinct_days(rows: DataFrame, day: str) -> list[date | None]:
     """The values of the date column ``day``, of which the calendar bounds the number."""
     return [value for (value,) in rows.select(day).distinct().collect()]
+
+
+def on_days_of(rows: DataFrame, other: DataFrame, day: str = "close_date") -> DataFrame:
+    """Those ``rows`` whose ``day`` occurs in ``other``, picked out before any shuffle."""
+    return rows.join(F.broadcast(other.select(day).distinct()), day, "left_semi")

@@ -9,6 +9,7 @@ from ratehouse.functions.rates import in_date_order
 from ratehouse.functions.text import strip
 from ratehouse.functions.times import each_day
 from ratehouse.operators.constraints import all_filled
+from ratehouse.operators.days import on_days_of
 from ratehouse.operators.joins import as_of_join
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.operators.validity import timeline
@@ -26,7 +27,7 @@ def account_for_rows(staged: DataFrame, fact: DataFrame) -> DataFrame:
         .groupBy(*QUOTE_KEY)
         .agg(F.sum("rows").alias("rows"), F.count("*").alias("names"))
     )
-    stored = fact.select(*QUOTE_KEY, F.lit(True).alias("stored"))
+    stored = on_days_of(fact, staged).select(*QUOTE_KEY, F.lit(True).alias("stored"))
     keyed, rows = all_filled(QUOTE_KEY), F.col("rows")
     return (
         per_key.join(stored, list(QUOTE_KEY), "left")
@@ -47,25 +48,18 @@ def reconcile(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
     ``only_fact`` is what a redelivered file dropped, which staging forgets and the fact keeps.
     """
-    keyed = staged.where(all_filled(QUOTE_KEY))
-    staged_days, fact_days = (rows.select("close_date").distinct() for rows in (keyed, fact))
-    # One row per day.
-    shared_days = F.broadcast(staged_days.join(fact_days, "close_date"))
-
-    def on_shared_days(rows: DataFrame, *columns: str) -> DataFrame:
-        shared = rows.join(shared_days, "close_date", "left_semi")
-        return shared.select(*QUOTE_KEY, *RATE_COLUMNS, *columns)
+    keyed = staged.where(all_filled(QUOTE_KEY)).select(*QUOTE_KEY, *RATE_COLUMNS, "seq")
 
     def rates_as(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(*QUOTE_KEY, F.struct(*RATE_COLUMNS).alias(name))
 
-    last_staged = one_per_key(on_shared_days(keyed, "seq"), QUOTE_KEY, ["seq"])
+    last_staged = one_per_key(on_days_of(keyed, fact), QUOTE_KEY, ["seq"])
     new, old = F.col("staged"), F.col("fact")
     status = F.when(old.isNull(), "only_staged").when(new.isNull(), "only_fact")
     differing = sum((~new[name].eqNullSafe(old[name])).cast("int") for name in RATE_COLUMNS)
     return (
         rates_as(last_staged, "staged")
-        .join(rates_as(on_shared_days(fact), "fact"), list(QUOTE_KEY), "full")
+        .join(rates_as(on_days_of(fact, keyed), "fact"), list(QUOTE_KEY), "full")
         .where(~new.eqNullSafe(old))
         .select(
             *QUOTE_KEY,

@@ -1,5 +1,6 @@
 """Quotes as JSON records, the format in which they are exchanged with other systems."""
 
+from collections.abc import Sequence
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,9 +74,12 @@ def write_records(staged: DataFrame, folder: str, encoding: TimeEncoding) -> Non
     writer.options(ignoreNullFields="false", timestampNTZFormat=ISO_TIME_FORMAT).json(folder)
 
 
-def read_raw_records(spark: SparkSession, folder: str) -> DataFrame:
+def read_raw_records(
+    spark: SparkSession, folder: str, keys: Sequence[str] = tuple(RECORD.names)
+) -> DataFrame:
     """Each line of a folder of records: its ``json`` text, ``seq`` and untyped ``record``."""
-    record = F.from_json("value", RECORD, _STRICT_JSON)
+    wanted = T.StructType([field for field in RECORD if field.name in ("seq", *keys)])
+    record = F.from_json("value", wanted, _STRICT_JSON)
     lines = spark.read.text(folder).select("value", F.explode(F.array(record)).alias("record"))
     seq = F.col("record.seq").try_cast("bigint").alias("seq")
     return lines.select(F.col("value").alias("json"), seq, "record")

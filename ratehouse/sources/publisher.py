@@ -43,7 +43,7 @@ def request_days(days: DataFrame, publisher: transport.Publisher) -> tuple[DataF
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (row for batch in batches for row in batch.to_pylist())
-        events = (event for row in wanted for event in publisher.request(**row))
+        events = publisher.request({row["day"]: row["file_name"] for row in wanted})
         while chunk := list(islice(events, _EVENTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
@@ -85,9 +85,9 @@ def fetch_files(days: DataFrame, publisher: transport.Publisher, landing: str) -
         .withColumn("outcome", outcome)
     )
     is_fetched = F.col("outcome") == "fetched"
-    # One row per day.
-    fetched = F.broadcast(results.where(is_fetched))
-    land_files(fetched, lines.join(fetched, attempt_key, "left_semi"), landing)
+    fetched = results.where(is_fetched)
+    # The broadcast has one row per day.
+    land_files(fetched, lines.join(F.broadcast(fetched), attempt_key, "left_semi"), landing)
     return results.select(
         "run_date",
         day_file_name(F.col("run_date")).alias("file_name"),

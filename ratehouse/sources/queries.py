@@ -61,7 +61,7 @@ def json_records_export(spark: SparkSession, folder: str) -> DataFrame:
     def exported(encoding: TimeEncoding, suffix: str, time_type: str) -> DataFrame:
         write_records(staged, f"{target}/{encoding}", encoding)
         record = F.col("record")
-        return read_raw_records(spark, f"{target}/{encoding}").select(
+        return read_raw_records(spark, f"{target}/{encoding}", TIME_COLUMNS).select(
             "seq",
             F.col("json").alias(f"{encoding}_json"),
             *(record[name].cast(time_type).alias(f"{name}_{suffix}") for name in TIME_COLUMNS),

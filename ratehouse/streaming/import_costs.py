@@ -25,7 +25,9 @@ _TOTALS = table_schema(
 
 
 class ImportCosts(StreamJob):
-    """Costs each invoice once, at the rates in ``fact``, and keeps ``totals`` per invoice date.
+    """Costs each invoice once and keeps ``totals`` per invoice date.
+
+    The rates come from ``fact`` or, without one, from the warehouse's fact as each batch finds it.
 
     A repeat may come at any time, so the ids seen can never be forgotten. They are kept in the
     table ``ledger`` rather than in executors' state. A repeat has the date of its original, so a
@@ -34,7 +36,7 @@ class ImportCosts(StreamJob):
 
     name = "import_costs"
 
-    def __init__(self, warehouse: Warehouse, fact: DataFrame):
+    def __init__(self, warehouse: Warehouse, fact: DataFrame | None = None):
         super().__init__(warehouse)
         self.fact = fact
         self.ledger = warehouse.add_table(DayTable, "invoice_ledger", _LEDGER, day="invoice_date")
@@ -48,7 +50,7 @@ class ImportCosts(StreamJob):
         if not days:
             return
         dated = [day for day in days if day] or [date.min]
-        rates = quotes_in_force(self.fact, min(dated), max(dated))
+        rates = quotes_in_force(self._quotes(), min(dated), max(dated))
         costed = cost_invoices(batch, rates).select(*_LEDGER.names)
         self.ledger.append(costed.join(self.ledger.read_days(days), "invoice_id", "left_anti"))
         recounted = (
@@ -62,3 +64,9 @@ class ImportCosts(StreamJob):
         )
         other_days = self.totals.read().where(~on_days("invoice_date", days))
         self.totals.replace(other_days.unionByName(recounted))
+
+    def _quotes(self) -> DataFrame:
+        if self.fact is not None:
+            return self.fact
+        self.warehouse.fact.refresh()
+        return self.warehouse.fact.read()

@@ -101,7 +101,11 @@ class DayTable(Table):
         has_data = Folder(self.spark, self.location).exists()
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.day})"
         if self._register(self.location, layout) and has_data:
-            self.spark.catalog.recoverPartitions(self.name)
+            self.refresh()
+
+    def refresh(self) -> None:
+        """Take note of the days that another application has written."""
+        self.spark.catalog.recoverPartitions(self.name)
 
     def read_range(self, first: date, last: date) -> DataFrame:
         """The rows of the days ``first`` to ``last``."""

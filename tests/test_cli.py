@@ -1,7 +1,13 @@
 import uuid
+from datetime import datetime
 
-from ratehouse.cli import main
-from tests.builders import bag, june, quote_line
+import pyarrow.parquet as pq
+import pytest
+
+from ratehouse.cli import main, snapshot_queries
+from ratehouse.schemas import INVOICES
+from tests.builders import arrow_table, bag, june, quote_line
+from tests.random_tables import write_snapshot
 
 
 def test_from_the_publisher_to_a_report(spark, tmp_path, capsys):
@@ -32,3 +38,23 @@ def test_from_the_publisher_to_a_report(spark, tmp_path, capsys):
     assert bag(changes.selectExpr("close_date", "round(relative_change, 9) AS change")) == bag(
         [(june(2), None), (june(3), 0.1), (june(5), -0.2)]
     )
+
+
+def test_from_json_payloads_to_streamed_costs(spark, warehouse, tmp_path):
+    record = '[{"close_date": "2025-06-02", "currency_code": 220, "sell_rate": 5.5}]'
+    write_snapshot(tmp_path, {"quote_payloads": [(1, june(2), datetime(2025, 6, 2), record)]})
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(arrow_table(INVOICES, [(1, 1, 220, june(7), None, 1, 10)]), inbox / "1.parquet")
+    where = [f"--warehouse={warehouse.root}", f"--schema-prefix={warehouse.prefix}"]
+
+    assert main(["load-payloads", *where, f"--snapshot={tmp_path}"]) == 0
+    assert main(["stream-rows", "import_costs", *where, f"--inbox={inbox}"]) == 0
+    assert bag(spark.table(warehouse.qualified("daily_import_costs"))) == bag([(june(7), 1, 0, 55)])
+
+
+def test_the_help_says_what_each_query_is_for(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    text = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in text for query in snapshot_queries().values())
