@@ -54,7 +54,7 @@ def load_day(
     warehouse.create()
     files = check_files(read_lines(warehouse.spark, landing, run_date, run_date))
     refuse_if_rejected(files)
-    unseen = files.verdicts.join(warehouse.file_log.read(), list(FILE_KEY), "left_anti")
+    unseen = files.verdicts.join(warehouse.file_log.read(), [*FILE_KEY, "verdict"], "left_anti")
     is_retry = unseen.where(F.col("verdict") == "accepted").isEmpty()
 
     staging = stage_checked_files(warehouse, files, now)

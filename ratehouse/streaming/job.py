@@ -14,7 +14,10 @@ def read_arrivals(
     spark: SparkSession, folder: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files that arrive in ``folder``, as a stream."""
-    return arrival_reader(spark, max_files_per_batch).schema(schema).parquet(folder)
+    reader = arrival_reader(spark).schema(schema)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(folder)
 
 
 class StreamJob(ABC):

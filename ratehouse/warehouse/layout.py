@@ -45,7 +45,7 @@ class Warehouse:
             keys=schemas.QUOTE_KEY,
             defaults={"processed_at": f"convert_timezone('{MARKET_ZONE}', localtimestamp())"},
         )
-        self.file_log = self._log("file_log", schemas.FILE_LOG, ["run_date", "fetch_id"])
+        self.file_log = self._log("file_log", schemas.FILE_LOG, ["run_date", "fetch_id", "verdict"])
         self.quarantine = self._log(
             "quarantine", schemas.QUARANTINE, ["run_date", "fetch_id", "line_no"]
         )
