@@ -4,7 +4,8 @@ A history has ``valid_from``, an inclusive ``valid_to`` that is null while open,
 ``is_current``. Nothing here assumes that it is free of gaps, overlaps or wrong flags.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,10 @@ class HistorySpec:
         """Every column but the keys, with the id first."""
         return (self.id_column, *self.tracked, "valid_from", "valid_to", "is_current")
 
+    def only(self, *columns: str) -> Self:
+        """The same history, for a reader that needs no tracked column but ``columns``."""
+        return replace(self, tracked=tuple(name for name in self.tracked if name in columns))
+
 
 def current_versions(history: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each key's current version; the one with the highest id if several claim to be."""

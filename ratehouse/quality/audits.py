@@ -81,7 +81,7 @@ def completeness(fact: DataFrame, dimension: DataFrame) -> DataFrame:
         F.struct(F.col("first_day").alias("close_date"), F.lit(1).alias("step")),
         F.struct(F.date_add("last_day", 1).alias("close_date"), F.lit(-1).alias("step")),
     )
-    validity_steps = timeline(dimension, CURRENCY).select(F.inline(steps)).dropna()
+    validity_steps = timeline(dimension, CURRENCY.only()).select(F.inline(steps)).dropna()
     loaded = with_currency(fact.select(*QUOTE_KEY), dimension, "currency_id")
     span = fact.agg(F.min("close_date").alias("first"), F.max("close_date").alias("last"))
     calendar = span.select(

@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.operators.constraints import all_filled
 from ratehouse.operators.history import DAY, distinct_entries, history_schema, merge_history, rewind
@@ -15,6 +16,7 @@ from ratehouse.operators.upsert import OnConflict
 from ratehouse.operators.validity import HistorySpec
 from ratehouse.plans.dimension import observed_currencies
 from ratehouse.schemas import FACT, NAME_COLUMNS, RATE_COLUMNS, STAGING, table_schema
+from ratehouse.session import session_setting
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.currencies import CURRENCY
 from ratehouse.warehouse.layout import Warehouse
@@ -124,3 +126,8 @@ class LoadQuality(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.counts.replace(batch)
+
+    def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+        # Every state partition costs a file per batch, and one row per day needs only a few.
+        with session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", "8"):
+            return super().start(rows, every)

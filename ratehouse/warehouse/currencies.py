@@ -10,7 +10,7 @@ CURRENCY = HistorySpec(keys=("currency_code",), tracked=NAME_COLUMNS, id_column=
 
 def with_currency(quotes: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of the version that each quote's currency had on its closing date."""
-    matched = with_version(quotes, dimension, CURRENCY, "close_date")
+    matched = with_version(quotes, dimension, CURRENCY.only(*columns), "close_date")
     return matched.select(*quotes.columns, *(f"version.{name}" for name in columns))
 
 

@@ -125,6 +125,14 @@ def test_a_daily_load_writes_nothing_without_a_good_file(warehouse, week):
     assert not any(contents(warehouse).values())
 
 
+def test_a_daily_load_fails_until_all_parts_of_its_file_are_there(warehouse, landing):
+    (landing / "20250602.csv.1-of-2").write_text(quote_line(june(2), 1))
+    with pytest.raises(RejectedFileError, match="lacks a part"):
+        load_day(warehouse, str(landing), june(2))
+    (landing / "20250602.csv.2-of-2").write_text(quote_line(june(2), 2))
+    assert load_day(warehouse, str(landing), june(2)).fact == UpsertReport(2)
+
+
 def test_a_backdated_name_does_not_keep_its_rates_out_of_the_fact(spark, warehouse):
     stored = frame(spark, schemas.DIMENSION, [(1, 10, "A", "NEW", june(5), None, True)])
     rows = [(june(2), 10, "A", "OLD"), (june(2), None), (None, 10), (june(9), 10, "A", "LATER")]

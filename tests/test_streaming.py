@@ -1,5 +1,6 @@
 """Whatever the order, batching, stops and replays, a stream ends as the batch job does."""
 
+import os
 from pathlib import Path
 from random import Random
 
@@ -108,6 +109,22 @@ def test_rate_move_alerts(spark, warehouse, feed_shuffled):
     assert bag(job.alerts()) == bag(expected)
 
 
+def test_a_running_job_takes_file_after_file_however_old(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LoadQuality(warehouse)
+    query = job.start(read_arrivals(spark, str(inbox), schemas.STAGING, 1), every="0 seconds")
+    try:
+        for seq, modified in enumerate([2_000_000_000, 1_000_000_000], start=1):
+            pq.write_table(arrow_table(schemas.STAGING, [(seq, june(2))]), tmp_path / "next")
+            os.utime(tmp_path / "next", (modified, modified))
+            (tmp_path / "next").rename(inbox / f"{seq}.parquet")
+            query.processAllAvailable()
+            assert bag(job.counts.read(), "row_count") == bag([(seq,)])
+    finally:
+        query.stop()
+
+
 def test_a_late_quote_withdraws_the_alert_after_it(warehouse, feed):
     job = RateMoveAlerts(warehouse)
     feed(job, schemas.FACT, [(june(-400), 1, None, 100)])
