@@ -36,7 +36,9 @@ class LeakSettings:
             raise ValueError("min_similarity must be above 0 and at most 1")
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` found in it: the best window's ``similarity``,
     Hamming ``distance`` and ``first_word`` (from 0). Ties go to the closer, then the earlier one.
 
@@ -50,16 +52,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     worded = benchmark.select("item_id", word_hashes(whole_text("text")).alias("words"))
-    names = worded.where(F.size("words") >= settings.shingle_words).withColumn("item", F.xxhash64("words"))
+    usable = worded.where(F.size("words") >= settings.shingle_words)
+    names = usable.withColumn("item", F.xxhash64("words"))
     items = pin(_weigh_items(names.drop("item_id").dropDuplicates(["item"]), settings))
     # n distinct sizes take n * n / 2 words of benchmark, so this list stays short.
-    sizes = sorted(row.size for row in items.select("size").distinct().collect()) or [settings.shingle_words]
+    sizes = sorted(row.size for row in items.select("size").distinct().collect())
+    sizes = sizes or [settings.shingle_words]
 
     places = pin(_suspect_stretches(texts, items, sizes, settings))
-    stretches = pin(places.select("stretch", "hits", "words").distinct().repartition(_tasks(docs)))
+    stretches = pin(_spread(places.select("stretch", "hits", "words").distinct()))
     counters = BitCounters(2 * sizes[-1])
     windows = _fingerprint_windows(stretches, sizes, counters, settings)
-    matches = _verify(_within_radius(windows, items, counters, settings), stretches, items, settings)
+    matches = _verify(
+        _within_radius(windows, items, counters, settings), stretches, items, settings
+    )
 
     first_word = (F.col("start") + F.col("best.offset")).alias("first_word")
     best = F.min(F.struct("best.shortfall", "best.distance", first_word)).alias("best")
@@ -68,13 +74,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
         lookup(found, names.select("item", "item_id").distinct(), ["item"], "inner")
         .groupBy("doc_id", "item_id")
         .agg(best)
-        .select(
-            "doc_id", "item_id", (-F.col("best.shortfall")).alias("similarity"), "best.distance", "best.first_word"
-        )
+        .withColumn("similarity", -F.col("best.shortfall"))
+        .select("doc_id", "item_id", "similarity", "best.distance", "best.first_word")
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
     """The rows of ``docs`` in which ``find_leaks`` finds no item, unchanged."""
     return without_ids(docs, find_leaks(docs, benchmark, settings))
 
@@ -92,8 +99,9 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(width))))
 
 
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows that are small but costly, which adaptive execution would gather in too few tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _enough_hits(size: Column, settings: LeakSettings) -> Column:
@@ -110,7 +118,9 @@ def _weigh_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
     return items.join(per_item, "item").withColumn("size", F.size("words"))
 
 
-def _suspect_stretches(texts: DataFrame, items: DataFrame, sizes: list[int], settings: LeakSettings) -> DataFrame:
+def _suspect_stretches(
+    texts: DataFrame, items: DataFrame, sizes: list[int], settings: LeakSettings
+) -> DataFrame:
     """The ``words`` of each stretch that has enough ``hits`` of benchmark shingles for a match.
 
     Stretches ``start`` one longest item apart and are two long, so each window lies in the
@@ -118,16 +128,15 @@ def _suspect_stretches(texts: DataFrame, items: DataFrame, sizes: list[int], set
     """
     step = sizes[-1]
     known = items.select(F.explode("weighted.shingle").alias("shingle")).distinct()
-    shingle = F.xxhash64(
-        *(F.xxhash64(F.get("words", F.col("at") + ahead)) for ahead in range(settings.shingle_words))
-    )
+    words = (F.get("words", F.col("at") + ahead) for ahead in range(settings.shingle_words))
+    shingle = F.xxhash64(*map(F.xxhash64, words))
     own_start = F.col("at") - F.col("at") % step
     suspects = pin(
         texts.withColumn("words", _words(whole_text("text")))
         .select("doc_id", "text_hash", "words", F.posexplode_outer("words").alias("at", "word"))
         .select("doc_id", "text_hash", "at", shingle.alias("shingle"))
         .join(broadcast_if_small(known, known.count()), "shingle", "left_semi")
-        .select("doc_id", "text_hash", F.explode(F.array(own_start, own_start - step)).alias("start"))
+        .withColumn("start", F.explode(F.array(own_start, own_start - step)))
         .where(F.col("start") >= 0)
         .groupBy("doc_id", "text_hash", "start")
         .agg(F.count("*").alias("hits"))
@@ -146,17 +155,19 @@ def _suspect_stretches(texts: DataFrame, items: DataFrame, sizes: list[int], set
     )
 
 
-def _fingerprint_windows(stretches: DataFrame, sizes: list[int], counters: BitCounters, settings: LeakSettings) -> DataFrame:
+def _fingerprint_windows(
+    stretches: DataFrame, sizes: list[int], counters: BitCounters, settings: LeakSettings
+) -> DataFrame:
     """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch."""
-    offset, size = F.col("offset"), F.col("size")
+    offset, size, all_sizes = F.col("offset"), F.col("size"), long_array(sizes).cast("array<int>")
     return (
         stretches.select(
             "stretch",
             counters.running_totals(F.col("words")).alias("totals"),
-            F.filter(long_array(sizes).cast("array<int>"), lambda n: _enough_hits(n, settings)).alias("sizes"),
+            F.filter(all_sizes, lambda n: _enough_hits(n, settings)).alias("sizes"),
             F.filter(F.slice("words", 1, sizes[-1]), lambda word: word != 0).alias("first_words"),
         )
-        .select("stretch", "totals", "sizes", F.posexplode_outer("first_words").alias("offset", "word"))
+        .select("*", F.posexplode_outer("first_words").alias("offset", "word"))
         .select("stretch", "totals", "offset", F.explode_outer("sizes").alias("size"))
         .withColumns({"before": F.get("totals", offset), "after": F.get("totals", offset + size)})
         .withColumn("fingerprint", counters.fingerprint(F.col("before"), F.col("after"), size))
@@ -164,7 +175,9 @@ def _fingerprint_windows(stretches: DataFrame, sizes: list[int], counters: BitCo
     )
 
 
-def _within_radius(windows: DataFrame, items: DataFrame, counters: BitCounters, settings: LeakSettings) -> DataFrame:
+def _within_radius(
+    windows: DataFrame, items: DataFrame, counters: BitCounters, settings: LeakSettings
+) -> DataFrame:
     """Every window and item of the same size whose fingerprints are within the radius."""
     size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
     whole = let(
@@ -180,13 +193,17 @@ def _within_radius(windows: DataFrame, items: DataFrame, counters: BitCounters,
     return (
         windows.withColumn("key", F.explode(block_keys(fingerprint, size)))
         .join(broadcast_if_small(index, index.count()), "key")
-        .select("stretch", "offset", "item", hamming_distance(fingerprint, wanted).alias("distance"))
+        .select(
+            "stretch", "offset", "item", hamming_distance(fingerprint, wanted).alias("distance")
+        )
         .where(F.col("distance") <= settings.radius)
         .distinct()
     )
 
 
-def _verify(candidates: DataFrame, stretches: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+def _verify(
+    candidates: DataFrame, stretches: DataFrame, items: DataFrame, settings: LeakSettings
+) -> DataFrame:
     """Per stretch and item, the ``best`` of the candidate windows that are similar enough."""
 
     def weight_of(shingles: Column) -> Column:
@@ -197,16 +214,19 @@ def _verify(candidates: DataFrame, stretches: DataFrame, items: DataFrame, setti
         foreign = F.filter(seen, lambda shingle: ~F.array_contains("own", shingle))
         return weight_of(shared) / (F.col("weight") + F.size(foreign))
 
-    profiles = items.select(
-        "item", "size", "weighted", F.col("weighted.shingle").alias("own"), weight_of(F.col("weighted")).alias("weight")
-    )
-
     def judge(window: Column) -> Column:
         words = F.slice("words", window["offset"] + 1, F.col("size"))
         seen = let(words, lambda bound: _shingles(bound, settings.shingle_words))
-        return F.struct((-let(seen, similarity)).alias("shortfall"), window["distance"].alias("distance"), window["offset"].alias("offset"))
+        place = (window[name].alias(name) for name in ("distance", "offset"))
+        return F.struct((-let(seen, similarity)).alias("shortfall"), *place)
 
-    windows = candidates.groupBy("stretch", "item").agg(F.collect_list(F.struct("distance", "offset")).alias("windows"))
+    profiles = items.select("item", "size", "weighted").withColumns(
+        {"own": F.col("weighted.shingle"), "weight": weight_of(F.col("weighted"))}
+    )
+    windows = candidates.groupBy("stretch", "item").agg(
+        F.collect_list(F.struct("distance", "offset")).alias("windows")
+    )
     paired = lookup(windows.join(stretches, "stretch"), profiles, ["item"], "inner")
-    judged = pin(paired.repartition(_tasks(paired)).select("stretch", "item", F.array_min(F.transform("windows", judge)).alias("best")))
+    best = F.array_min(F.transform("windows", judge)).alias("best")
+    judged = pin(_spread(paired).select("stretch", "item", best))
     return judged.where(-F.col("best.shortfall") >= settings.min_similarity)

@@ -77,10 +77,14 @@ def _every_block(blocks: str) -> Column:
 
 
 def _place(members: DataFrame, row: Column, column: Column) -> DataFrame:
-    return members.select("group", "blocks", row.alias("row"), column.alias("column"), "node", "payload")
+    return members.select(
+        "group", "blocks", row.alias("row"), column.alias("column"), "node", "payload"
+    )
 
 
-def _link_tiles(leaders: DataFrame, followers: DataFrame, matcher: Matcher, among_followers: bool) -> DataFrame:
+def _link_tiles(
+    leaders: DataFrame, followers: DataFrame, matcher: Matcher, among_followers: bool
+) -> DataFrame:
     """In each tile (group, row, column), compare leaders with followers, and those if asked."""
 
     def link(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -136,7 +136,9 @@ def _sampled_features(examples: DataFrame, max_examples: int) -> tuple[list[Feat
     sample = sample_examples(examples, counts, quotas)
     packed = add_columns(sample, ["text"], pack, "slots binary, amounts binary")
     rows = sorted(packed.select(F.md5("text"), "label", "slots", "amounts").collect())
-    features = [(np.frombuffer(row.slots, "<u2"), np.frombuffer(row.amounts, "<f2")) for row in rows]
+    features = [
+        (np.frombuffer(row.slots, "<u2"), np.frombuffer(row.amounts, "<f2")) for row in rows
+    ]
     return features, [row.label for row in rows]
 
 

@@ -101,6 +101,8 @@ class MinHasher:
             return 100 * shared >= self.settings.percent * (len(both) - shared)
 
         def matches(member: int, others: np.ndarray) -> list[int]:
-            return [other for other in plausible(member, others) if is_linked(sets[member], sets[other])]
+            return [
+                other for other in plausible(member, others) if is_linked(sets[member], sets[other])
+            ]
 
         return matches

@@ -38,19 +38,27 @@ def group_near_copies(
     ``block_size`` bounds the documents that a task compares at once and never changes the result.
     """
     hasher = MinHasher(settings)
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").cast("binary").alias("text"))
+    texts = docs.select(
+        F.col("doc_id").cast("long"), whole_text("text").cast("binary").alias("text")
+    )
     signed = pin(_sign(texts, hasher))
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
     distinct_sets = pin(
-        linkable.groupBy("set_digest", "n_shingles", "payload", "bands").agg(F.min("node").alias("node"))
+        linkable.groupBy(
+            "set_digest", "n_shingles", "payload", "bands"
+        ).agg(F.min("node").alias("node"))
     )
     candidates = pin(_share_bands(distinct_sets, block_size))
-    plausible = spanning_links(candidates.select("*", F.inline("buckets")), hasher.plausible_matches)
+    plausible = spanning_links(
+        candidates.select("*", F.inline("buckets")), hasher.plausible_matches
+    )
     clusters = pin(_size_clusters(candidates, component_roots(plausible), block_size))
     confirmed = spanning_links(pin(_with_sets(texts, clusters, hasher)), hasher.confirmed_matches)
 
     firsts = distinct_sets.select("set_digest", F.col("node").alias("parent"))
-    copies = lookup(linkable.select("set_digest", "node"), firsts, ["set_digest"]).drop("set_digest")
+    copies = lookup(
+        linkable.select("set_digest", "node"), firsts, ["set_digest"]
+    ).drop("set_digest")
     roots = component_roots(confirmed.unionByName(copies))
     return lookup(signed.select("node", "n_shingles"), roots, ["node"]).select(
         F.col("node").alias("doc_id"),
@@ -73,7 +81,9 @@ def _sign(texts: DataFrame, hasher: MinHasher) -> DataFrame:
         return len(shingles), digest, hasher.pack(minima), hasher.band_keys(minima)
 
     schema = "n_shingles long, set_digest binary, payload binary, bands array<long>"
-    return add_columns(texts, ["text"], sign, schema).drop("text").withColumnRenamed("doc_id", "node")
+    return add_columns(
+        texts, ["text"], sign, schema
+    ).drop("text").withColumnRenamed("doc_id", "node")
 
 
 def _share_bands(signed: DataFrame, block_size: int) -> DataFrame:
@@ -94,7 +104,9 @@ def _share_bands(signed: DataFrame, block_size: int) -> DataFrame:
 
 def _size_clusters(candidates: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """Each clustered ``node`` with its ``group``, the group's ``blocks`` and its ``centrality``."""
-    clustered = roots.select(F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node"))
+    clustered = roots.select(
+        F.col("root").alias("group"), F.explode(F.array("node", "root")).alias("node")
+    )
     traits = candidates.groupBy("node", "centrality").agg(
         F.sum(1 + F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("room")
     )

@@ -7,6 +7,7 @@ pools of its own documents, so nothing is shuffled; repartition first to mix the
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -71,11 +72,8 @@ def pack_documents(
         encoding = tiktoken.Encoding(
             "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
         )
-        segments = (
-            segment
-            for doc_id, text in rows
-            for segment in _split(doc_id, encoding.encode_to_numpy(text, disallowed_special=()), layout)
-        )
+        encode = partial(encoding.encode_to_numpy, disallowed_special=())
+        segments = (part for doc_id, text in rows for part in _split(doc_id, encode(text), layout))
         sequences = (
             [pool[item] for item in items]
             for pool in _pools(segments, pool_tokens)

@@ -59,7 +59,7 @@ def hamming_distance(first: Column, second: Column) -> Column:
 
 
 def block_keys(fingerprint: Column, size: Column) -> Column:
-    """One join key per block of the fingerprint, made of ``size``, the block's number and its bits."""
+    """One join key per block of the fingerprint: ``size``, the block's number and its bits."""
     blocks = (
         F.shiftleft(size.cast("long") * BLOCKS + block, BLOCK_BITS)
         + F.shiftright(fingerprint, block * BLOCK_BITS).bitwiseAND((1 << BLOCK_BITS) - 1)

@@ -1,5 +1,6 @@
 """Toxicity scores from gradient-boosted trees over dense features, with isotonic calibration."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -54,7 +55,9 @@ def train_toxicity_model(
     as it performs on new texts. Every fourth example is held back from the trees to calibrate them.
     """
     is_toxic = (F.col(label).cast("double") > 0).cast("int")
-    examples = pin(labelled.select(whole_text(text).alias("text"), is_toxic.alias("label")).dropna())
+    examples = pin(
+        labelled.select(whole_text(text).alias("text"), is_toxic.alias("label")).dropna()
+    )
     counts = label_counts(examples)
     total = sum(counts.values())
     prior = counts.get(1, 0) / max(total, 1)
@@ -64,7 +67,8 @@ def train_toxicity_model(
     *fold_lexicons, lexicon = _learn_lexicons(examples, max_terms)
     quotas = {kind: max(1, max_examples * count // total) for kind, count in counts.items()}
     sample = _featurise_by_fold(sample_examples(examples, counts, quotas), fold_lexicons)
-    sample = pin(sample.repartition(1 + min(total, max_examples) // _EXAMPLES_PER_TASK).sortWithinPartitions("label", "place"))
+    tasks = math.ceil(min(total, max_examples) / _EXAMPLES_PER_TASK)
+    sample = pin(sample.repartition(tasks).sortWithinPartitions("label", "place"))
     # The first example of each label serves both fits, so that neither can lack a label.
     calibrates, is_first = F.col("place") % 4 == 0, F.col("place") == 1
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
@@ -74,8 +78,10 @@ def train_toxicity_model(
     return ToxicityModel(prior, lexicon, fitted, calibration)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
-    """Add column ``name``, the probability that the text is toxic. Null scores as the empty text."""
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score"
+) -> DataFrame:
+    """Add column ``name``, the chance that the text is toxic. Null scores as the empty text."""
     if model.trees is None:
         return docs.withColumn(name, F.lit(model.prior))
     features, margin, score = (spare_name(docs, hint) for hint in ("features", "margin", "chance"))
@@ -97,7 +103,9 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return score_toxicity(docs, model, name=score).where(F.col(score) < threshold).drop(score)
 
 
-def _with_margin(rows: DataFrame, trees: GBTClassificationModel, features: str, name: str) -> DataFrame:
+def _with_margin(
+    rows: DataFrame, trees: GBTClassificationModel, features: str, name: str
+) -> DataFrame:
     raw = trees.copy().setFeaturesCol(features).setRawPredictionCol(name)
     margins = raw.setProbabilityCol("").setPredictionCol("").transform(rows)
     return margins.withColumn(name, vector_to_array(name)[1])
@@ -126,19 +134,24 @@ def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:
     ones would suggest.
     """
     uses = pin(_term_uses(examples))
-    toxic_uses, clean_uses = uses.agg(*(F.sum(F.col(kind)[_FOLDS]) for kind in ("toxic", "clean"))).first()
+    toxic_uses, clean_uses = uses.agg(
+        *(F.sum(F.col(kind)[_FOLDS]) for kind in ("toxic", "clean"))
+    ).first()
     ratio = ((toxic_uses or 0) + 1) / ((clean_uses or 0) + 1)
-    weights = F.zip_with(
-        "toxic", "clean", lambda toxic, clean: F.zeroifnull(F.log(toxic / ((clean + 1) * ratio + 1)))
-    )
+
+    def weight(toxic: Column, clean: Column) -> Column:
+        return F.zeroifnull(F.log(toxic / ((clean + 1) * ratio + 1)))
+
     strongest = (
-        uses.select("term", weights.alias("weights"))
+        uses.select("term", F.zip_with("toxic", "clean", weight).alias("weights"))
         .where(F.array_max("weights") >= Lexicon.WEAKEST)
         .orderBy(F.array_max("weights").desc(), "term")
         .limit(max_terms)
         .collect()
     )
-    return [Lexicon({term: of[view] for term, of in strongest}) for view in range(_FOLDS + 1)]
+    return [
+        Lexicon({term: weights[fold] for term, weights in strongest}) for fold in range(_FOLDS + 1)
+    ]
 
 
 def _term_uses(examples: DataFrame) -> DataFrame:
@@ -167,9 +180,8 @@ def _term_uses(examples: DataFrame) -> DataFrame:
     )
 
     def uses_without_each_fold(label: int) -> Column:
-        counted = [
-            (F.col("label") == label) & ~F.col("fold").eqNullSafe(view) for view in range(_FOLDS + 1)
-        ]
+        has_label = F.col("label") == label
+        counted = [has_label & ~F.col("fold").eqNullSafe(fold) for fold in range(_FOLDS + 1)]
         return F.array(*(F.sum(F.when(test, F.col("count")).otherwise(0)) for test in counted))
 
     return (

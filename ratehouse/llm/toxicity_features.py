@@ -30,7 +30,7 @@ _UNMASK = bytes.maketrans(_STAND_INS + _SEPARATORS, _LETTERS + b" " * len(_SEPAR
 _WIDE_SEPARATOR = re.compile(rb"\xc2[\xa0-\xbf]|\xe2[\x80\x81].")
 _MASK = re.compile(rb"[0-9@$*#!](?<=[A-Za-z].)[0-9@$*#!]{0,3}[A-Za-z]")
 _SPELLED_OUT = re.compile(rb"[._-](?<=[A-Za-z].)[A-Za-z][._-][A-Za-z][._-]")
-_COUNTED_CHARACTERS = (string.ascii_uppercase.encode(), b"!?", string.punctuation.encode())
+_CHARACTER_GROUPS = (string.ascii_uppercase.encode(), b"!?", string.punctuation.encode())
 
 
 class Lexicon:
@@ -54,10 +54,11 @@ class Lexicon:
         if self._automaton is None:
             entries = [(f" {word} ", "insult", self.STRONG) for word in INSULTS]
             entries += [(f" {word} ", "second_person", 0.0) for word in SECOND_PERSON]
-            entries += [
-                (f" {term[:-1]}", "stem", weight) if term[-1] == "*" else (f" {term} ", "word", weight)
-                for term, weight in self.weights.items()
-            ]
+            for term, weight in self.weights.items():
+                if term.endswith("*"):
+                    entries.append((f" {term[:-1]}", "stem", weight))
+                else:
+                    entries.append((f" {term} ", "word", weight))
             self._automaton = automaton = ahocorasick.Automaton()
             for needle, kind, weight in entries:
                 automaton.add_word(needle, [*automaton.get(needle, []), (kind, weight)])
@@ -75,7 +76,7 @@ def dense_features(text: str, lexicon: Lexicon) -> list[float]:
     exclamation and of punctuation; and the rates of masked and of spelled-out words."""
     data, found = text.encode(), lexicon.find(plain_words(text))
     n_bytes, n_words = max(len(data), 1), data.count(b" ") + 1
-    abuse = {place for kind in ("word", "insult") for place, weight in found[kind] if weight >= Lexicon.STRONG}
+    abuse = {place for place, weight in found["word"] + found["insult"] if weight >= Lexicon.STRONG}
     addressed = [place for place, _ in found["second_person"]]
     return [
         math.log(n_words),
@@ -85,7 +86,7 @@ def dense_features(text: str, lexicon: Lexicon) -> list[float]:
         *_strengths([weight for _, weight in found["stem"]], n_words),
         len(addressed) / n_words,
         _proximity(abuse, addressed),
-        *((len(data) - len(data.translate(None, group))) / n_bytes for group in _COUNTED_CHARACTERS),
+        *((len(data) - len(data.translate(None, group))) / n_bytes for group in _CHARACTER_GROUPS),
         *(len(pattern.findall(data)) / n_words for pattern in (_MASK, _SPELLED_OUT)),
     ]
 

@@ -135,7 +135,8 @@ def _mark_revisits(records: DataFrame, revisitable: DataFrame) -> DataFrame:
     narrow_rows = originals.agg(F.zeroifnull(F.ceil(F.sum(weight)))).first()[0]
     original_id = F.col("original.page_id")
     is_revisit = original_id.isNotNull() & ~original_id.eqNullSafe(F.col("page_id"))
-    return lookup(records, broadcast_if_small(originals, narrow_rows), ["payload_digest"]).withColumns(
+    matched = lookup(records, broadcast_if_small(originals, narrow_rows), ["payload_digest"])
+    return matched.withColumns(
         {
             "payload": F.when(~is_revisit, F.col("payload")),
             "refers_to": F.when(is_revisit, original_id),

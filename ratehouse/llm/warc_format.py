@@ -66,7 +66,8 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
             raise ValueError(f"record {fields['WARC-Record-ID']} is damaged")
         http, _, payload = block.partition(_BLANK_LINE)
         page_id, refers_to = (
-            int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
+            int(fields[name]) if name in fields else None
+            for name in ("Page-ID", "Refers-To-Page-ID")
         )
         if fields["WARC-Type"] == "revisit":
             size = int(_fields(http.split(b"\r\n")[1:])["Content-Length"])
