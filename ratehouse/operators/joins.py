@@ -13,6 +13,15 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
+def spare_name(rows: DataFrame, hint: str) -> str:
+    """A name for a working column that ``rows`` does not use."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{hint}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, with null equal to null.
 
@@ -20,7 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     plain join would reuse the partitioning of a ``table`` that was just grouped by ``keys`` and
     so lose that protection; the null-safe comparison hashes differently and keeps it.
     """
-    aliases = {key: f"_lookup_{key}" for key in keys}
+    aliases = {key: spare_name(rows, f"lookup_{key}") for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
