@@ -43,11 +43,8 @@ def group_near_copies(
     )
     signed = pin(_sign(texts, hasher))
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
-    distinct_sets = pin(
-        linkable.groupBy(
-            "set_digest", "n_shingles", "payload", "bands"
-        ).agg(F.min("node").alias("node"))
-    )
+    equal_sets = linkable.groupBy("set_digest", "n_shingles", "payload", "bands")
+    distinct_sets = pin(equal_sets.agg(F.min("node").alias("node")))
     candidates = pin(_share_bands(distinct_sets, block_size))
     plausible = spanning_links(
         candidates.select("*", F.inline("buckets")), hasher.plausible_matches
@@ -56,9 +53,7 @@ def group_near_copies(
     confirmed = spanning_links(pin(_with_sets(texts, clusters, hasher)), hasher.confirmed_matches)
 
     firsts = distinct_sets.select("set_digest", F.col("node").alias("parent"))
-    copies = lookup(
-        linkable.select("set_digest", "node"), firsts, ["set_digest"]
-    ).drop("set_digest")
+    copies = lookup(linkable, firsts, ["set_digest"]).select("node", "parent")
     roots = component_roots(confirmed.unionByName(copies))
     return lookup(signed.select("node", "n_shingles"), roots, ["node"]).select(
         F.col("node").alias("doc_id"),
@@ -81,9 +76,8 @@ def _sign(texts: DataFrame, hasher: MinHasher) -> DataFrame:
         return len(shingles), digest, hasher.pack(minima), hasher.band_keys(minima)
 
     schema = "n_shingles long, set_digest binary, payload binary, bands array<long>"
-    return add_columns(
-        texts, ["text"], sign, schema
-    ).drop("text").withColumnRenamed("doc_id", "node")
+    signed = add_columns(texts, ["text"], sign, schema)
+    return signed.drop("text").withColumnRenamed("doc_id", "node")
 
 
 def _share_bands(signed: DataFrame, block_size: int) -> DataFrame:

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.llm.batches import add_columns
-from ratehouse.llm.columns import spare_name, whole_text
+from ratehouse.llm.columns import whole_text
 from ratehouse.llm.sampling import label_counts, sample_examples
 from ratehouse.llm.toxicity_features import STEM_LETTERS, Lexicon, dense_features, plain_words
-from ratehouse.operators.joins import broadcast_if_small
+from ratehouse.operators.joins import broadcast_if_small, spare_name
 from ratehouse.session import pin
 
 _FOLDS = 5

@@ -9,14 +9,11 @@ import gzip
 import hashlib
 import io
 import math
-import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +23,7 @@ from ratehouse.llm.columns import range_number
 from ratehouse.llm.warc_format import Record, format_record, parse_records
 from ratehouse.operators.joins import broadcast_if_small, lookup
 from ratehouse.session import pin
+from ratehouse.task_files import open_store, publish_file
 
 UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 
@@ -80,7 +78,7 @@ def write_archive(
 
     def write_shard(rows: Iterator[tuple]) -> Iterator[tuple]:
         for name, members in groupby(_roll_files(rows, date, file_bytes), itemgetter(0)):
-            yield _publish_file(root, name, members)
+            yield _write_file(root, name, members)
 
     with folder.work_area() as area:
         map_rows(ordered, write_shard, _FILES).write.json(f"{root}/{area}/{_MANIFEST}")
@@ -97,7 +95,7 @@ def read_archive(spark: SparkSession, location: str) -> DataFrame:
     root = Folder(spark, location).absolute_location
 
     def read_files(files: Iterator[tuple]) -> Iterator[tuple]:
-        store, path = _open_store(root)
+        store, path = open_store(root)
         for name, expected in files:
             count = 0
             with io.BufferedReader(store.open_input_stream(f"{path}/{name}", "gzip")) as stream:
@@ -158,20 +156,17 @@ def _roll_files(rows: Iterator[tuple], date: str, file_bytes: int) -> Iterator[t
             yield f"pages-{shard:05d}-{part:05d}.warc.gz", record.page_id, member
 
 
-def _publish_file(root: str, name: str, members: Iterator[tuple]) -> tuple:
+def _write_file(root: str, name: str, members: Iterator[tuple]) -> tuple:
     """Write one file and return its row of the manifest."""
-    store, path = _open_store(root)
-    temporary = f"{path}/_{name}.{uuid.uuid4().hex}.open"
-    checksum, count, size, first_id = hashlib.sha256(), 0, 0, None
-    with store.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as file:
-        for _, page_id, member in members:
-            file.write(member)
+    checksum, count, size, first_id, last_id = hashlib.sha256(), 0, 0, None, None
+
+    def tallied() -> Iterator[bytes]:
+        nonlocal count, size, first_id, last_id
+        for _, last_id, member in members:
             checksum.update(member)
             count, size = count + 1, size + len(member)
-            first_id = page_id if first_id is None else first_id
-    store.move(temporary, f"{path}/{name}")
-    return name, count, size, checksum.hexdigest(), first_id, page_id
-
+            first_id = last_id if first_id is None else first_id
+            yield member
 
-def _open_store(location: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(location.replace("s3a://", "s3://", 1), safe=":/@"))
+    publish_file(f"{root}/{name}", tallied())
+    return name, count, size, checksum.hexdigest(), first_id, last_id
