@@ -9,9 +9,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.llm.columns import spare_name, whole_text
+from ratehouse.llm.columns import whole_text
 from ratehouse.llm.line_index import LineIndex
-from ratehouse.operators.joins import broadcast_if_small, lookup
+from ratehouse.operators.joins import broadcast_if_small, lookup, spare_name
 from ratehouse.session import pin, scratch_folder
 
 
@@ -33,7 +33,7 @@ def dedup_lines(
 
 
 def hash_lines(docs: DataFrame, min_chars: int = 40) -> DataFrame:
-    """``doc_id``, ``text_hash``, ``line_no`` (from 0) and ``line_hash`` of each long enough line."""
+    """``doc_id``, ``text_hash``, ``line_no`` (from 0) and ``line_hash`` of each long line."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     lines = texts.select("doc_id", "text_hash", F.posexplode(_lines()).alias("line_no", "line"))
     stripped = F.btrim("line", F.lit(string.whitespace))
@@ -58,7 +58,7 @@ def drop_common_lines(
         lookup(lines, index.common_lines().hint("merge"), ["line_hash"], "inner")
         .where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
         .groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
-        .agg(F.collect_list("line_no").alias(dropped))
+        .agg(F.collect_set("line_no").alias(dropped))
     )
     n_doomed = doomed.agg(F.zeroifnull(F.sum(F.size(dropped)))).first()[0]
     keyed = docs.withColumns({doc_id: F.col("doc_id"), text_hash: F.xxhash64("text")})
