@@ -5,9 +5,8 @@ pools of its own documents, so nothing is shuffled; repartition first to mix the
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,11 +16,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from ratehouse.llm.batches import map_rows
-from ratehouse.llm.bpe import SPLIT_PATTERN
+from ratehouse.llm.bpe import SPLIT_PATTERN, BytePairCodec
 from ratehouse.llm.columns import whole_text
 
 _SEQUENCES = """shard int, sequence_no long, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"""
+_LONG_RUN = 1024
 
 
 class Segment(NamedTuple):
@@ -69,10 +69,7 @@ def pack_documents(
     layout = sequence_format(ranks, length)
 
     def pack(rows: Iterator[tuple]) -> Iterator[tuple]:
-        encoding = tiktoken.Encoding(
-            "corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
-        encode = partial(encoding.encode_to_numpy, disallowed_special=())
+        encode = _encoder(ranks)
         segments = (part for doc_id, text in rows for part in _split(doc_id, encode(text), layout))
         sequences = (
             [pool[item] for item in items]
@@ -135,6 +132,20 @@ class SpareRoom:
             self._largest[node] = max(self._largest[2 * node], self._largest[2 * node + 1])
 
 
+def _encoder(ranks: Mapping[bytes, int]) -> Callable[[str], np.ndarray]:
+    """tiktoken is faster on prose but quadratic in the length of a word; both give the same ids."""
+    fast = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    steady = BytePairCodec(ranks)
+
+    def encode(text: str) -> np.ndarray:
+        ends = range(_LONG_RUN, len(text), _LONG_RUN)
+        if any(len(text[end - _LONG_RUN : end].split(maxsplit=1)) < 2 for end in ends):
+            return steady.encode(text)
+        return fast.encode_to_numpy(text, disallowed_special=())
+
+    return encode
+
+
 def _split(doc_id: int | None, ids: np.ndarray, layout: SequenceFormat) -> Iterator[Segment]:
     tokens = np.append(ids, layout.end_id).astype(layout.dtype)
     for offset in range(0, len(tokens), layout.length):
