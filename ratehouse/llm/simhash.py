@@ -51,7 +51,8 @@ class BitCounters:
             F.shiftleft(F.shiftright(after[k] - before[k] + bias, flag).bitwiseAND(self._ones), k)
             for k in range(self._width)
         )
-        return reduce(Column.bitwiseOR, majorities)
+        # A join on a nullable value would repeat all this in a filter, too long to be compiled.
+        return F.coalesce(reduce(Column.bitwiseOR, majorities), F.lit(0))
 
 
 def hamming_distance(first: Column, second: Column) -> Column:
