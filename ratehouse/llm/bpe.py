@@ -32,6 +32,7 @@ from ratehouse.llm.columns import whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+_PACKED_ID = "<u4"
 _REMEMBERED_KEYS = 400_000
 _LONGEST_REMEMBERED = 32
 
@@ -43,20 +44,31 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode_texts(docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text") -> DataFrame:
-    """Add ``token_ids``, without special tokens. A null or empty text has no ids."""
+def encode_texts(
+    docs: DataFrame, ranks: Mapping[bytes, int], text: str = "text", packed: bool = False
+) -> DataFrame:
+    """Add ``token_ids``, without special tokens. A null or empty text has no ids.
+
+    They are an array or, if ``packed``, the bytes of little-endian unsigned 32-bit integers.
+    """
     codec = BytePairCodec(ranks)
-    return add_columns(
-        docs, [whole_text(text)], lambda value: (codec.encode(value),), "token_ids array<int>"
-    )
+
+    def encode(value: str) -> tuple:
+        ids = codec.encode(value)
+        return (ids.astype(_PACKED_ID).tobytes() if packed else ids,)
+
+    schema = "token_ids binary" if packed else "token_ids array<int>"
+    return add_columns(docs, [whole_text(text)], encode, schema)
 
 
 def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "token_ids") -> DataFrame:
-    """Add ``decoded``, the bytes that the ids stand for; null if they or one of them is null or
-    unknown. They are bytes because a slice of ids may end inside a character."""
+    """Add ``decoded``, the bytes that the ids, packed or not, stand for; null if they or one of
+    them is null or unknown. They are bytes because a slice of ids may end inside a character."""
     codec = BytePairCodec(ranks)
 
-    def decode(values: np.ndarray | None) -> tuple[bytes | None]:
+    def decode(values: np.ndarray | bytes | None) -> tuple[bytes | None]:
+        if isinstance(values, bytes):
+            values = np.frombuffer(values, _PACKED_ID)
         try:
             return (None if values is None else codec.decode(values),)
         except KeyError:

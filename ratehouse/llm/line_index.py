@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.folders import Folder
+from ratehouse.warehouse.tables import sql_text
 
 _ENTRIES = "line_hash binary, n_docs long, keeper long"
 
@@ -105,10 +106,10 @@ class LineIndex:
 
     def _read(self, run: Run) -> DataFrame:
         with self._table_name() as table:
-            location = f"{self._folder.absolute_location}/{run.name}".replace("'", r"\'")
+            location = sql_text(f"{self._folder.absolute_location}/{run.name}")
             self._spark.sql(
                 f"CREATE TABLE {table} ({_ENTRIES}) USING parquet CLUSTERED BY (line_hash) "
-                f"SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION '{location}'"
+                f"SORTED BY (line_hash) INTO {run.buckets} BUCKETS LOCATION {location}"
             )
             return self._spark.table(table)
 

@@ -1,14 +1,11 @@
 """The corpus operators, applied with their production settings to the tables of a snapshot."""
 
-import hashlib
 import logging
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratehouse.llm.batches import add_columns
-from ratehouse.llm.bpe import BytePairCodec, load_ranks
+from ratehouse.llm.bpe import decode_tokens, encode_texts, load_ranks
 from ratehouse.llm.columns import whole_text
 from ratehouse.llm.decontamination import find_leaks
 from ratehouse.llm.language import identify_language, train_language_model
@@ -37,16 +34,14 @@ def document_languages(spark: SparkSession, snapshot: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, snapshot: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of what they decode to."""
-    codec = BytePairCodec(load_ranks())
-
-    def round_trip(text: str) -> tuple:
-        ids = codec.encode(text)
-        digests = (hashlib.sha256(data) for data in (np.asarray(ids, "<u4"), codec.decode(ids)))
-        return len(ids), *(digest.hexdigest() for digest in digests)
-
-    docs = read_table(spark, snapshot, "documents").select("doc_id", "text")
-    schema = "n_tokens long, ids_sha256 string, decoded_sha256 string"
-    return add_columns(docs, [whole_text("text")], round_trip, schema).drop("text")
+    docs, ranks = read_table(spark, snapshot, "documents"), load_ranks()
+    encoded = encode_texts(docs, ranks, packed=True).select("doc_id", "token_ids")
+    return decode_tokens(encoded, ranks).select(
+        "doc_id",
+        (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def toxicity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
