@@ -19,11 +19,14 @@ from ratehouse.schemas import QUOTE_KEY
 
 FEATURES = ("last_move", "move_before", "drift")
 
+# A logarithmic move of this size counts half. Much larger ones are errors or one-off events, which
+# say next to nothing about the next day.
+HALF_WEIGHT_MOVE = 0.1
+# The pull of every weight toward zero: as much as ten moves of one percent tell.
+RIDGE_PENALTY = 0.001
+
 _ANCHOR_QUOTES = 3
 _DRIFT_QUOTES = 60
-# Larger moves are errors or one-off events, and say nothing about the next day.
-_LARGEST_ORDINARY_MOVE = 0.1
-_FEWEST_TRAINING_ROWS = 100
 # Sums over partitions differ in their last bits from run to run; the kept digits do not.
 _WEIGHT_DIGITS = 6
 
@@ -57,21 +60,19 @@ def backtest(fact: DataFrame, test_days: int = 30) -> Backtest:
     return Backtest(first_day, weights, forecasts)
 
 
-def fit(fact: DataFrame) -> tuple[float, ...]:
-    """The least-squares weights of ``FEATURES``; all zero if there is too little to learn from.
+def fit(fact: DataFrame, penalty: float = RIDGE_PENALTY) -> tuple[float, ...]:
+    """The weights of ``FEATURES`` by weighted ridge regression; few quotes give small weights.
 
     One aggregation gives the normal equations, which have as many rows as there are features.
     """
-    examples = _with_features(fact).where(F.col("move").isNotNull())
-    equations = [
-        F.array(*(F.sum(F.col(feature) * F.col(other)) for other in (*FEATURES, "move")))
-        for feature in FEATURES
-    ]
-    example_count, *rows = examples.agg(F.count("*"), *equations).first()
-    if example_count < _FEWEST_TRAINING_ROWS:
-        return (0.0,) * len(FEATURES)
-    system = np.array(rows)
-    weights, *_ = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-6)
+
+    def weighted_sum(feature: str, other: Column) -> Column:
+        return F.zeroifnull(F.sum(F.col("weight") * F.col(feature) * other))
+
+    columns = [*map(F.col, FEATURES), log_move()]
+    equations = (F.array(*(weighted_sum(name, other) for other in columns)) for name in FEATURES)
+    system = np.array(_with_features(fact).agg(*equations).first())
+    weights = np.linalg.solve(system[:, :-1] + penalty * np.eye(len(FEATURES)), system[:, -1])
     return tuple(weights.round(_WEIGHT_DIGITS).tolist())
 
 
@@ -89,7 +90,7 @@ def median_errors(forecasts: DataFrame) -> DataFrame:
 
 
 def _with_features(fact: DataFrame) -> DataFrame:
-    """Each usable quote with its ordinary ``move``, and its ``anchor`` and ``FEATURES``."""
+    """Each usable quote with its ``weight``, weighted ``move``, ``anchor`` and ``FEATURES``."""
     previous = F.col("previous_rate").cast("double")
     recent = F.col("recent").cast("double")
     last_rates = (F.lag("sell_rate", n + 1).over(in_date_order()) for n in range(_ANCHOR_QUOTES))
@@ -100,7 +101,8 @@ def _with_features(fact: DataFrame) -> DataFrame:
 
     return (
         with_previous(fact)
-        .withColumn("move", F.when(F.abs(log_move()) <= _LARGEST_ORDINARY_MOVE, log_move()))
+        .withColumn("weight", 1 / (1 + F.pow(log_move() / HALF_WEIGHT_MOVE, 4)))
+        .withColumn("move", F.col("weight") * log_move())
         .withColumns({"moved": F.zeroifnull(moved_so_far), "recent": median_of(*last_rates)})
         .withColumns(
             {

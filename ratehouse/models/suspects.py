@@ -9,10 +9,8 @@ All statistics are quantiles, which the errors already in the fact do not distur
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.rates import all_positive, in_date_order, nearby_median, ratio
-from ratehouse.functions.times import each_day
+from ratehouse.functions.rates import all_positive, in_date_order, median_of, ratio
 from ratehouse.operators.constraints import all_filled
-from ratehouse.operators.days import on_days_of
 from ratehouse.operators.joins import lookup
 from ratehouse.schemas import QUOTE_KEY, RATE, RATE_COLUMNS
 from ratehouse.session import pin
@@ -29,16 +27,21 @@ PRIOR_PROFILE = {
     "repeat_share": 0.05,
 }
 
+# How many of a currency's own quotes the pooled profile is worth.
+POOLED_QUOTES = 2
+
 _BEFORE_ANY_SEQ = -(2**63)
-_FEWEST_QUOTES = 10
-_NEARBY_DAYS = 14
+_NEIGHBOURS = 3
 _SMALLEST_STEP = 0.001
 _LAST_DIGIT = 10.0**-RATE.scale
 _LEVELS = {"rate": "sell_rate", "parity": "sell_parity"}
 
 
 def learn_profiles(fact: DataFrame) -> DataFrame:
-    """Per currency, the values named in ``PRIOR_PROFILE``. Steps and spreads are logarithmic."""
+    """Per currency, its number of ``quotes`` and the values named in ``PRIOR_PROFILE``.
+
+    Steps and spreads are logarithmic.
+    """
 
     def step(name: str) -> Column:
         return F.abs(F.ln(ratio(name, F.lag(name).over(in_date_order()))))
@@ -53,7 +56,7 @@ def learn_profiles(fact: DataFrame) -> DataFrame:
     )
     spreads = F.percentile("spread", [0.1, 0.5, 0.9])
     repeats = F.count_if(F.col("rate_step") == 0)
-    profiles = quotes.groupBy("currency_code").agg(
+    return quotes.groupBy("currency_code").agg(
         usual("rate_step"),
         usual("parity_step"),
         spreads[1].alias("spread"),
@@ -61,7 +64,6 @@ def learn_profiles(fact: DataFrame) -> DataFrame:
         ((repeats + 1) / (F.count("*") + 1)).alias("repeat_share"),
         F.count("*").alias("quotes"),
     )
-    return profiles.where(F.col("quotes") >= _FEWEST_QUOTES).drop("quotes")
 
 
 def score_quotes(staged: DataFrame, fact: DataFrame) -> DataFrame:
@@ -69,9 +71,10 @@ def score_quotes(staged: DataFrame, fact: DataFrame) -> DataFrame:
 
     A row with a ``missing_key``, a ``missing_rate``, a ``not_positive`` rate or a buying price
     above the selling price (``crossed``) scores 1. Others are scored by their strongest evidence:
-    a ``rate_jump`` or ``parity_jump`` away from the currency's days before and after, an
-    ``unusual_spread``, or a rate that is ``frozen`` for improbably long. A currency that the fact
-    does not know is judged by the more lenient end of all profiles.
+    a ``rate_jump`` or ``parity_jump`` away from both the currency's nearest earlier quotes, however
+    old, and its nearest later ones, an ``unusual_spread``, or a rate that is ``frozen`` for
+    improbably long. The fewer quotes the fact has of a currency, the more it is judged by the
+    lenient end of all profiles.
     """
     profiles = pin(learn_profiles(fact))
     lenient = profiles.agg(
@@ -79,7 +82,11 @@ def score_quotes(staged: DataFrame, fact: DataFrame) -> DataFrame:
     ).first()
     fallback = {name: lenient[name] or prior for name, prior in PRIOR_PROFILE.items()}
     fallback["spread_step"] = max(fallback["spread_step"], fallback["spread"])
-    expectations = _expected_levels(staged, fact).join(profiles, "currency_code", "left")
+    trust = F.col("quotes") / (F.col("quotes") + POOLED_QUOTES)
+    shrunk = profiles.withColumns(
+        {name: trust * F.col(name) + (1 - trust) * pooled for name, pooled in fallback.items()}
+    )
+    expectations = _neighbouring_levels(staged, fact).join(shrunk, "currency_code", "left")
 
     defect = (
         F.when(~all_filled(QUOTE_KEY), "missing_key")
@@ -92,6 +99,7 @@ def score_quotes(staged: DataFrame, fact: DataFrame) -> DataFrame:
     is_suspect = F.col("score") >= 0.5
     return (
         lookup(staged, expectations.fillna(fallback), QUOTE_KEY)
+        .withColumns({f"expected_{level}": _nearer_side(level) for level in _LEVELS})
         .withColumn("evidence", _strongest_evidence())
         .withColumn("score", score)
         .select(
@@ -110,15 +118,12 @@ def _spread() -> Column:
     return F.ln(ratio("sell_rate", "buy_rate"))
 
 
-def _expected_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
-    """Per staged key, the levels that nearby days suggest and how often its rate has repeated.
+def _neighbouring_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per staged key, the levels before and after it and how often its rate has repeated.
 
     A key stands for its last usable value, so the windows hold one row per day.
     """
-    day = F.col("close_date")
-    around = each_day(F.date_sub(day, _NEARBY_DAYS), F.date_add(day, _NEARBY_DAYS))
-    nearby_days = staged.select(day).distinct().select(around.alias("close_date"))
-    stored = on_days_of(fact, nearby_days).withColumn("seq", F.lit(_BEFORE_ANY_SEQ))
+    stored = fact.withColumn("seq", F.lit(_BEFORE_ANY_SEQ))
     days = (
         staged.where(all_filled(QUOTE_KEY))
         .unionByName(stored, allowMissingColumns=True)
@@ -139,7 +144,7 @@ def _expected_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
         days.withColumns({"number": F.row_number().over(in_date_order()), "repeated": repeated})
         .select(
             *QUOTE_KEY,
-            *(nearby_median(F.col(level)).alias(f"expected_{level}") for level in _LEVELS),
+            *(side for level in _LEVELS for side in _sides(level)),
             (number - last_move).alias("repeats"),
             "is_staged",
         )
@@ -147,6 +152,34 @@ def _expected_levels(staged: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def _sides(level: str) -> list[Column]:
+    """The medians of the nearest usable values before and after a day, never of the day itself.
+
+    At the end of a series, still earlier values stand in for the later ones that are missing.
+    """
+
+    def neighbour(direction: str, distance: int) -> Column:
+        in_order = "PARTITION BY currency_code ORDER BY close_date"
+        return F.expr(f"{direction}({level}, {distance}) IGNORE NULLS OVER ({in_order})")
+
+    distances = range(1, _NEIGHBOURS + 1)
+    before = median_of(*(neighbour("lag", distance) for distance in distances))
+    after = median_of(
+        *(
+            F.coalesce(neighbour("lead", step), neighbour("lag", _NEIGHBOURS + step), before)
+            for step in distances
+        )
+    )
+    return [before.alias(f"{level}_before"), after.alias(f"{level}_after")]
+
+
+def _nearer_side(level: str) -> Column:
+    """A lasting jump leaves every quote close to one of its sides; a spike is far from both."""
+    before, after = F.col(f"{level}_before"), F.col(f"{level}_after")
+    from_before, from_after = (F.abs(F.ln(ratio(_LEVELS[level], side))) for side in (before, after))
+    return F.when(from_after < from_before, after).otherwise(F.coalesce(before, after))
+
+
 def _strongest_evidence() -> Column:
     """A struct of the largest number of usual ``deviations``, and its ``reason``."""
 

@@ -211,6 +211,26 @@ def test_a_quote_is_judged_by_the_habits_of_its_own_currency(spark):
     assert set(flagged) == {(1, "rate_jump"), (4, "frozen")}
 
 
+def test_a_hundredfold_rate_is_suspect_however_long_the_gap_and_short_the_history(spark):
+    cases = dict(enumerate([(15, 60), (400, 60), (400, 9), (15, 1)]))
+    fact, staged = [], []
+    for code, (gap, quotes) in cases.items():
+        series = random_walk(Random(code), quotes, 0.005)
+        fact += [(june(-day), code, rate, rate, 1, 1) for day, rate in enumerate(series)]
+        wrong = round(100 * fact[-1][2], 6)
+        staged.append((code, june(gap), code, "A", "AAA", wrong, wrong, 1, 1))
+    stored = frame(spark, schemas.FACT, fact)
+    scores = suspects.score_quotes(frame(spark, schemas.STAGING, staged), stored)
+    assert bag(scores.where("score > 0.99"), "reason") == bag([("rate_jump",)] * len(cases))
+    assert suspects.learn_profiles(stored).count() == len(cases)
+
+
+def test_a_short_history_still_teaches_the_forecast(spark):
+    series = random_walk(Random(1), 60, 0.01, momentum=0.7)
+    weights = forecast.fit(sell_rates(spark, [(june(day), 1, r) for day, r in enumerate(series)]))
+    assert 0.3 < weights[0] < 0.9
+
+
 def test_every_staged_row_gets_one_score(spark, any_snapshot):
     scores = queries.suspect_quote_scores(spark, any_snapshot)
     staged = read_table(spark, any_snapshot, "staged_quotes")
