@@ -15,11 +15,16 @@ from ratehouse.schemas import NAME_COLUMNS, PAYLOADS, RATE_COLUMNS, STAGING, tab
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 TIME_COLUMNS = ("close_date", "processed_at")
 
-# Every value is read as text and typed afterwards, so that a bad one spoils only itself.
-RECORD = table_schema(**dict.fromkeys(STAGING.names, T.StringType()))
+# Every value is read as text and typed afterwards, so that a bad one spoils only itself. Names are
+# read as variants, since an object or an array would otherwise pass for text.
+RECORD = table_schema(
+    **{name: T.VariantType() if name in NAME_COLUMNS else T.StringType() for name in STAGING.names}
+)
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
-_STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# A number before a colon stays as it is: in quotes it would become a valid key.
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*:)"
 
 
 class TimeEncoding(StrEnum):
@@ -32,16 +37,18 @@ class TimeEncoding(StrEnum):
 def parse_payloads(payloads: DataFrame) -> DataFrame:
     """Add ``records`` to each distinct payload; null unless it is a complete array of objects."""
     # Spark would pass numbers through a double; in quotes they keep their written digits.
-    exact = F.regexp_replace("payload", _STRING_OR_NUMBER, '"$1$2"')
+    exact = F.regexp_replace("payload", f"{_STRING}|{_NUMBER}", '"$1$2"')
     # Spark would also accept a lone object, or junk after the array. Neither parses once the
-    # payload is the first of two arrays.
-    nested = F.from_json(
-        F.concat(F.lit("["), exact, F.lit(",[]]")), T.ArrayType(T.ArrayType(RECORD)), _STRICT_JSON
-    )
+    # payload is the first of two arrays, of which the second holds its digest and cannot be forged.
+    seal = F.md5("payload")
+    sealed = F.concat(F.lit("["), exact, F.lit(',[{"seq":"'), seal, F.lit('"}]]'))
+    nested = F.from_json(sealed, T.ArrayType(T.ArrayType(RECORD)), _STRICT_JSON)
     records = F.get("_nested", 0)
-    readable = (F.size("_nested") == 2) & F.forall(records, lambda record: record.isNotNull())
+    is_whole = (F.size("_nested") == 2) & (F.get(F.get("_nested", 1), 0)["seq"] == seal)
+    readable = is_whole & F.forall(records, lambda record: record.isNotNull())
     # A filter cannot move below the generator, so each payload is parsed once.
-    parsed = payloads.distinct().select("*", F.explode(F.array(nested)).alias("_nested"))
+    distinct = payloads.dropDuplicates(["payload_id"])
+    parsed = distinct.select("*", F.explode(F.array(nested)).alias("_nested"))
     return parsed.select(*PAYLOADS.names, F.when(readable, records).alias("records"))
 
 
@@ -94,7 +101,12 @@ def _typed_quote(record: Column) -> list[Column]:
     return [
         epoch_or_iso_timestamp(record["close_date"]).cast("date").alias("close_date"),
         lenient_code(record["currency_code"]).alias("currency_code"),
-        *(record[name].alias(name) for name in NAME_COLUMNS),
+        *(_scalar_text(record[name]).alias(name) for name in NAME_COLUMNS),
         *(plain_rate(record[name]).alias(name) for name in RATE_COLUMNS),
         epoch_or_iso_timestamp(record["processed_at"]).alias("processed_at"),
     ]
+
+
+def _scalar_text(value: Column) -> Column:
+    is_nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
+    return F.when(~is_nested, value.try_cast("string"))

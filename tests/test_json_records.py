@@ -31,6 +31,7 @@ def payloads(spark, texts):
 def test_only_a_complete_array_of_objects_is_readable(spark):
     unreadable = ['{"a": 1}', '[{"a": 1}', '[{"a": 1}] x', "[{}],[{}]", "[{}, null]", "[1]", "[[]]"]
     unreadable += ["[{'a': 1}]", '[{"a": 007}]', "null", '"[]"']
+    unreadable += ["[{1:2}]", "[{1.5 :2}]", '[{"currency_code":1}],[]] junk']
     parsed = parse_payloads(payloads(spark, [" [{}]\n", "[]", " \t", None, *unreadable]))
     assert bag(parsed.where(is_unreadable()), "payload") == bag((text,) for text in unreadable)
     assert bag(unpack_records(parsed), "payload_id", "record_no") == bag([(0, 1)])
@@ -52,6 +53,24 @@ def test_values_are_read_from_their_written_digits_and_fail_alone(spark):
     )
 
 
+def test_nested_values_are_no_names_and_codes_are_cut_before_rounding(spark):
+    text = """[
+        {"symbol": {"a": 1}, "currency_type": [1], "currency_code": 0.99999999999999999999e0},
+        {"symbol": "{}", "currency_type": null, "currency_code": -42.99999999999999999999E1},
+        {"currency_code": 1e-10000, "sell_rate": 1e-99999999999999999999},
+        {"currency_code": 1e99999, "sell_rate": 0.00123456549e3}
+    ]"""
+    records = unpack_records(parse_payloads(payloads(spark, [text])))
+    assert bag(records, "symbol", "currency_type", "currency_code", "sell_rate") == bag(
+        [
+            (None, None, 0, None),
+            ("{}", None, -429, None),
+            (None, None, 0, 0),
+            (None, None, None, Decimal("1.234565")),
+        ]
+    )
+
+
 def test_a_long_escaped_text_is_read_whole(spark):
     symbol = 'a"\\' * 100_000
     records = unpack_records(parse_payloads(payloads(spark, [json.dumps([{"symbol": symbol}])])))
