@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratehouse.functions.rates import ratio
 from ratehouse.functions.text import strip
 from ratehouse.operators.components import component_roots, link_by_shared_value
 from ratehouse.operators.joins import lookup
@@ -32,18 +33,46 @@ def find_families(dimension: DataFrame) -> DataFrame:
 
 
 def follow_families(fact: DataFrame, families: DataFrame) -> DataFrame:
-    """One selling rate per family and day, and the ``quoted_codes`` that it was chosen from.
+    """One selling rate per family and day, from the one code that is in force on that day.
 
-    While an old and a new code are quoted side by side, the one that was first quoted later is
-    taken for the successor; ties go to the higher code. A code without a family is its own.
+    A code takes over on the day of its first quote, once and for all, unless it stops being quoted
+    before the code in force does. Of codes that start together, the one quoted longest wins, then
+    the higher. A day that the code in force misses has no row. A code without a family is its own.
+
+    ``chained_rate`` is ``sell_rate`` times ``link_factor``, in the units of the family's first
+    code: each handover links the successor's first rate to its predecessor's rate of that day, or
+    else to the last one before.
     """
-    first_quoted = F.min("close_date").over(Window.partitionBy("currency_code"))
-    quotes = (
-        usable_quotes(fact)
-        .select(*QUOTE_KEY, "sell_rate", first_quoted.alias("first_quoted"))
+    quotes = usable_quotes(fact).select(*QUOTE_KEY, "sell_rate")
+    day, code, handover = F.col("close_date"), F.col("currency_code"), F.col("handover")
+    # A family has one row a day, and two on a day of handover.
+    in_order = Window.partitionBy("family_code").orderBy(day, "first_quoted")
+    link = F.when(
+        code != F.lag(code).over(in_order), ratio(F.lag("sell_rate").over(in_order), "sell_rate")
+    )
+    return (
+        quotes.join(_successions(quotes, families), "currency_code")
+        .where(handover.isNull() | (day <= handover))
+        .withColumn("link", link.otherwise(1.0))
+        .withColumn("link_factor", F.product("link").over(in_order))
+        .where(~day.eqNullSafe(handover))
+        .select("family_code", *QUOTE_KEY, "sell_rate", "link_factor")
+        .withColumn("chained_rate", F.col("sell_rate") * F.col("link_factor"))
+    )
+
+
+def _successions(quotes: DataFrame, families: DataFrame) -> DataFrame:
+    """The codes that are in force in turn, from ``first_quoted`` until the day of ``handover``."""
+    spans = (
+        quotes.groupBy("currency_code")
+        .agg(F.min("close_date").alias("first_quoted"), F.max("close_date").alias("last_quoted"))
         .join(families.select("currency_code", "family_code"), "currency_code", "left")
         .withColumn("family_code", F.coalesce("family_code", "currency_code"))
     )
-    key = ["family_code", "close_date"]
-    chosen = one_per_key(quotes, key, ["first_quoted", "currency_code"])
-    return chosen.drop("first_quoted").withColumnRenamed("row_count", "quoted_codes")
+    in_order = Window.partitionBy("family_code").orderBy("first_quoted")
+    return (
+        one_per_key(spans, ["family_code", "first_quoted"], ["last_quoted", "currency_code"])
+        .withColumn("outlasts", F.col("last_quoted") == F.max("last_quoted").over(in_order))
+        .where("outlasts")
+        .withColumn("handover", F.lead("first_quoted").over(in_order))
+    )

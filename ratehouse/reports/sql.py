@@ -163,15 +163,32 @@ CURRENCY_LINEAGE_SQL = f"""
 """
 
 FAMILY_RATE_SERIES_SQL = f"""
-    WITH quotes AS (
-        SELECT coalesce(family_code, currency_code) AS family_code, close_date, currency_code,
-               sell_rate, min(close_date) OVER (PARTITION BY currency_code) AS first_quoted
+    WITH spans AS (
+        SELECT coalesce(family_code, currency_code) AS family_code, currency_code,
+               min(close_date) AS first_day, max(close_date) AS last_day,
+               arg_min(sell_rate, close_date)::DOUBLE AS first_rate
         FROM {_USABLE} LEFT JOIN ({CURRENCY_LINEAGE_SQL}) USING (currency_code)
+        GROUP BY 1, 2
+    ), in_force AS (
+        SELECT *, lag(currency_code) OVER in_turn AS predecessor,
+               coalesce(lead(first_day) OVER in_turn, DATE 'infinity') AS handover
+        FROM spans s
+        WHERE NOT EXISTS (
+            FROM spans o WHERE o.family_code = s.family_code AND o.first_day <= s.first_day
+            AND (o.last_day > s.last_day OR o.last_day = s.last_day
+                 AND o.first_day = s.first_day AND o.currency_code > s.currency_code))
+        WINDOW in_turn AS (PARTITION BY family_code ORDER BY first_day)
+    ), linked AS (
+        SELECT f.*, product(coalesce(p.sell_rate::DOUBLE / first_rate, 1))
+                    OVER (PARTITION BY family_code ORDER BY first_day) AS link_factor
+        FROM in_force f
+        ASOF LEFT JOIN {
+            _USABLE
+        } p ON p.currency_code = f.predecessor AND p.close_date <= f.first_day
     )
-    SELECT * EXCLUDE (first_quoted), count(*) OVER family_day AS quoted_codes
-    FROM quotes
-    WINDOW family_day AS (PARTITION BY family_code, close_date)
-    QUALIFY row_number() OVER (family_day ORDER BY first_quoted DESC, currency_code DESC) = 1
+    SELECT family_code, close_date, currency_code, sell_rate, link_factor,
+           sell_rate * link_factor AS chained_rate
+    FROM {_USABLE} JOIN linked USING (currency_code) WHERE close_date < handover
 """
 
 IMPORT_COSTS_AS_OF_SQL = f"""
