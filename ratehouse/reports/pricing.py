@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.rates import is_credible_beside, nearby_median, ratio
@@ -68,8 +68,55 @@ def update_prices(
     priceable = (F.col("quantity") > 0) & (F.col("booked") > 0) & (F.col("current") > 0)
     booked_unit_cost = F.when(priceable, ratio("booked", "quantity"))
     cost_change = F.when(priceable, ratio("current", "booked") - 1)
-    price_change = policy.pass_through * cost_change
     old_price = F.coalesce("price", (booked_unit_cost * (1 + policy.markup)).cast(MONEY))
+    return products.select(
+        "product_id",
+        today.alias("priced_on"),
+        "quantity",
+        booked_unit_cost.alias("booked_unit_cost"),
+        F.when(priceable, ratio("current", "quantity")).alias("current_unit_cost"),
+        *_repriced(old_price, cost_change, policy),
+    )
+
+
+def update_price_list(
+    price_list: DataFrame,
+    invoices: DataFrame,
+    fact: DataFrame,
+    policy: PricingPolicy = PricingPolicy(),
+) -> DataFrame:
+    """Each listed price, moved by what rates did to the product's cost since it was ``priced_on``.
+
+    A product's purchases are costed at the rates of that day and at the latest ones, so each
+    currency counts by its share of them. Credit notes and spikes in the feed are left out. Without
+    a positive price, or a purchase that has both rates, a product is ``unpriced`` and stays.
+    ``new_priced_on`` moves only with the price, so that small changes add up until they count.
+    """
+    today = date_literal(day_span(fact)[1])
+    baskets = (
+        distinct_invoices(invoices, "product_id")
+        .where(F.col("amount") > 0)
+        .groupBy("product_id", "currency_code")
+        .agg(F.sum("amount").alias("amount"))
+        .join(price_list.where(F.col("price") > 0), "product_id")
+    )
+    days = {"listed": F.col("priced_on"), "current": today}
+    changes = (
+        with_rates(baskets, without_spikes(fact), days)
+        .where(cost_at("listed").isNotNull())
+        .groupBy("product_id")
+        .agg((ratio(F.sum(cost_at("current")), F.sum(cost_at("listed"))) - 1).alias("change"))
+    )
+    has_moved = F.col("new_price") != F.col("old_price")
+    return (
+        price_list.join(changes, "product_id", "left")
+        .select("product_id", "priced_on", *_repriced(F.col("price"), F.col("change"), policy))
+        .withColumn("new_priced_on", F.when(has_moved, today).otherwise(F.col("priced_on")))
+    )
+
+
+def _repriced(old_price: Column, cost_change: Column, policy: PricingPolicy) -> list[Column]:
+    price_change = policy.pass_through * cost_change
     new_price = F.when(
         F.abs(price_change) >= policy.smallest_change, (old_price * (1 + price_change)).cast(MONEY)
     ).otherwise(old_price)
@@ -79,14 +126,9 @@ def update_prices(
         .when(new_price < old_price, "lower")
         .otherwise("keep")
     )
-    return products.select(
-        "product_id",
-        today.alias("priced_on"),
-        "quantity",
-        booked_unit_cost.alias("booked_unit_cost"),
-        F.when(priceable, ratio("current", "quantity")).alias("current_unit_cost"),
+    return [
         cost_change.alias("cost_change"),
         old_price.cast(MONEY).alias("old_price"),
         new_price.cast(MONEY).alias("new_price"),
         action.alias("action"),
-    )
+    ]

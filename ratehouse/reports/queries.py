@@ -130,6 +130,12 @@ def resale_price_update(spark: SparkSession, folder: str) -> DataFrame:
     return pricing.update_prices(*_invoices_and_fact(spark, folder))
 
 
+def price_list_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listed price, moved by what rates did to its product's cost since it was set."""
+    price_list = read_table(spark, folder, "price_list")
+    return pricing.update_price_list(price_list, *_invoices_and_fact(spark, folder))
+
+
 def _fact_and_dimension(spark: SparkSession, folder: str) -> list[DataFrame]:
     return read_tables(spark, folder, "closing_quotes", "currency_versions")
 

@@ -66,6 +66,10 @@ INVOICES = table_schema(
     booked_at=T.TimestampNTZType(),
 )
 
+PRICE_LIST = table_schema(
+    product_id=T.LongType(), price=T.DecimalType(15, 2), priced_on=T.DateType()
+)
+
 FILE_LOG = table_schema(
     run_date=T.DateType(),
     fetch_id=T.LongType(),
@@ -76,6 +80,8 @@ FILE_LOG = table_schema(
     verdict=T.StringType(),
 )
 
+DAILY_RUNS = table_schema(run_date=T.DateType(), fetch_id=T.LongType(), effective_date=T.DateType())
+
 QUARANTINE = table_schema(
     run_date=T.DateType(),
     fetch_id=T.LongType(),

@@ -12,6 +12,7 @@ SNAPSHOT_SCHEMAS = {
     "currency_versions": schemas.DIMENSION,
     "quote_payloads": schemas.PAYLOADS,
     "import_invoices": schemas.INVOICES,
+    "price_list": schemas.PRICE_LIST,
 }
 
 

@@ -22,6 +22,7 @@ TESTED_BY_THEIR_PROPERTIES = {
     "approx_rate_change_quantiles",
     "currency_behaviour_clusters",
     "json_records_export",
+    "price_list_update",
     "rate_forecast",
     "resale_price_update",
     "suspect_quote_scores",

@@ -3,8 +3,8 @@ from decimal import Decimal
 import pytest
 
 from ratehouse import schemas
-from ratehouse.reports.pricing import PricingPolicy, update_prices
-from ratehouse.reports.queries import resale_price_update
+from ratehouse.reports.pricing import PricingPolicy, update_price_list, update_prices
+from ratehouse.reports.queries import price_list_update, resale_price_update
 from ratehouse.sources.snapshot import read_table
 from tests.builders import bag, frame, june, sell_rates
 
@@ -63,3 +63,29 @@ def test_every_product_gets_one_row(spark, any_snapshot):
     products = read_table(spark, any_snapshot, "import_invoices").select("product_id")
     updates = resale_price_update(spark, any_snapshot)
     assert bag(row[:1] for row in updates.collect()) == bag(products.dropna().distinct())
+
+
+def test_a_listed_price_follows_the_rates_since_its_own_date(spark):
+    fact = sell_rates(spark, [(june(2), 1, 4), (june(3), 1, 5), (june(9), 1, 6), (june(2), 2, 1)])
+    purchases = [(product, 1, 100) for product in range(1, 7)] + [(3, 2, 400), (3, 1, -100)]
+    invoices = [(n, *row[:2], None, None, 1, row[2]) for n, row in enumerate(purchases)]
+    listed = [(1, 10, june(2)), (2, 10, june(7)), (3, 10, june(2)), (4, 10, june(20))]
+    listed += [(5, 10, june(1)), (6, 0, june(2)), (7, 10, june(2))]
+    updates = update_price_list(
+        frame(spark, schemas.PRICE_LIST, listed), frame(spark, schemas.INVOICES, invoices), fact
+    )
+    assert sorted(bag(updates, "product_id", "new_price", "action", "new_priced_on")) == [
+        (1, 15, "raise", june(9)),
+        (2, 12, "raise", june(9)),
+        (3, Decimal("12.50"), "raise", june(9)),
+        (4, 10, "keep", june(20)),
+        (5, 10, "unpriced", june(1)),
+        (6, 0, "unpriced", june(2)),
+        (7, 10, "unpriced", june(2)),
+    ]
+
+
+def test_every_listed_product_keeps_its_row(spark, any_snapshot):
+    listed = read_table(spark, any_snapshot, "price_list")
+    updates = price_list_update(spark, any_snapshot)
+    assert bag(updates, "product_id", "old_price", "priced_on") == bag(listed)
