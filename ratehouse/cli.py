@@ -11,21 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from ratehouse.functions.times import each_day
 from ratehouse.models import queries as model_queries
 from ratehouse.plans import queries as plan_queries
-from ratehouse.plans.dimension import rebuild
+from ratehouse.plans.database_loads import load_staged_in_database, stage_files_in_database
+from ratehouse.plans.dimension import rebuild, repair
 from ratehouse.plans.fact import load_payloads
 from ratehouse.plans.loads import load_day, load_range, load_staged
 from ratehouse.quality import queries as quality_queries
 from ratehouse.quality.views import publish_validation_views
 from ratehouse.reports import queries as report_queries
 from ratehouse.schemas import FACT, INVOICES, STAGING
-from ratehouse.session import build_session
+from ratehouse.session import build_session, pin
 from ratehouse.sources import queries as source_queries
-from ratehouse.sources.landing import arrival_calendar, stream_lines
+from ratehouse.sources.database import Database
+from ratehouse.sources.landing import arrival_calendar, stream_deliveries
 from ratehouse.sources.publisher import fetch_files
 from ratehouse.sources.snapshot import read_table, write_table
 from ratehouse.sources.transport import Publisher
 from ratehouse.streaming.import_costs import ImportCosts
-from ratehouse.streaming.incremental_load import IncrementalLoad
+from ratehouse.streaming.incremental_load import IncrementalLoad, RevisingLoad
 from ratehouse.streaming.job import read_arrivals
 from ratehouse.streaming.rate_alerts import RateMoveAlerts
 from ratehouse.streaming.staged_rows import CurrencyHistory, FactUpsert, LoadQuality
@@ -69,13 +71,14 @@ def _fetch(spark: SparkSession, arguments: Arguments) -> int:
     days = spark.range(1).select(each_day(*_days(arguments)).alias("run_date"))
     publisher = Publisher(arguments.base_url, retry_pause_seconds=arguments.retry_pause)
     outcomes = fetch_files(days, publisher, arguments.landing)
-    _show(outcomes.orderBy("run_date"))
+    _deliver(outcomes.orderBy("run_date"), arguments.output)
     return 0 if outcomes.where("outcome = 'failed'").isEmpty() else 1
 
 
 def _arrivals(spark: SparkSession, arguments: Arguments) -> None:
     """Show which days have a file in the landing folder."""
-    _show(arrival_calendar(spark, arguments.landing, *_days(arguments)).orderBy("file_date"))
+    calendar = arrival_calendar(spark, arguments.landing, *_days(arguments))
+    _deliver(calendar.orderBy("file_date"), arguments.output)
 
 
 def _daily(spark: SparkSession, arguments: Arguments) -> None:
@@ -99,10 +102,20 @@ def _load_payloads(spark: SparkSession, arguments: Arguments) -> None:
     print(load_payloads(_warehouse(spark, arguments), payloads))
 
 
+def _database_load(spark: SparkSession, arguments: Arguments) -> None:
+    """Load the files of a range of days into staging, dimension and fact of a database."""
+    database = Database(spark, arguments.url, arguments.table_prefix, text_type=arguments.text_type)
+    days = _days(arguments)
+    print(stage_files_in_database(database, arguments.landing, *days).report)
+    load_staged_in_database(database, pin(database.staging.read_range(*days)), *days)
+
+
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Load the files that have arrived since the last call."""
-    job = IncrementalLoad(_warehouse(spark, arguments))
-    job.start(stream_lines(spark, arguments.landing), arguments.every).awaitTermination()
+    job = (
+        RevisingLoad if arguments.revise_history else IncrementalLoad
+    )(_warehouse(spark, arguments))
+    job.start(stream_deliveries(spark, arguments.landing), arguments.every).awaitTermination()
 
 
 def _stream_rows(spark: SparkSession, arguments: Arguments) -> None:
@@ -118,11 +131,18 @@ def _rebuild_dimension(spark: SparkSession, arguments: Arguments) -> None:
     rebuild(warehouse, warehouse.staging.read())
 
 
+def _repair_dimension(spark: SparkSession, arguments: Arguments) -> None:
+    """Mend gaps, overlaps and wrong flags in the currency history. No id changes."""
+    warehouse = _warehouse(spark, arguments)
+    _deliver(repair(warehouse, warehouse.fact.read()).where("action != 'kept'"), arguments.output)
+
+
 def _check(spark: SparkSession, arguments: Arguments) -> None:
     """Publish and show the validation views."""
     for view in publish_validation_views(_warehouse(spark, arguments)):
         print(view)
-        _show(spark.table(view))
+        name = view.split(".")[-1]
+        _deliver(spark.table(view), arguments.output and f"{arguments.output}/{name}")
 
 
 def _snapshot(spark: SparkSession, arguments: Arguments) -> None:
@@ -135,11 +155,7 @@ def _snapshot(spark: SparkSession, arguments: Arguments) -> None:
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a check, report or estimate on a snapshot folder."""
-    result = snapshot_queries()[arguments.name](spark, arguments.snapshot)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        _show(result)
+    _deliver(snapshot_queries()[arguments.name](spark, arguments.snapshot), arguments.output)
 
 
 def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
@@ -152,8 +168,11 @@ def _days(arguments: Arguments) -> tuple[date, date]:
     return arguments.first, arguments.last or arguments.first
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=40)
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=40)
 
 
 def _options(**helps: str) -> argparse.ArgumentParser:
@@ -179,6 +198,10 @@ def _parser() -> argparse.ArgumentParser:
     days = _options()
     days.add_argument("--first", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
     days.add_argument("--last", type=date.fromisoformat, help="by default the first day")
+    output = _options()
+    output.add_argument(
+        "--output", help="a new folder for the whole result; else its start is shown"
+    )
     every = _options()
     every.add_argument("--every", help="keep running, with an interval such as '5 minutes'")
 
@@ -191,25 +214,30 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    fetch = command("fetch", _fetch, landing, days)
+    fetch = command("fetch", _fetch, landing, days, output)
     fetch.add_argument("--base-url", required=True, help="what precedes yyyyMMdd.csv")
     fetch.add_argument(
         "--retry-pause", type=float, default=Publisher.retry_pause_seconds, help="in seconds"
     )
-    command("arrivals", _arrivals, landing, days)
+    command("arrivals", _arrivals, landing, days, output)
     daily = command("daily", _daily, warehouse, landing)
     daily.add_argument("--day", type=date.fromisoformat, required=True, help="yyyy-MM-dd")
     command("backfill", _backfill, warehouse, landing, days)
     command("load-staged", _load_staged, warehouse, days)
     command("load-payloads", _load_payloads, warehouse, snapshot)
-    command("stream", _stream, warehouse, landing, every)
+    database = command("database-load", _database_load, landing, days)
+    database.add_argument("--url", required=True, help="the JDBC address of the database")
+    database.add_argument("--table-prefix", default="", help="start of its tables' names")
+    database.add_argument("--text-type", default=Database.text_type, help="its type for long text")
+    stream = command("stream", _stream, warehouse, landing, every)
+    stream.add_argument("--revise-history", action="store_true", help="take backdated changes in")
     stream_rows = command("stream-rows", _stream_rows, warehouse, inbox, every)
     stream_rows.add_argument("job", choices=_ROW_JOBS)
     command("rebuild-dimension", _rebuild_dimension, warehouse)
-    command("check", _check, warehouse)
+    command("repair-dimension", _repair_dimension, warehouse, output)
+    command("check", _check, warehouse, output)
     command("snapshot", _snapshot, warehouse, snapshot)
-    query = command("query", _query, snapshot)
+    query = command("query", _query, snapshot, output)
     query.add_argument("name", choices=sorted(snapshot_queries()), metavar="name")
-    query.add_argument("--output", help="a new folder for the result; by default it is shown")
     query.epilog, query.formatter_class = _query_list(), argparse.RawDescriptionHelpFormatter
     return parser

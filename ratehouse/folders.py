@@ -1,12 +1,18 @@
 """The few folder operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """``path`` for one of Spark's readers, which would take some characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on the session's storage. All names are relative to it."""
 
@@ -45,12 +51,19 @@ class Folder:
         if not self._file_system.rename(self._path(name), self._path(new_name)):
             raise OSError(f"could not rename {name} to {new_name} in {self.location}")
 
+    def claim(self, name: str) -> Callable[[], None]:
+        """Create a subfolder that must be new; return the only means of removing it again."""
+        if self.exists(name):
+            raise FileExistsError(f"{self.location}/{name}")
+        self.create(name)
+        return lambda: self._file_system.delete(self._path(name), True)
+
     @contextmanager
     def work_area(self) -> Iterator[str]:
         """The name of a new subfolder that Spark's readers skip and that lasts for one block."""
         name = f"_work-{uuid.uuid4().hex}"
-        self.create(name)
+        remove = self.claim(name)
         try:
             yield name
         finally:
-            self._file_system.delete(self._path(name), True)
+            remove()

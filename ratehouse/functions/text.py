@@ -10,6 +10,9 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# Not white space: a line that starts with it is no quote.
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def strip(text: Column | str) -> Column:
     """``text`` without leading and trailing white space. Null stays null."""

@@ -7,18 +7,23 @@ version unless a current one equals it.
 
 A day's entries all differ from each other, so each one after the first opens a version. Only the
 first and last entry of a day have to be compared with other days. The one window in the merge
-therefore runs over a key's days, which the calendar bounds, and never over its rows.
+therefore runs over a key's days, which the calendar bounds, and never over its rows. Where a day
+comes in several deliveries, all of this holds for each delivery instead.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratehouse.functions.text import strip
+from ratehouse.functions.times import date_literal
 from ratehouse.operators.constraints import all_filled
-from ratehouse.operators.joins import broadcast_if_small, lookup
+from ratehouse.operators.joins import as_of_join, broadcast_if_small, lookup
 from ratehouse.operators.ranking import number_rows
 from ratehouse.operators.validity import HistorySpec, with_version
 from ratehouse.schemas import table_schema
@@ -29,11 +34,23 @@ DAY = "effective_date"
 
 @dataclass(frozen=True)
 class HistoryMerge:
-    """The whole ``history`` after a merge, and the versions that it ``opened`` and ``closed``."""
+    """The ``versions`` after a merge, whose ``change`` is ``opened``, ``closed`` or null, and the
+    ``ids`` that the merge found or made (``is_new``) for each entry that it applied."""
 
-    history: DataFrame
-    opened: DataFrame
-    closed: DataFrame
+    versions: DataFrame
+    resolve: Callable[[], DataFrame]
+
+    @property
+    def history(self) -> DataFrame:
+        return self.versions.drop("change")
+
+    @property
+    def changes(self) -> DataFrame:
+        return self.versions.where(F.col("change").isNotNull())
+
+    @property
+    def ids(self) -> DataFrame:
+        return self.resolve()
 
 
 def history_schema(source: T.StructType, spec: HistorySpec) -> T.StructType:
@@ -54,13 +71,13 @@ def to_observations(rows: DataFrame, spec: HistorySpec, day: Column, seen: Colum
         strip(name).alias(name) if isinstance(rows.schema[name].dataType, T.StringType) else name
         for name in spec.tracked
     ]
-    shaped = rows.select(*spec.keys, day.alias(DAY), *tracked, seen.alias("seen"))
+    shaped = rows.select(*spec.keys, day.alias(DAY), *spec.deliveries, *tracked, seen.alias("seen"))
     return shaped.where(all_filled([*spec.keys, DAY]))
 
 
 def distinct_entries(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """The entries, each with the lowest ``seen`` and the ``row_count`` of its observations."""
-    return observations.groupBy(*spec.keys, DAY, *spec.tracked).agg(
+    return observations.groupBy(*spec.keys, DAY, *spec.deliveries, *spec.tracked).agg(
         F.min("seen").alias("seen"), F.count("*").alias("row_count")
     )
 
@@ -72,7 +89,7 @@ def key_days(observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """
     return (
         distinct_entries(observations, spec)
-        .groupBy(*spec.keys, DAY)
+        .groupBy(*spec.keys, DAY, *spec.deliveries)
         .agg(
             F.min(_entry(spec)).alias("first"),
             F.max(_entry(spec)).alias("last"),
@@ -123,26 +140,35 @@ def merge_history(
         _later_openings(turns, observations, spec)
     )
     opened = _with_ids(openings, stored, spec).select(*stored.columns)
-    carried = _close_replaced(stored, turns, spec)
+    carried = _close_replaced(stored, turns, spec).select(*stored.columns, "change")
+    if days is not None:
+        observations = observations.join(days, [*spec.keys, DAY], "left_semi")
     return HistoryMerge(
-        history=carried.select(*stored.columns).unionByName(opened),
-        opened=opened,
-        closed=carried.where("closed").select(*stored.columns),
+        carried.unionByName(opened.withColumn("change", F.lit("opened"))),
+        partial(_resolve_ids, observations, stored, opened, spec),
     )
 
 
-def resolve_ids(
-    observations: DataFrame, stored: DataFrame, opened: DataFrame, spec: HistorySpec
+def revise_history(
+    stored: DataFrame, entries: DataFrame, since: DataFrame, spec: HistorySpec
 ) -> DataFrame:
-    """The id that a merge of one day found or made (``is_new``) for each of its entries."""
-    identity = [*spec.keys, *spec.tracked]
-    found = stored.where("is_current").withColumn("is_new", F.lit(False))
-    ids = (
-        found.unionByName(opened.withColumn("is_new", F.lit(True)))
-        .groupBy(*identity)
-        .agg(F.max(spec.id_column).alias(spec.id_column), F.bool_or("is_new").alias("is_new"))
+    """The history after rewinding some keys to their day ``since`` and replaying ``entries``.
+
+    A stored version of a day for which there is no entry is replayed as one. Surrogate ids stay
+    with the versions that still start on the same day with the same values.
+    """
+    key_day = [*spec.keys, DAY]
+    known = stored.select(
+        *spec.keys,
+        F.col("valid_from").alias(DAY),
+        *spec.tracked,
+        F.col(spec.id_column).alias("seen"),
     )
-    return lookup(observations.select(*identity).distinct(), ids, identity)
+    untold = known.join(entries, key_day, "left_anti")
+    told = entries.unionByName(untold.withColumns(dict.fromkeys(spec.deliveries, F.lit(0))))
+    replayed = lookup(told, since, spec.keys, "inner").where(F.col(DAY) >= F.col("since"))
+    merge = merge_history(rewind(stored, since, spec), pin(replayed), spec)
+    return merge.history if spec.ids_per_key else _with_stored_ids(merge.versions, stored, spec)
 
 
 def rewind(history: DataFrame, since: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -162,6 +188,50 @@ def rewind(history: DataFrame, since: DataFrame, spec: HistorySpec) -> DataFrame
     )
 
 
+def _resolve_ids(
+    observations: DataFrame, stored: DataFrame, opened: DataFrame, spec: HistorySpec
+) -> DataFrame:
+    """An entry's version is the newest with its values that was current or opened by its day."""
+    values = F.struct(*spec.tracked).alias("values")
+    found = stored.where("is_current").withColumn("valid_from", date_literal(date.min))
+    versions = (
+        found.unionByName(
+            opened.withColumn("opened_on", F.col("valid_from")), allowMissingColumns=True
+        )
+        .groupBy(*spec.keys, values, "valid_from")
+        .agg(F.max(F.struct(spec.id_column, "opened_on")).alias("version"))
+    )
+    entries = observations.select(*spec.keys, DAY, values).distinct()
+    resolved = as_of_join(
+        entries, versions, [*spec.keys, "values"], "valid_from", {"as_of": F.col(DAY)}
+    )
+    version = F.col("as_of.version")
+    return resolved.select(
+        *spec.keys,
+        DAY,
+        "values.*",
+        version[spec.id_column].alias(spec.id_column),
+        version["opened_on"].eqNullSafe(F.col(DAY)).alias("is_new"),
+    )
+
+
+def _with_stored_ids(versions: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Give reopened versions the ids that they had, and the others ids above all stored ones."""
+    identity, own_id = [*spec.keys, "valid_from", *spec.tracked], F.col(spec.id_column)
+    repeat = F.row_number().over(Window.partitionBy(*identity).orderBy(own_id.desc()))
+    former = stored.select(*identity, repeat.alias("repeat"), own_id.alias("former_id"))
+    is_fresh = F.col("former_id").isNull()
+    matched = pin(lookup(versions.withColumn("repeat", repeat), former, [*identity, "repeat"]))
+    highest = stored.agg(F.zeroifnull(F.max(own_id))).scalar()
+    fresh = number_rows(matched.where(is_fresh), [spec.id_column], "number")
+    return (
+        matched.where(~is_fresh)
+        .unionByName(fresh, allowMissingColumns=True)
+        .withColumn(spec.id_column, F.coalesce("former_id", highest + F.col("number")))
+        .select(*stored.columns)
+    )
+
+
 def _entry(spec: HistorySpec) -> Column:
     """Entries sort by ``seen`` and then by their values, nulls first."""
     return F.struct("seen", F.struct(*spec.tracked).alias("values"))
@@ -169,12 +239,13 @@ def _entry(spec: HistorySpec) -> Column:
 
 def _turning_days(days: DataFrame, spec: HistorySpec) -> DataFrame:
     """Each key's first day and the days on which its values change, with the ``next_turn``."""
-    in_order = Window.partitionBy(*spec.keys).orderBy(DAY)
+    in_order = Window.partitionBy(*spec.keys).orderBy(DAY, *spec.deliveries)
     day_before = F.lag(F.col("last.values")).over(in_order)
     return (
         days.select(
             *spec.keys,
             DAY,
+            *spec.deliveries,
             "first",
             "last",
             "entry_count",
@@ -197,6 +268,7 @@ def _as_versions(entries: DataFrame, spec: HistorySpec) -> DataFrame:
     return entries.select(
         *spec.keys,
         "entry.values.*",
+        *spec.deliveries,
         "entry.seen",
         F.col(DAY).alias("valid_from"),
         F.date_sub(replaced_on, 1).alias("valid_to"),
@@ -217,7 +289,7 @@ def _first_openings(turns: DataFrame, stored: DataFrame, spec: HistorySpec) -> D
 
 def _later_openings(turns: DataFrame, observations: DataFrame, spec: HistorySpec) -> DataFrame:
     """Versions opened by the other entries of the rare days that have several."""
-    key_day = [*spec.keys, DAY]
+    key_day = [*spec.keys, DAY, *spec.deliveries]
     crowded = turns.where(F.col("entry_count") > 1)
     wanted = broadcast_if_small(crowded.select(*key_day), crowded.count())
     entries = distinct_entries(observations.join(wanted, key_day, "left_semi"), spec)
@@ -231,7 +303,7 @@ def _later_openings(turns: DataFrame, observations: DataFrame, spec: HistorySpec
 
 def _with_ids(versions: DataFrame, stored: DataFrame, spec: HistorySpec) -> DataFrame:
     highest = F.max(spec.id_column).alias("_highest")
-    order = ["valid_from", "seen", *spec.tracked]
+    order = ["valid_from", *spec.deliveries, "seen", *spec.tracked]
     if spec.ids_per_key:
         numbered = number_rows(versions, order, "_number", within=spec.keys)
         numbered = lookup(numbered, stored.groupBy(*spec.keys).agg(highest), spec.keys)
@@ -254,7 +326,7 @@ def _close_replaced(stored: DataFrame, turns: DataFrame, spec: HistorySpec) -> D
     closed = F.col("is_current").eqNullSafe(True) & replaced_on.isNotNull()
     return lookup(stored, first_days, spec.keys).withColumns(
         {
-            "closed": closed,
+            "change": F.when(closed, "closed"),
             "valid_to": F.when(closed, F.date_sub(replaced_on, 1)).otherwise(F.col("valid_to")),
             "is_current": F.col("is_current") & ~closed,
         }

@@ -20,13 +20,15 @@ class HistorySpec:
     """The columns of a type-2 history.
 
     ``id_column`` is a surrogate key over the whole table or, with ``ids_per_key``, a version
-    number that starts at 1 for each key.
+    number that starts at 1 for each key. If a day's observations come in several deliveries that
+    are to be merged one after the other, ``deliveries`` names the columns that order those.
     """
 
     keys: tuple[str, ...]
     tracked: tuple[str, ...]
     id_column: str
     ids_per_key: bool = False
+    deliveries: tuple[str, ...] = ()
 
     @property
     def version_columns(self) -> tuple[str, ...]:

@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.times import date_literal
@@ -17,22 +17,21 @@ from ratehouse.operators.history import (
     merge_history,
     to_observations,
 )
-from ratehouse.operators.validity import current_versions
-from ratehouse.schemas import NAME_COLUMNS
+from ratehouse.operators.repair import enforce_one_version, repair_history
+from ratehouse.operators.validity import HistorySpec, current_versions
+from ratehouse.schemas import BACKDATED_CHANGES, NAME_COLUMNS
 from ratehouse.session import pin
 from ratehouse.warehouse.currencies import CURRENCY
 from ratehouse.warehouse.layout import Warehouse
-from ratehouse.warehouse.merges import merge_history_into
+from ratehouse.warehouse.merges import HistoryReport, merge_history_into
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class DimensionReport:
-    """The versions that a load opened and closed, and the changes that it had to set aside."""
+class DimensionReport(HistoryReport):
+    """What a load did to the dimension, and how many changes it had to set aside."""
 
-    opened_versions: int = 0
-    closed_versions: int = 0
     backdated_changes: int = 0
 
 
@@ -81,9 +80,7 @@ def preview_changes(staged_day: DataFrame, dimension: DataFrame) -> DataFrame:
 
 def list_changes(staged: DataFrame, dimension: DataFrame, effective_date: date) -> DataFrame:
     """The versions that :func:`merge_day` would leave ``closed`` or ``opened``."""
-    merge = merge_history(dimension, observed_currencies(staged, effective_date), CURRENCY)
-    closed = merge.closed.withColumn("change", F.lit("closed"))
-    return closed.unionByName(merge.opened.withColumn("change", F.lit("opened")))
+    return merge_history(dimension, observed_currencies(staged, effective_date), CURRENCY).changes
 
 
 def judge_replays(staged: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -106,8 +103,7 @@ def merge_day(warehouse: Warehouse, staged: DataFrame, effective_date: date) ->
     the current version is compared. :func:`catch_up` is the merge that is safe to repeat.
     """
     observations = observed_currencies(staged, effective_date)
-    merged = merge_history_into(warehouse.dimension, observations, CURRENCY)
-    return DimensionReport(merged.opened_versions, merged.closed_versions)
+    return DimensionReport(**vars(merge_history_into(warehouse.dimension, observations, CURRENCY)))
 
 
 def catch_up(
@@ -118,20 +114,48 @@ def catch_up(
     A change dated before its currency's newest version would rewrite history that others may have
     read. It goes to the ``backdated_changes`` log instead; :func:`rebuild` takes it in.
     """
-    observations = observed_currencies(staged, effective_date)
-    stored = warehouse.dimension.read()
+    return merge_observations(warehouse, observed_currencies(staged, effective_date))
+
+
+def merge_observations(
+    warehouse: Warehouse, observations: DataFrame, spec: HistorySpec = CURRENCY
+) -> DimensionReport:
+    """:func:`catch_up` for rows that are shaped for the merge already."""
+    days, backdated = sort_out_days(observations, warehouse.dimension.read(), spec)
+    backdated_count = 0 if backdated.isEmpty() else backdated.count()
+    if backdated_count:
+        log = warehouse.backdated_changes
+        log.record(backdated)
+        logger.warning("%d backdated changes were set aside; see %s", backdated_count, log.name)
+    merged = merge_history_into(warehouse.dimension, observations, spec, days)
+    return DimensionReport(**vars(merged), backdated_changes=backdated_count)
+
+
+def sort_out_days(
+    observations: DataFrame, stored: DataFrame, spec: HistorySpec = CURRENCY
+) -> tuple[DataFrame, DataFrame]:
+    """The days of each currency that ``stored`` lacks and can take, and the backdated changes.
+
+    The deliveries of one day share the verdict on the last of them.
+    """
     # Days after the newest version are new to every currency; usually that is nearly all of them.
     is_new = F.col(DAY) > date_literal(day_span(stored, "valid_from")[1])
-    days = key_days(observations.where(is_new), CURRENCY)
-    backdated_count = 0
-    if not (earlier := observations.where(~is_new)).isEmpty():
-        judged = judge_days(key_days(earlier, CURRENCY), stored, CURRENCY)
-        pending = pin(judged.where(F.col("verdict") != "skip"))
-        is_backdated = F.col("verdict") == "backdated"
-        backdated_count = _set_aside(warehouse, pending.where(is_backdated))
-        days = days.unionByName(pending.where(~is_backdated).select(*days.columns))
-    merged = merge_history_into(warehouse.dimension, observations, CURRENCY, days)
-    return DimensionReport(merged.opened_versions, merged.closed_versions, backdated_count)
+    days, earlier = key_days(observations.where(is_new), spec), observations.where(~is_new)
+    if earlier.isEmpty():
+        return days, stored.sparkSession.createDataFrame([], BACKDATED_CHANGES).limit(0)
+    judged = judge_days(key_days(earlier, spec), stored, spec)
+    if spec.deliveries:
+        last_verdict = F.max_by("verdict", F.struct(*spec.deliveries))
+        judged = judged.withColumn(
+            "verdict", last_verdict.over(Window.partitionBy(*spec.keys, DAY))
+        )
+    pending = pin(judged.where(F.col("verdict") != "skip"))
+    is_backdated = F.col("verdict") == "backdated"
+    backdated = pending.where(is_backdated).select("*", "last.values.*")
+    return (
+        days.unionByName(pending.where(~is_backdated).select(*days.columns)),
+        backdated.select(*BACKDATED_CHANGES.names).distinct(),
+    )
 
 
 def rebuild(warehouse: Warehouse, staged: DataFrame) -> None:
@@ -141,9 +165,12 @@ def rebuild(warehouse: Warehouse, staged: DataFrame) -> None:
     warehouse.dimension.replace(merge.history)
 
 
-def _set_aside(warehouse: Warehouse, backdated: DataFrame) -> int:
-    if count := backdated.count():
-        log = warehouse.backdated_changes
-        log.record(backdated.select("*", "last.values.*"))
-        logger.warning("%d backdated changes were set aside; see %s", count, log.name)
-    return count
+def repair(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
+    """Mend the stored dimension so that every quote of ``fact`` has exactly one version.
+
+    No id changes. Returns the versions that were written, each with its ``action``.
+    """
+    mended = pin(repair_history(warehouse.dimension.read(), fact, CURRENCY, "close_date"))
+    enforce_one_version(fact, mended, CURRENCY, "close_date")
+    warehouse.dimension.replace(mended)
+    return mended

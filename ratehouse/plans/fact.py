@@ -4,7 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.functions.times import market_time, market_wall_clock, timestamp_literal, utc_now
@@ -38,6 +38,7 @@ def upsert_quotes(
     staged: DataFrame,
     on_conflict: OnConflict = OnConflict.UPDATE,
     now: datetime | None = None,
+    explain: bool = False,
 ) -> UpsertReport:
     """Apply staged rows to the fact in ``seq`` order. Stored codes that a day lacks stay.
 
@@ -46,21 +47,23 @@ def upsert_quotes(
     if "processed_at" not in staged.columns:
         stamp = timestamp_literal(now or market_wall_clock(utc_now()))
         staged = staged.withColumn("processed_at", stamp)
-    report = upsert_into(warehouse.fact, staged, ["seq"], on_conflict)
+    report = upsert_into(warehouse.fact, staged, ["seq"], on_conflict, explain)
     if report.dropped_rows:
         logger.warning("%d rows without a date or a code were dropped", report.dropped_rows)
     return report
 
 
-def read_payloads(warehouse: Warehouse, payloads: DataFrame) -> tuple[DataFrame, int]:
+def read_payloads(
+    warehouse: Warehouse, payloads: DataFrame, **notes: Column
+) -> tuple[DataFrame, int]:
     """Parse JSON payloads once; return the readable ones and the number of the others.
 
     Those that are neither blank nor readable go to the table ``unreadable_payloads``.
-    ``is_stamped`` tells whether any record of a payload has the key ``processed_at``.
+    ``notes`` are further columns, computed while a payload's text is still there.
     """
     parsed = pin(
         parse_payloads(payloads)
-        .withColumn("is_stamped", mentions_key("processed_at"))
+        .withColumns(notes)
         .withColumn("payload", F.when(is_unreadable(), F.col("payload")))
     )
     unreadable = parsed.where(F.col("payload").isNotNull())
@@ -76,7 +79,9 @@ def load_payloads(warehouse: Warehouse, payloads: DataFrame) -> PayloadReport:
 
     The records of a payload that never mentions ``processed_at`` are stamped with its arrival.
     """
-    readable, unreadable_count = read_payloads(warehouse, payloads)
+    readable, unreadable_count = read_payloads(
+        warehouse, payloads, is_stamped=mentions_key("processed_at")
+    )
     close_date = F.col("close_date")
     stamp = F.when(F.col("is_stamped"), F.col("processed_at"))
     order = ["payload_id", "record_no"]

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratehouse.functions.times import market_wall_clock, utc_now, within
+from ratehouse.functions.times import date_literal, market_wall_clock, utc_now, within
 from ratehouse.operators.constraints import all_filled
 from ratehouse.plans.dimension import DimensionReport, catch_up, merge_day
 from ratehouse.plans.fact import upsert_quotes
@@ -20,14 +20,18 @@ from ratehouse.plans.staging import (
     stage_files,
 )
 from ratehouse.quality.views import publish_validation_views
-from ratehouse.schemas import QUOTE_KEY
+from ratehouse.schemas import DAILY_RUNS, QUOTE_KEY
 from ratehouse.session import run_together
-from ratehouse.sources.landing import FILE_KEY, check_files, read_lines
-from ratehouse.warehouse.layout import Warehouse
+from ratehouse.sources.file_checks import CheckedFiles, check_files
+from ratehouse.sources.landing import read_lines
+from ratehouse.warehouse.layout import STAGING_SCHEMA, Warehouse
 from ratehouse.warehouse.merges import UpsertReport
+from ratehouse.warehouse.tables import DayTable
 
 logger = logging.getLogger(__name__)
 
+Merge = Callable[[Warehouse, DataFrame], DimensionReport]
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -45,8 +49,8 @@ def load_day(
 
     A missing or empty file is skipped, and a bad value fails the run before any write. Rows are
     stamped with the clock's time in the market's zone, and changed currencies take effect on
-    that date rather than on the closing date. A file that the log knows already is a retry, whose
-    merge is guarded so that it adds no version twice.
+    that date rather than on the closing date. A second run for the same file is a retry: it
+    keeps the first run's effective date, even after midnight, and adds no version twice.
     """
     if not run_date:
         raise ValueError("a daily load needs its run date")
@@ -54,14 +58,12 @@ def load_day(
     warehouse.create()
     files = check_files(read_lines(warehouse.spark, landing, run_date, run_date))
     refuse_if_rejected(files)
-    unseen = files.verdicts.join(warehouse.file_log.read(), [*FILE_KEY, "verdict"], "left_anti")
-    is_retry = unseen.where(F.col("verdict") == "accepted").isEmpty()
+    merge = _daily_merge(warehouse, files, run_date, now.date())
 
     staging = stage_checked_files(warehouse, files, now)
     if not staging.days:
         logger.warning("there are no quotes to load for %s", run_date)
         return LoadReport(staging)
-    merge = partial(catch_up if is_retry else merge_day, effective_date=now.date())
     return _load_both(warehouse, warehouse.staging.read_days(staging.days), staging, merge)
 
 
@@ -92,11 +94,26 @@ def load_staged(warehouse: Warehouse, first: date, last: date) -> LoadReport:
     return report
 
 
+def _daily_merge(warehouse: Warehouse, files: CheckedFiles, run_date: date, today: date) -> Merge:
+    """The merge for a day's newest accepted file. Its date is noted before anything is loaded."""
+    accepted = F.col("verdict") == "accepted"
+    (fetch_id,) = files.verdicts.where(accepted).agg(F.max("fetch_id")).first()
+    is_this_file = F.col("fetch_id") == F.lit(fetch_id)
+    runs = warehouse.add_table(
+        DayTable, "daily_runs", DAILY_RUNS, area=STAGING_SCHEMA, day="run_date"
+    )
+    if first_run := runs.read_days([run_date]).where(is_this_file).first():
+        return partial(catch_up, effective_date=first_run.effective_date)
+    if not warehouse.file_log.read_days([run_date]).where(is_this_file & accepted).isEmpty():
+        # A range load or the stream has taken this file, and they go by the closing date.
+        return catch_up
+    this_run = files.verdicts.where(is_this_file).withColumn("effective_date", date_literal(today))
+    runs.append(this_run.select(*DAILY_RUNS.names))
+    return partial(merge_day, effective_date=today)
+
+
 def _load_both(
-    warehouse: Warehouse,
-    staged: DataFrame,
-    staging: StagingReport,
-    merge: Callable[[Warehouse, DataFrame], DimensionReport] = catch_up,
+    warehouse: Warehouse, staged: DataFrame, staging: StagingReport, merge: Merge = catch_up
 ) -> LoadReport:
     """Dimension and fact do not read each other, so they are written side by side."""
     branches = (partial(load, warehouse, staged) for load in (merge, upsert_quotes))

@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 
 from ratehouse.functions.times import date_literal, timestamp_literal
 from ratehouse.operators.days import day_span
-from ratehouse.operators.history import history_schema, merge_history, resolve_ids, to_observations
-from ratehouse.operators.upsert import OnConflict, upsert
+from ratehouse.operators.history import DAY, history_schema, to_observations
+from ratehouse.operators.joins import lookup
+from ratehouse.operators.upsert import OnConflict, one_per_key
 from ratehouse.operators.validity import HistorySpec
 from ratehouse.plans import dimension
+from ratehouse.plans.database_loads import load_staged_in_database
 from ratehouse.plans.fact import load_payloads, read_payloads, upsert_quotes
 from ratehouse.plans.loads import load_staged
 from ratehouse.quality.views import count_nulls_and_zeros
 from ratehouse.schemas import NAME_COLUMNS, QUOTE, QUOTE_KEY
+from ratehouse.session import pin
+from ratehouse.sources.database import trial_database
 from ratehouse.sources.json_records import unpack_records
 from ratehouse.sources.snapshot import read_table, read_tables
 from ratehouse.warehouse.currencies import CURRENCY, with_currency
@@ -57,6 +61,30 @@ def staging_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return with_currency(fact, history, "currency_id", *NAME_COLUMNS)
 
 
+def database_warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all staged days into a database's dimension and fact, and return both.
+
+    Each fact row comes with the version of its day, and with the ``resolved_id`` of the currency
+    that its last staged row named. A version that no fact row gets has a row of its own.
+    """
+    staged, versions, quotes = read_tables(
+        spark, folder, "staged_quotes", "currency_versions", "closing_quotes"
+    )
+    with trial_database(spark) as database:
+        database.dimension.append(versions)
+        database.fact.append(quotes)
+        load = load_staged_in_database(database, staged, *day_span(staged))
+        fact, history = pin(database.fact.read()), pin(database.dimension.read())
+    key_day = ["currency_code", DAY]
+    last_named = one_per_key(dimension.observed_currencies(staged), key_day, ["seen"])
+    resolved = lookup(last_named, load.ids, [*key_day, *NAME_COLUMNS]).select(
+        F.col(DAY).alias("close_date"), "currency_code", F.col("currency_id").alias("resolved_id")
+    )
+    named = with_currency(fact, history, *CURRENCY.version_columns)
+    unused = history.join(named.select("currency_id").distinct(), "currency_id", "left_anti")
+    return lookup(named, resolved, QUOTE_KEY).unionByName(unused, allowMissingColumns=True)
+
+
 def json_records_import(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of all JSON payloads. Unreadable payloads are reported."""
     payloads = read_table(spark, folder, "quote_payloads")
@@ -102,9 +130,9 @@ def dimension_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_currency_ids(spark: SparkSession, folder: str) -> DataFrame:
     """The surrogate key that merging the newest staged day finds or makes for each currency."""
     staged, versions = _staging_and_dimension(spark, folder)
-    observations = dimension.observed_currencies(_newest_day(staged)[1])
-    merge = merge_history(versions, observations, CURRENCY)
-    return resolve_ids(observations, versions, merge.opened, CURRENCY)
+    day, batch = _newest_day(staged)
+    report = dimension.merge_day(trial_warehouse(spark, dimension=versions), batch, day)
+    return report.ids().drop(DAY)
 
 
 def scd2_history_rebuild(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +155,12 @@ def scd2_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.dimension.read()
 
 
+def scd2_history_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The dimension, mended so that every quote has one version, with each row's action."""
+    versions, quotes = read_tables(spark, folder, "currency_versions", "closing_quotes")
+    return dimension.repair(trial_warehouse(spark, dimension=versions), quotes)
+
+
 def fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The fact after upserting all staged rows, with the ``action`` that each row saw."""
     return _fact_after(spark, folder, OnConflict.UPDATE, "action")
@@ -178,6 +212,5 @@ def _newest_day(staged: DataFrame) -> tuple[date, DataFrame]:
 def _fact_after(spark: SparkSession, folder: str, on_conflict: OnConflict, note: str) -> DataFrame:
     staged, quotes = read_tables(spark, folder, "staged_quotes", "closing_quotes")
     warehouse = trial_warehouse(spark, fact=quotes)
-    upsert_quotes(warehouse, staged, on_conflict)
-    notes = upsert(quotes, staged, QUOTE_KEY, ["seq"], on_conflict).select(*QUOTE_KEY, note)
-    return warehouse.fact.read().join(notes, list(QUOTE_KEY), "left")
+    report = upsert_quotes(warehouse, staged, on_conflict, explain=True)
+    return report.explained.select(*quotes.columns, note)

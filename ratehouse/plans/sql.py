@@ -107,13 +107,18 @@ def merged_dimension(entries: str, stored: str = "currency_versions") -> str:
     )"""
 
 
-def caught_up_dimension(staged: str = "staged_quotes") -> str:
-    """SQL for the stored dimension after the new days and corrections in ``staged``."""
-    return merged_dimension(f"""(
+def applied_candidates(staged: str = "staged_quotes") -> str:
+    """SQL for the currencies of the new days and corrections in ``staged``."""
+    return f"""(
         SELECT c.* FROM {candidates(staged)} c
         JOIN {replay_verdicts(staged)} USING (close_date, currency_code)
         WHERE verdict IN ('apply', 'correction')
-    )""")
+    )"""
+
+
+def caught_up_dimension(staged: str = "staged_quotes") -> str:
+    """SQL for the stored dimension after the new days and corrections in ``staged``."""
+    return merged_dimension(applied_candidates(staged))
 
 
 def rebuilt_dimension(staged: str = "staged_quotes") -> str:
@@ -170,6 +175,28 @@ STAGING_TO_WAREHOUSE_SQL = f"""
     FROM {with_version(upserted_fact(last_per_key()), caught_up_dimension())}
 """
 
+DATABASE_WAREHOUSE_LOAD_SQL = f"""
+    WITH versions AS MATERIALIZED {caught_up_dimension()},
+    named AS MATERIALIZED {with_version(upserted_fact(last_per_key()), "versions")},
+    known AS (
+        SELECT * REPLACE (DATE '-infinity' AS valid_from) FROM currency_versions WHERE is_current
+        UNION ALL
+        SELECT * FROM versions ANTI JOIN currency_versions USING (currency_id)
+    ), resolved AS (
+        SELECT c.close_date, c.currency_code, max(k.currency_id) AS resolved_id
+        FROM {applied_candidates()} c
+        JOIN {last_per_key()} s USING (close_date, currency_code)
+        JOIN known k ON k.currency_code = c.currency_code AND k.valid_from <= c.close_date
+        WHERE (k.currency_type, k.symbol) IS NOT DISTINCT FROM (c.currency_type, c.symbol)
+          AND c.currency_type IS NOT DISTINCT FROM {stripped("s.currency_type")}
+          AND c.symbol IS NOT DISTINCT FROM {stripped("s.symbol")}
+        GROUP BY ALL
+    )
+    SELECT * FROM named LEFT JOIN resolved USING (close_date, currency_code)
+    UNION ALL BY NAME
+    SELECT * FROM versions ANTI JOIN named USING (currency_id)
+"""
+
 JSON_RECORDS_IMPORT_SQL = f"SELECT * EXCLUDE (run_date, received_at, stamped) FROM {_JSON_RECORDS}"
 
 _ON_DATE_RECORDS = f"""(
@@ -229,6 +256,30 @@ SCD2_REPLAY_GUARD_SQL = f"SELECT * FROM {replay_verdicts()}"
 
 SCD2_CATCH_UP_SQL = f"SELECT * FROM {caught_up_dimension()}"
 
+SCD2_HISTORY_REPAIR_SQL = """
+    WITH first_quotes AS (
+        SELECT currency_code, min(close_date) AS first_quoted FROM closing_quotes GROUP BY ALL
+    ), mended AS (
+        SELECT currency_id, currency_code, currency_type, symbol,
+               if(row_number() OVER in_turn = 1, least(v.valid_from, first_quoted), v.valid_from)
+                   AS valid_from,
+               lead(v.valid_from) OVER in_turn - 1 AS valid_to,
+               lead(v.valid_from) OVER in_turn IS NULL AS is_current
+        FROM currency_versions v LEFT JOIN first_quotes USING (currency_code)
+        WHERE currency_code IS NOT NULL
+        WINDOW in_turn AS (PARTITION BY currency_code ORDER BY v.valid_from, currency_id)
+        EXCEPT SELECT * FROM currency_versions
+    )
+    SELECT *, 'mended' AS action FROM mended
+    UNION ALL
+    SELECT *, 'kept' FROM currency_versions ANTI JOIN mended USING (currency_id)
+    UNION ALL
+    SELECT (SELECT coalesce(max(currency_id), 0) FROM currency_versions)
+               + row_number() OVER (ORDER BY currency_code),
+           currency_code, NULL, NULL, first_quoted, NULL, true, 'added'
+    FROM first_quotes ANTI JOIN currency_versions USING (currency_code)
+"""
+
 FACT_UPSERT_SQL = f"""
     SELECT f.*,
            CASE WHEN s.seq IS NULL THEN 'kept'

@@ -24,14 +24,6 @@ def latest_day(fact: DataFrame) -> Column:
     return fact.agg(F.max("close_date")).scalar()
 
 
-def quotes_in_force(fact: DataFrame, first: date, last: date) -> DataFrame:
-    """The usable quotes that give some currency its rate on a day from ``first`` to ``last``."""
-    usable = usable_quotes(fact)
-    older = usable.where(F.col("close_date") < date_literal(first))
-    carried_in = one_per_key(older, ["currency_code"], ["close_date"]).drop("row_count")
-    return usable.where(within("close_date", first, last)).unionByName(carried_in)
-
-
 def closing_rates(staged: DataFrame, day: date) -> DataFrame:
     """Each currency's last staged row of ``day``, and how many ``staged_rows`` it had."""
     rows = staged.where(F.col("close_date") == date_literal(day)).dropna(subset=["currency_code"])

@@ -1,76 +1,224 @@
-"""Staged quotes in a relational database, over JDBC."""
+"""Tables in a relational database, over JDBC.
 
+Spark's tasks commit one by one, and a task that is repeated after its commit writes twice. So tasks
+only ever fill a work table, and one transaction inside the database then moves its rows over.
+"""
+
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import types as T
 
+from ratehouse import schemas
 from ratehouse.functions.times import within
-from ratehouse.schemas import STAGING
-from ratehouse.session import is_single_process
+from ratehouse.session import is_single_process, pin
+
+logger = logging.getLogger(__name__)
 
 URL_SETTING = "spark.ratehouse.jdbc.url"
 
 _ROWS_PER_TRIP = "10000"
+_UPLOADS = 3
 
 
 @dataclass(frozen=True)
-class QuoteDatabase:
-    """A table of staged quotes behind a JDBC ``url``.
+class Database:
+    """A warehouse's tables, with names that start with ``prefix``, behind a JDBC ``url``.
 
-    ``options`` are passed to Spark's JDBC source, for instance ``user`` and ``password``. At most
-    ``connections`` tasks talk to the database at a time.
+    ``options`` go to Spark's JDBC source and to the driver, for instance ``user`` and ``password``.
+    At most ``connections`` tasks talk to the database at a time. ``text_type`` is its type for text
+    of any length.
     """
 
-    url: str
-    table: str
+    spark: SparkSession
+    url: str = field(repr=False)
+    prefix: str = ""
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    text_type: str = "TEXT"
+
+    @property
+    def staging(self) -> "DatabaseTable":
+        return DatabaseTable(self, f"{self.prefix}quotes", schemas.STAGING, "seq")
+
+    @property
+    def dimension(self) -> "DatabaseTable":
+        name = f"{self.prefix}dim_currency"
+        return DatabaseTable(self, name, schemas.DIMENSION, "currency_id", ("currency_id",))
+
+    @property
+    def fact(self) -> "DatabaseTable":
+        name = f"{self.prefix}fact_quote"
+        return DatabaseTable(self, name, schemas.FACT, "currency_code", schemas.QUOTE_KEY)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Callable[[str], int]]:
+        """A function that runs a statement and tells the rows changed; all count or none does."""
+        java = self.spark.sparkContext._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.setAutoCommit(False)
+            statement = connection.createStatement()
+            yield lambda sql: 0 if statement.execute(sql) else statement.getLargeUpdateCount()
+            connection.commit()
+        finally:
+            connection.rollback()
+            connection.close()
+
+    def execute(self, sql: str) -> None:
+        """Run one statement in a transaction of its own."""
+        with self.transaction() as run:
+            run(sql)
+
+    def reader(self) -> DataFrameReader:
+        options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
+        return self.spark.read.format("jdbc").options(**options, url=self.url)
 
-    def append(self, staged: DataFrame) -> None:
-        """Add rows, matching columns by name. The table is created if it is missing."""
-        writer = staged.select(*STAGING.names).write.format("jdbc").mode("append")
-        tuning = {"batchsize": _ROWS_PER_TRIP, "numPartitions": self.connections}
-        writer.options(**{**tuning, **self.options}, url=self.url, dbtable=self.table).save()
+    def upload(self, rows: DataFrame, table: str) -> None:
+        """Let tasks insert ``rows``, each at least once."""
+        options = {"batchsize": _ROWS_PER_TRIP, "numPartitions": self.connections, **self.options}
+        rows.write.format("jdbc").mode("append").save(**options, url=self.url, dbtable=table)
 
-    def extract(self, spark: SparkSession, first: date, last: date) -> DataFrame:
-        """The rows that closed from ``first`` to ``last``, filtered inside the database.
 
-        Connections share the rows by ``seq`` and not by day, since one day may hold most of them.
-        """
-        bounds = f"""
-            SELECT MIN("seq") AS lowest, MAX("seq") AS highest FROM {self.table}
-            WHERE "close_date" BETWEEN {{d '{first.isoformat()}'}} AND {{d '{last.isoformat()}'}}
+class DoubledRowsError(RuntimeError):
+    """A work table has other rows than were uploaded, since a task ran again after its commit."""
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A table with the primary key ``keys``. Connections share its rows by the integer column
+    ``split_by`` and not by day, since one day may hold most of them."""
+
+    database: Database
+    name: str
+    schema: T.StructType
+    split_by: str
+    keys: Sequence[str] = ()
+
+    def exists(self) -> bool:
+        try:
+            self.database.execute(f"SELECT 1 FROM {self.name} WHERE 1 = 0")
+        except Py4JJavaError as failure:
+            # Class 42 of the standard's states holds the unknown names.
+            if not str(failure.java_exception.getSQLState()).startswith("42"):
+                raise
+            return False
+        return True
+
+    def create(self) -> None:
+        """Create the table if it is missing."""
+        if not self.exists():
+            key = f", PRIMARY KEY ({_names(self.keys)})" if self.keys else ""
+            self.database.execute(f"CREATE TABLE {self.name} ({self._columns()}{key})")
+
+    def read(self) -> DataFrame:
+        """All rows. They are fetched anew by every action."""
+        return self._read("1 = 1")
+
+    def read_range(self, first: date, last: date) -> DataFrame:
+        """The rows that closed from ``first`` to ``last``, filtered inside the database."""
+        days = f"BETWEEN {{d '{first.isoformat()}'}} AND {{d '{last.isoformat()}'}}"
+        return self._read(f'"close_date" {days}').where(within("close_date", first, last))
+
+    def append(self, rows: DataFrame) -> int:
+        """Add ``rows``, matching columns by name, all or nothing; return their number."""
+        return self.replace(rows, on=())
+
+    def replace(self, rows: DataFrame, on: Sequence[str]) -> int:
+        """Add ``rows`` in place of the stored ones that equal any of them in the columns ``on``.
+
+        This happens all or nothing, and touches no other row. Returns the number of rows added.
         """
-        lowest, highest = self._reader(spark).load(query=bounds).first()
-        rows = self._reader(spark).load(
-            dbtable=self.table,
-            partitionColumn="seq",
+        self.create()
+        rows = pin(rows.select(*self.schema.names))
+        count = rows.count()
+        for uploads_left in reversed(range(_UPLOADS if count else 0)):
+            try:
+                self._replace_once(rows, count, on)
+                break
+            except DoubledRowsError as failure:
+                if not uploads_left:
+                    raise
+                logger.warning("%s; uploading them again", failure)
+        return count
+
+    def _replace_once(self, rows: DataFrame, count: int, on: Sequence[str]) -> None:
+        work, columns = f"work_{uuid.uuid4().hex}", _names(self.schema.names)
+        same = " AND ".join(f'{work}."{name}" = {self.name}."{name}"' for name in on)
+        self.database.execute(f"CREATE TABLE {work} ({self._columns()})")
+        try:
+            self.database.upload(rows, work)
+            if on:
+                self.database.execute(f"CREATE INDEX {work}_on ON {work} ({_names(on)})")
+            with self.database.transaction() as run:
+                if on:
+                    run(f"DELETE FROM {self.name} WHERE EXISTS (SELECT 1 FROM {work} WHERE {same})")
+                is_exact = f"(SELECT COUNT(*) FROM {work}) = {count}"
+                source = f"SELECT {columns} FROM {work} WHERE {is_exact}"
+                if run(f"INSERT INTO {self.name} ({columns}) {source}") != count:
+                    raise DoubledRowsError(f"some rows for {self.name} arrived twice")
+        finally:
+            self.database.execute(f"DROP TABLE {work}")
+
+    def _read(self, condition: str) -> DataFrame:
+        extremes = f'MIN("{self.split_by}") AS lowest, MAX("{self.split_by}") AS highest'
+        bounds = f"SELECT {extremes} FROM {self.name} WHERE {condition}"
+        lowest, highest = self.database.reader().load(query=bounds).first()
+        rows = self.database.reader().load(
+            dbtable=self.name,
+            partitionColumn=self.split_by,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
-            numPartitions=self.connections,
+            numPartitions=self.database.connections,
+        )
+        return rows.select(*self.schema.names)
+
+    def _columns(self) -> str:
+        spelled = {"string": self.database.text_type, "timestamp_ntz": "TIMESTAMP"}
+        kinds = {column.name: column.dataType.simpleString() for column in self.schema}
+        return ", ".join(
+            f'"{name}" {spelled.get(kind, kind)}' + " NOT NULL" * (name in self.keys)
+            for name, kind in kinds.items()
         )
-        return rows.where(within("close_date", first, last)).select(*STAGING.names)
-
-    def _reader(self, spark: SparkSession) -> DataFrameReader:
-        options = {"fetchsize": _ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.options}
-        return spark.read.format("jdbc").options(**options, url=self.url)
 
 
-def trial_database(spark: SparkSession) -> QuoteDatabase:
-    """A new, empty table in the database that ``spark.ratehouse.jdbc.url`` names.
+@contextmanager
+def trial_database(spark: SparkSession) -> Iterator[Database]:
+    """New tables, for one block, in the database that ``spark.ratehouse.jdbc.url`` names.
 
     Without that setting, a single-process session uses the embedded Derby that ships with Spark.
     It lives in the session's memory, opens no port and is visible to no other process.
     """
-    table = f"quotes_{uuid.uuid4().hex}"
+    prefix = f"trial_{uuid.uuid4().hex}_"
     if url := spark.conf.get(URL_SETTING, None):
-        return QuoteDatabase(url, table)
-    if not is_single_process(spark):
+        database = Database(spark, url, prefix)
+    elif is_single_process(spark):
+        # Derby would otherwise leave a log file in the working directory.
+        java_system = spark.sparkContext._jvm.java.lang.System
+        java_system.setProperty(
+            "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+        )
+        database = Database(
+            spark, "jdbc:derby:memory:ratehouse;create=true", prefix, text_type="CLOB"
+        )
+    else:
         raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
-    # Derby would otherwise leave a log file in the working directory.
-    java_system = spark.sparkContext._jvm.java.lang.System
-    java_system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return QuoteDatabase("jdbc:derby:memory:ratehouse;create=true", table)
+    try:
+        yield database
+    finally:
+        for table in (database.staging, database.dimension, database.fact):
+            if table.exists():
+                database.execute(f"DROP TABLE {table.name}")
+
+
+def _names(columns: Sequence[str]) -> str:
+    return ", ".join(f'"{name}"' for name in columns)

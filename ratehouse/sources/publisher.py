@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import islice
+from time import sleep
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -37,28 +38,41 @@ _EVENTS_PER_BATCH = 10_000
 def request_days(days: DataFrame, publisher: transport.Publisher) -> tuple[DataFrame, DataFrame]:
     """Request the file of each distinct ``run_date``; return the attempts and the lines received.
 
-    The responses are pinned, so that losing an executor later does not ask the publisher again.
+    A day is asked for until its file or a 404 arrives. Each attempt is one job over the days that
+    are still open, so an outage costs one pause for all of them and holds no executor meanwhile.
     """
+    is_line = F.col("line_no").isNotNull()
+    is_open = ~is_line & ~(was_delivered() | was_missing()).eqNullSafe(True)
+    events = latest = _request_once(days, publisher, 1)
+    for attempt in range(2, publisher.retries + 2):
+        if latest.where(is_open).isEmpty():
+            break
+        sleep(publisher.retry_pause_seconds)
+        latest = _request_once(latest.where(is_open), publisher, attempt)
+        events = events.unionByName(latest)
+    return (
+        events.where(~is_line).drop("line_no", "line"),
+        events.where(is_line).drop("fetched_at", "http_status"),
+    )
+
+
+def _request_once(days: DataFrame, publisher: transport.Publisher, attempt: int) -> DataFrame:
+    """The responses are pinned, so that a lost executor does not ask the publisher again."""
     arrow_schema = to_arrow_schema(_EVENT)
 
     def request_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = (row for batch in batches for row in batch.to_pylist())
-        events = publisher.request({row["day"]: row["file_name"] for row in wanted})
+        events = (event for row in wanted for event in publisher.request(**row, attempt=attempt))
         while chunk := list(islice(events, _EVENTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     day = F.col("run_date")
-    events = pin(
+    return pin(
         days.select(day.alias("day"), day_file_name(day).alias("file_name"))
         .repartition(days.sparkSession.sparkContext.defaultParallelism, "day")
         .distinct()
         .mapInArrow(request_all, _EVENT)
     )
-    is_line = F.col("line_no").isNotNull()
-    return (
-        events.where(~is_line).drop("line_no", "line"),
-        events.where(is_line).drop("fetched_at", "http_status"),
-    )
 
 
 def fetch_files(days: DataFrame, publisher: transport.Publisher, landing: str) -> DataFrame:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ratehouse.operators.days import day_span
 from ratehouse.schemas import QUOTE
-from ratehouse.session import scratch_folder
+from ratehouse.session import pin, scratch_folder
 from ratehouse.sources import fetch_log
-from ratehouse.sources.database import QuoteDatabase, trial_database
+from ratehouse.sources.database import trial_database
 from ratehouse.sources.json_records import (
     TIME_COLUMNS,
     TimeEncoding,
@@ -73,14 +73,12 @@ def json_records_export(spark: SparkSession, folder: str) -> DataFrame:
     return iso.join(epoch, "seq").select("seq", "iso_json", "epoch_json", *times)
 
 
-def database_append_and_extract(
-    spark: SparkSession, folder: str, database: QuoteDatabase | None = None
-) -> DataFrame:
+def database_append_and_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Append staging to a database table, and extract the whole range of its dates again."""
     staged = read_table(spark, folder, "staged_quotes")
-    database = database or trial_database(spark)
-    database.append(staged)
-    return database.extract(spark, *day_span(staged))
+    with trial_database(spark) as database:
+        database.staging.append(staged)
+        return pin(database.staging.read_range(*day_span(staged)))
 
 
 def _fetch_log(spark: SparkSession, folder: str) -> list[DataFrame]:

@@ -1,20 +1,20 @@
 """Daily import costs from a stream of invoices, some of which are sent twice or weeks late."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ratehouse.functions.rates import home_cost
 from ratehouse.functions.times import on_days
 from ratehouse.operators.days import distinct_days
-from ratehouse.reports.costs import INVOICE_COLUMNS, cost_invoices, total
-from ratehouse.reports.rates import quotes_in_force
+from ratehouse.reports.costs import INVOICE_COLUMNS, distinct_invoices, total
 from ratehouse.schemas import MONEY, table_schema
 from ratehouse.streaming.job import StreamJob
+from ratehouse.streaming.rates_in_force import RatesInForce
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.tables import DayTable, VersionedTable
 
+_RATE_KEY = ["invoice_date", "currency_code"]
 _LEDGER = table_schema(invoice_id=T.LongType(), invoice_date=T.DateType(), home_cost=MONEY)
 _TOTALS = table_schema(
     invoice_date=T.DateType(),
@@ -27,7 +27,7 @@ _TOTALS = table_schema(
 class ImportCosts(StreamJob):
     """Costs each invoice once and keeps ``totals`` per invoice date.
 
-    The rates come from ``fact`` or, without one, from the warehouse's fact as each batch finds it.
+    The rates come from the warehouse's fact as each batch finds it.
 
     A repeat may come at any time, so the ids seen can never be forgotten. They are kept in the
     table ``ledger`` rather than in executors' state. A repeat has the date of its original, so a
@@ -36,9 +36,10 @@ class ImportCosts(StreamJob):
 
     name = "import_costs"
 
-    def __init__(self, warehouse: Warehouse, fact: DataFrame | None = None):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.fact = fact
+        warehouse.create()
+        self.rates = RatesInForce(warehouse)
         self.ledger = warehouse.add_table(DayTable, "invoice_ledger", _LEDGER, day="invoice_date")
         self.totals = warehouse.add_table(VersionedTable, "daily_import_costs", _TOTALS)
 
@@ -49,9 +50,13 @@ class ImportCosts(StreamJob):
         days = distinct_days(batch, "invoice_date")
         if not days:
             return
-        dated = [day for day in days if day] or [date.min]
-        rates = quotes_in_force(self._quotes(), min(dated), max(dated))
-        costed = cost_invoices(batch, rates).select(*_LEDGER.names)
+        rates = self.rates.on([day for day in days if day])
+        costed = (
+            distinct_invoices(batch)
+            .join(rates.withColumnRenamed("close_date", "invoice_date"), _RATE_KEY, "left")
+            .withColumn("home_cost", home_cost(F.col("amount"), F.col("sell_rate")))
+            .select(*_LEDGER.names)
+        )
         self.ledger.append(costed.join(self.ledger.read_days(days), "invoice_id", "left_anti"))
         recounted = (
             self.ledger.read_days(days)
@@ -64,9 +69,3 @@ class ImportCosts(StreamJob):
         )
         other_days = self.totals.read().where(~on_days("invoice_date", days))
         self.totals.replace(other_days.unionByName(recounted))
-
-    def _quotes(self) -> DataFrame:
-        if self.fact is not None:
-            return self.fact
-        self.warehouse.fact.refresh()
-        return self.warehouse.fact.read()

@@ -1,78 +1,106 @@
 """The whole load as a stream of arriving daily files."""
 
-from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ratehouse.plans.dimension import catch_up
+from ratehouse.operators.history import DAY, to_observations
+from ratehouse.plans.dimension import merge_observations
 from ratehouse.plans.staging import log_files, summarise, with_processing_time
-from ratehouse.schemas import QUOTE_KEY
+from ratehouse.schemas import NAME_COLUMNS, QUOTE, QUOTE_KEY, RATE_COLUMNS
 from ratehouse.session import run_together
-from ratehouse.sources.landing import FILE_KEY, check_files
+from ratehouse.sources.file_checks import CheckedFiles, check_files
+from ratehouse.sources.landing import read_deliveries
 from ratehouse.streaming.job import StreamJob
+from ratehouse.streaming.ordered_fact import OrderedFact
+from ratehouse.warehouse.currencies import CURRENCY, ENTRIES, with_currency
 from ratehouse.warehouse.layout import Warehouse
-from ratehouse.warehouse.merges import upsert_into
+from ratehouse.warehouse.merges import revise_history_in
+from ratehouse.warehouse.tables import DayTable
+
+_BY_DELIVERY = replace(CURRENCY, deliveries=("fetch_id",))
+_LOADED_COLUMNS = (*QUOTE.names, "processed_at", "fetch_id", "line_no")
 
 
 class IncrementalLoad(StreamJob):
-    """Loads :func:`ratehouse.sources.landing.stream_lines` into staging, dimension and fact.
+    """Loads :func:`ratehouse.sources.landing.stream_deliveries` into staging, dimension and fact.
 
-    Staging and dimension follow each day's newest accepted file. The fact takes every accepted
-    file, so a code that a redelivery lacks keeps its row however the files were batched. A file
-    that arrives after a later fetch of its day undoes nothing. Rejected files, off-date lines and
-    backdated changes are logged and do not stop the stream.
+    Staging follows each day's newest accepted file. Dimension and fact take every accepted file, in
+    order of day, fetch and line, so a code that a redelivery lacks keeps its row and its version
+    however the files were batched. A file that arrives after a later fetch of its day undoes
+    nothing. Rejected files, off-date lines and backdated changes are logged and stop nothing.
     """
 
     name = "incremental_load"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        warehouse.create()
+        self.fact = OrderedFact(warehouse, "fact_quote_fetch", "fetch_id")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        warehouse = self.warehouse
-        files = check_files(batch)
+        files = check_files(read_deliveries(batch))
         report = summarise(files)
         if report.days:
-            for_staging = with_processing_time(files.newest_quotes())
-            for_fact = with_processing_time(files.accepted_quotes())
-            overtaken = _overtaken_files(files.verdicts, warehouse.file_log.read())
-            if not overtaken.isEmpty():
-                stored = warehouse.fact.read_days(report.days)
-                for_staging = for_staging.join(overtaken, list(FILE_KEY), "left_anti")
-                for_fact = _without_outdated(for_fact, overtaken, stored)
+            accepted = with_processing_time(files.accepted_quotes())
+            fresh = self.fact.without_outdated(accepted.select(*_LOADED_COLUMNS))
             branches = (
-                partial(self._stage_and_merge, for_staging, report.days),
-                partial(upsert_into, warehouse.fact, for_fact, ["fetch_id", "line_no"]),
+                partial(self._stage, files, report.days),
+                partial(self._merge, accepted, fresh),
+                partial(self.fact.upsert, fresh, "line_no"),
             )
-            run_together(warehouse.spark, branches)
-        log_files(warehouse, files, report)
-
-    def _stage_and_merge(self, quotes: DataFrame, days: Sequence[date]) -> None:
-        self.warehouse.staging.replace(quotes)
-        catch_up(self.warehouse, self.warehouse.staging.read_days(days))
-
-
-def _overtaken_files(verdicts: DataFrame, file_log: DataFrame) -> DataFrame:
-    """The files of a batch for whose day a later fetch has been loaded."""
-    loaded = (
-        file_log.where(F.col("verdict") == "accepted")
-        .groupBy("run_date")
-        .agg(F.max("fetch_id").alias("loaded_id"))
-    )
-    overtaken = verdicts.join(loaded, "run_date").where(F.col("fetch_id") < F.col("loaded_id"))
-    return overtaken.select(*FILE_KEY)
-
-
-def _without_outdated(quotes: DataFrame, overtaken: DataFrame, stored: DataFrame) -> DataFrame:
-    """Leave out those quotes of overtaken files that the fact has from a later fetch."""
-    is_outdated = [
-        *(F.col(f"late.{name}") == F.col(f"stored.{name}") for name in QUOTE_KEY),
-        F.col("stored.processed_at") >= F.col("late.processed_at"),
-    ]
-    late = quotes.join(overtaken, list(FILE_KEY), "left_semi").alias("late")
-    still_useful = late.join(stored.alias("stored"), is_outdated, "left_anti")
-    return quotes.join(overtaken, list(FILE_KEY), "left_anti").unionByName(still_useful)
+            run_together(self.warehouse.spark, branches)
+        log_files(self.warehouse, files, report)
+
+    def loaded_quotes(self) -> DataFrame:
+        """The fact with each row's ``fetch_id``, ``staged_rows`` and currency name."""
+        staged = self.warehouse.staging.read().groupBy(*QUOTE_KEY).count()
+        quotes = self.fact.read().join(staged, list(QUOTE_KEY), "left")
+        traced = quotes.select(
+            *QUOTE_KEY,
+            "fetch_id",
+            *RATE_COLUMNS,
+            "processed_at",
+            F.zeroifnull("count").alias("staged_rows"),
+        )
+        return with_currency(traced, self.warehouse.dimension.read(), *NAME_COLUMNS)
+
+    def _stage(self, files: CheckedFiles, days: tuple[date, ...]) -> None:
+        loaded = (
+            self.warehouse.file_log.read_days(days)
+            .where(F.col("verdict") == "accepted")
+            .groupBy("run_date")
+            .agg(F.max("fetch_id").alias("loaded_id"))
+        )
+        # The broadcast has one row per day.
+        newest = files.newest_quotes().join(F.broadcast(loaded), "run_date", "left")
+        is_overtaken = F.coalesce(F.col("fetch_id") < F.col("loaded_id"), F.lit(False))
+        self.warehouse.staging.replace(with_processing_time(newest.where(~is_overtaken)))
+
+    def _merge(self, accepted: DataFrame, fresh: DataFrame) -> None:
+        merge_observations(self.warehouse, _observed(fresh), _BY_DELIVERY)
+
+
+class RevisingLoad(IncrementalLoad):
+    """An incremental load that takes backdated changes in, for files that come in any order.
+
+    It keeps what every file said about each currency, and revises the dimension from the day of a
+    late file on. Every quote then has a version, and versions that stay keep their ids.
+    """
+
+    name = "revising_load"
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        schema = T.StructType([*ENTRIES, T.StructField("fetch_id", T.LongType())])
+        self.entries = warehouse.add_table(DayTable, "delivered_currencies", schema, day=DAY)
+
+    def _merge(self, accepted: DataFrame, fresh: DataFrame) -> None:
+        revise_history_in(self.warehouse.dimension, self.entries, _observed(accepted), _BY_DELIVERY)
+
+
+def _observed(quotes: DataFrame) -> DataFrame:
+    return to_observations(quotes, _BY_DELIVERY, F.col("close_date"), F.col("line_no"))

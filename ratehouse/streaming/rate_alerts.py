@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ratehouse.functions.times import date_literal
-from ratehouse.operators.days import day_span
+from ratehouse.operators.joins import broadcast_if_small, lookup
 from ratehouse.operators.upsert import one_per_key
 from ratehouse.reports.moves import relative_change, with_previous
 from ratehouse.reports.rates import usable_quotes
 from ratehouse.schemas import QUOTE_KEY, RATE, table_schema
+from ratehouse.session import pin
 from ratehouse.streaming.job import StreamJob
 from ratehouse.warehouse.layout import Warehouse
+from ratehouse.warehouse.merges import upsert_into
 from ratehouse.warehouse.tables import DayTable, VersionedTable
 
 _QUOTES = table_schema(close_date=T.DateType(), currency_code=T.LongType(), sell_rate=RATE)
@@ -32,9 +34,10 @@ class RateMoveAlerts(StreamJob):
     """Flags each quote that differs from its currency's previous one by ``threshold`` or more.
 
     The table ``moves`` keeps every usable quote with its predecessor and its flag, because a late
-    quote can add, change or withdraw the alert of the quote after it. A batch rewrites the days
-    from its earliest one on and reads no older day: the quote just before is either named as a
-    predecessor in those days, or is the currency's row in the table ``latest``.
+    quote can add, change or withdraw the alert of the quote after it. A batch recomputes only its
+    own currencies and rewrites only the days of its quotes and their successors. It reads no day
+    before its earliest: the quote just before is either named as a predecessor in the later days,
+    or is the currency's row in the table ``latest``.
     """
 
     name = "rate_move_alerts"
@@ -42,8 +45,10 @@ class RateMoveAlerts(StreamJob):
     def __init__(self, warehouse: Warehouse, threshold: Decimal = Decimal("0.02")):
         super().__init__(warehouse)
         self.threshold = threshold
-        self.moves = warehouse.add_table(DayTable, "rate_moves", _MOVES)
-        self.latest = warehouse.add_table(VersionedTable, "latest_rates", _QUOTES)
+        self.moves = warehouse.add_table(DayTable, "rate_moves", _MOVES, keys=QUOTE_KEY)
+        self.latest = warehouse.add_table(
+            VersionedTable, "latest_rates", _QUOTES, keys=["currency_code"]
+        )
 
     def alerts(self) -> DataFrame:
         """The alerts that stand now."""
@@ -53,21 +58,34 @@ class RateMoveAlerts(StreamJob):
         return usable_quotes(rows).select(*_QUOTES.names).dropna()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        first, last = day_span(batch)
-        if first > last:
+        extent = batch.agg(F.min("close_date"), F.count_distinct("currency_code"))
+        first, code_count = extent.first()
+        if not code_count:
             return
+        self.moves.recover()
+        codes = broadcast_if_small(batch.select("currency_code").distinct(), code_count)
         is_recent = F.col("close_date") >= date_literal(first)
-        stored, latest = self.moves.read().where(is_recent), self.latest.read()
+        stored, latest = (
+            rows.join(codes, "currency_code", "left_semi").select(*rows.columns)
+            for rows in (self.moves.read().where(is_recent), self.latest.read())
+        )
+        stored = pin(stored)
         predecessors = stored.select("previous_date", "currency_code", "previous_rate")
         just_before = latest.union(predecessors).where(~is_recent)
         untouched = stored.join(batch, list(QUOTE_KEY), "left_anti").select(*_QUOTES.names)
         quotes = batch.unionByName(untouched).unionByName(just_before)
+        changed = pin(lookup(self._moves_of(quotes).where(is_recent), stored, _MOVES.names, "anti"))
+        upsert_into(self.moves, changed, ["sell_rate"])
+
+        newest = one_per_key(latest.union(batch), ["currency_code"], ["close_date"])
+        if not newest.select(*_QUOTES.names).exceptAll(latest).isEmpty():
+            upsert_into(self.latest, newest, ["close_date"])
 
+    def _moves_of(self, quotes: DataFrame) -> DataFrame:
         move = F.abs(F.col("sell_rate") - F.col("previous_rate"))
         is_alert = F.coalesce(move >= F.col("previous_rate") * self.threshold, F.lit(False))
-        self.moves.replace(
+        return (
             with_previous(quotes.dropDuplicates(list(QUOTE_KEY)))
-            .where(is_recent)
             .withColumns({"relative_change": relative_change(), "is_alert": is_alert})
+            .select(*_MOVES.names)
         )
-        self.latest.replace(one_per_key(latest.union(batch), ["currency_code"], ["close_date"]))

@@ -1,6 +1,5 @@
 """Jobs over a stream of staged rows, which may come in any order."""
 
-from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -10,27 +9,19 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ratehouse.operators.constraints import all_filled
-from ratehouse.operators.history import DAY, distinct_entries, history_schema, merge_history, rewind
-from ratehouse.operators.joins import broadcast_if_small, lookup
-from ratehouse.operators.upsert import OnConflict
+from ratehouse.operators.history import DAY, history_schema
 from ratehouse.operators.validity import HistorySpec
 from ratehouse.plans.dimension import observed_currencies
-from ratehouse.schemas import FACT, NAME_COLUMNS, RATE_COLUMNS, STAGING, table_schema
+from ratehouse.schemas import FACT, RATE_COLUMNS, STAGING, table_schema
 from ratehouse.session import session_setting
 from ratehouse.streaming.job import StreamJob
-from ratehouse.warehouse.currencies import CURRENCY
+from ratehouse.streaming.ordered_fact import OrderedFact
+from ratehouse.warehouse.currencies import CURRENCY, ENTRIES
 from ratehouse.warehouse.layout import Warehouse
-from ratehouse.warehouse.merges import upsert_into
+from ratehouse.warehouse.merges import revise_history_in
 from ratehouse.warehouse.tables import DayTable, VersionedTable
 
-_SEQUENCED_FACT = T.StructType([*FACT, T.StructField("last_seq", T.LongType())])
 _NUMBERED_HISTORY = HistorySpec(CURRENCY.keys, CURRENCY.tracked, "version_no", ids_per_key=True)
-_ENTRIES = table_schema(
-    currency_code=T.LongType(),
-    effective_date=T.DateType(),
-    **dict.fromkeys(NAME_COLUMNS, T.StringType()),
-    seen=T.LongType(),
-)
 _DAILY_COUNTS = table_schema(
     close_date=T.DateType(),
     row_count=T.LongType(),
@@ -43,21 +34,19 @@ _DAILY_COUNTS = table_schema(
 
 
 class FactUpsert(StreamJob):
-    """Keeps ``fact`` current. Each row remembers its ``last_seq``, so a late older row loses."""
+    """Keeps the warehouse's fact current. Keys remember their ``last_seq``, so older rows lose."""
 
     name = "fact_upsert"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.fact = warehouse.add_table(
-            DayTable, "live_fact_quote", _SEQUENCED_FACT, keys=warehouse.fact.keys
-        )
+        self.fact = OrderedFact(warehouse, "fact_quote_seq", "last_seq")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.select(*FACT.names, F.col("seq").alias("last_seq"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        upsert_into(self.fact, batch, ["last_seq"], OnConflict.NEWEST)
+        self.fact.upsert(self.fact.without_outdated(batch))
 
 
 class CurrencyHistory(StreamJob):
@@ -72,7 +61,7 @@ class CurrencyHistory(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.entries = warehouse.add_table(DayTable, "currency_entries", _ENTRIES, day=DAY)
+        self.entries = warehouse.add_table(DayTable, "currency_entries", ENTRIES, day=DAY)
         self.history = warehouse.add_table(
             VersionedTable,
             "live_currency_history",
@@ -85,18 +74,7 @@ class CurrencyHistory(StreamJob):
         return observed_currencies(rows)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spec = _NUMBERED_HISTORY
-        touched = batch.groupBy(*spec.keys).agg(F.min(DAY).alias("since"))
-        code_count, earliest = touched.agg(F.count("*"), F.min("since")).first()
-        if not code_count:
-            return
-        touched = broadcast_if_small(touched, code_count)
-        # A replayed batch appends its entries again, and the merge reduces them to one.
-        self.entries.append(distinct_entries(batch, spec).select(*_ENTRIES.names))
-        recent = self.entries.read_range(earliest, date.max)
-        replayed = lookup(recent, touched, spec.keys, "inner").where(F.col(DAY) >= F.col("since"))
-        kept = rewind(self.history.read(), touched, spec)
-        self.history.replace(merge_history(kept, replayed, spec).history)
+        revise_history_in(self.history, self.entries, batch, _NUMBERED_HISTORY)
 
 
 class LoadQuality(StreamJob):

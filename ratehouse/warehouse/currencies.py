@@ -1,12 +1,21 @@
 """How quotes meet the dimension. The fact holds a currency's code, not its surrogate key."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 from ratehouse.operators.validity import HistorySpec, current_versions, with_version
-from ratehouse.schemas import NAME_COLUMNS
+from ratehouse.schemas import NAME_COLUMNS, table_schema
 
 CURRENCY = HistorySpec(keys=("currency_code",), tracked=NAME_COLUMNS, id_column="currency_id")
 
+# What a day said about a currency, as streams keep it in order to revise a history.
+ENTRIES = table_schema(
+    currency_code=T.LongType(),
+    effective_date=T.DateType(),
+    **dict.fromkeys(NAME_COLUMNS, T.StringType()),
+    seen=T.LongType(),
+)
+
 
 def with_currency(quotes: DataFrame, dimension: DataFrame, *columns: str) -> DataFrame:
     """Add ``columns`` of the version that each quote's currency had on its closing date."""

@@ -45,10 +45,8 @@ class Warehouse:
             keys=schemas.QUOTE_KEY,
             defaults={"processed_at": f"convert_timezone('{MARKET_ZONE}', localtimestamp())"},
         )
-        self.file_log = self._log("file_log", schemas.FILE_LOG, ["run_date", "fetch_id", "verdict"])
-        self.quarantine = self._log(
-            "quarantine", schemas.QUARANTINE, ["run_date", "fetch_id", "line_no"]
-        )
+        self.file_log = self._file_log("file_log", schemas.FILE_LOG, "verdict")
+        self.quarantine = self._file_log("quarantine", schemas.QUARANTINE, "line_no")
         self.keyless_rows = self._log("keyless_rows", schemas.STAGING, schemas.STAGING.names)
         self.backdated_changes = self._log(
             "backdated_changes",
@@ -99,6 +97,10 @@ class Warehouse:
     def _log(self, name: str, schema: StructType, keys: list[str]) -> Table:
         return self._table(Table, name, schema, area=STAGING_SCHEMA, keys=keys)
 
+    def _file_log(self, name: str, schema: StructType, last_key: str) -> DayTable:
+        keys = ["run_date", "fetch_id", last_key]
+        return self._table(DayTable, name, schema, area=STAGING_SCHEMA, keys=keys, day="run_date")
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A warehouse at a new place in the shared folder, with nothing created yet."""

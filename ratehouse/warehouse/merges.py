@@ -1,32 +1,47 @@
 """The keyed upsert and the type-2 merge, applied to stored tables."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.functions.times import on_days
 from ratehouse.operators.constraints import all_filled
-from ratehouse.operators.history import merge_history
+from ratehouse.operators.history import DAY, distinct_entries, merge_history, revise_history
+from ratehouse.operators.joins import broadcast_if_small
 from ratehouse.operators.upsert import OnConflict, upsert
 from ratehouse.operators.validity import HistorySpec
+from ratehouse.session import pin
 from ratehouse.warehouse.tables import DayTable, VersionedTable
 
 
 @dataclass(frozen=True)
 class UpsertReport:
-    """How many rows of a batch were applied, and how many were dropped for lack of a key."""
+    """How many rows of a batch were applied, and how many were dropped for lack of a key.
+
+    If asked for, ``explained`` is the whole table afterwards, with the ``action`` and the
+    ``ignored_rows`` of :func:`ratehouse.operators.upsert.upsert`.
+    """
 
     applied_rows: int = 0
     dropped_rows: int = 0
+    explained: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 @dataclass(frozen=True)
 class HistoryReport:
-    """How many versions a merge opened, and how many stored ones it closed."""
+    """How many versions a merge opened, and how many stored ones it closed.
+
+    ``ids()`` gives the id that the merge found or made for each entry that it applied.
+    """
 
     opened_versions: int = 0
     closed_versions: int = 0
+    ids: Callable[[], DataFrame] | None = field(
+        default=None, compare=False, repr=False, kw_only=True
+    )
 
 
 def upsert_into(
@@ -34,28 +49,35 @@ def upsert_into(
     batch: DataFrame,
     order: Sequence[str],
     on_conflict: OnConflict = OnConflict.UPDATE,
+    explain: bool = False,
 ) -> UpsertReport:
-    """Upsert ``batch`` on the table's keys.
+    """Upsert ``batch`` on the table's keys, computing the merge once.
 
     Of a day table, only the batch's days are rewritten, and none if conflicts are ignored.
     """
-    keyed = all_filled(table.keys)
+    keyed, by_day = all_filled(table.keys), isinstance(table, DayTable)
     counts = [F.count_if(keyed), F.count_if(~keyed)]
-    if isinstance(table, DayTable):
-        applied, dropped, days = batch.agg(
-            *counts, F.collect_set(F.when(keyed, F.col(table.day)))
-        ).first()
-        stored = table.read_days(days)
+    if by_day:
+        table.recover()
+        batch_days = F.collect_set(F.when(keyed, F.col(table.day)))
+        applied, dropped, days = batch.agg(*counts, batch_days).first()
+        is_touched = on_days(table.day, days)
     else:
         applied, dropped = batch.agg(*counts).first()
-        stored = table.read()
-    if applied:
-        merged = upsert(stored, batch, table.keys, order, on_conflict)
-        if on_conflict == OnConflict.IGNORE and isinstance(table, DayTable):
-            table.append(merged.where(F.col("action") == "inserted").select(*stored.columns))
-        else:
-            table.replace(merged)
-    return UpsertReport(applied, dropped)
+        is_touched = F.lit(True)
+    merged = upsert(table.read().where(is_touched), batch, table.keys, order, on_conflict)
+    if explain:
+        merged = pin(merged)
+    if applied and by_day and on_conflict == OnConflict.IGNORE:
+        table.append(merged.where(F.col("action") == "inserted").select(*table.schema.names))
+    elif applied:
+        table.replace(merged)
+    if not explain:
+        return UpsertReport(applied, dropped)
+    untouched = table.read().where(~is_touched).withColumns(
+        {"action": F.lit("kept"), "ignored_rows": F.lit(0)}
+    )
+    return UpsertReport(applied, dropped, untouched.unionByName(merged))
 
 
 def merge_history_into(
@@ -66,7 +88,29 @@ def merge_history_into(
 ) -> HistoryReport:
     """Merge ``observations`` into a stored history. Nothing is written if nothing changes."""
     merge = merge_history(table.read(), observations, spec, days)
-    report = HistoryReport(merge.opened.count(), merge.closed.count())
-    if report != HistoryReport():
-        table.replace(merge.history)
-    return report
+    versions = pin(merge.versions)
+    counts = (F.count_if(F.col("change") == change) for change in ("opened", "closed"))
+    opened, closed = versions.agg(*counts).first()
+    if opened or closed:
+        table.replace(versions)
+    return HistoryReport(opened, closed, ids=merge.resolve)
+
+
+def revise_history_in(
+    table: VersionedTable, entries: DayTable, observations: DataFrame, spec: HistorySpec
+) -> None:
+    """Add ``observations`` of any days to ``entries``, and bring a stored history in line.
+
+    Each key is replayed from the earliest day that the batch has for it, so a batch that comes in
+    order reads no older day. Nothing is written to the history if nothing changes.
+    """
+    touched = observations.groupBy(*spec.keys).agg(F.min(DAY).alias("since"))
+    key_count, earliest = touched.agg(F.count("*"), F.min("since")).first()
+    if not key_count:
+        return
+    # A repeated batch appends its entries again, and the merge reduces them to one.
+    entries.append(distinct_entries(observations, spec).select(*entries.schema.names))
+    stored, recent = table.read(), entries.read_range(earliest, date.max)
+    revised = pin(revise_history(stored, recent, broadcast_if_small(touched, key_count), spec))
+    if not revised.exceptAll(stored).isEmpty():
+        table.replace(revised)

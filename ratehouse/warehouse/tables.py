@@ -6,7 +6,9 @@ assumes one writer per table at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from collections import deque
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from pathlib import PurePosixPath
@@ -19,7 +21,6 @@ from ratehouse.folders import Folder
 from ratehouse.functions.times import on_days, within
 from ratehouse.operators.constraints import enforce_keys
 from ratehouse.operators.joins import lookup
-from ratehouse.session import session_setting
 
 
 @dataclass(frozen=True)
@@ -52,13 +53,16 @@ class Table:
 
     def record(self, rows: DataFrame) -> None:
         """Append the rows whose key is new, so that a repeated run logs nothing twice."""
-        self.append(lookup(rows.select(*self.schema.names), self.read(), self.keys, "left_anti"))
+        self._append_absent(rows, self.read())
 
     def check(self, rows: DataFrame) -> None:
         """Raise if ``rows`` break the table's key or lack a required value."""
         if self.keys:
             enforce_keys(rows, self.keys, self.required)
 
+    def _append_absent(self, rows: DataFrame, stored: DataFrame) -> None:
+        self.append(lookup(rows.select(*self.schema.names), stored, self.keys, "left_anti"))
+
     def _register(self, location: str, layout: str = "") -> bool:
         """Enter the table in the catalog; false if it was there."""
         if self.spark.catalog.tableExists(self.name):
@@ -97,6 +101,8 @@ class DayTable(Table):
 
     day: str = "close_date"
 
+    DUE = "_DUE"
+
     def create(self) -> None:
         has_data = Folder(self.spark, self.location).exists()
         layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.day})"
@@ -115,20 +121,52 @@ class DayTable(Table):
         """The rows of the given days."""
         return self.read().where(on_days(self.day, days))
 
+    def append(self, rows: DataFrame) -> None:
+        self.recover()
+        super().append(rows)
+
+    def record_days(self, rows: DataFrame, days: Sequence[date]) -> None:
+        """:meth:`record` for rows of the given days, without reading any other day."""
+        self._append_absent(rows, self.read_days(days))
+
     def replace(self, rows: DataFrame) -> None:
         """Check ``rows`` and let them replace the days that they are dated; other days stay.
 
-        No day changes until every task has succeeded. No rows replace nothing.
+        The rows are computed once, into a folder beside the table that stays until every day is
+        swapped. If the application dies among the swaps, :meth:`recover` finishes them from there.
         """
-        self.check(rows)
-        self._insert("OVERWRITE", rows.select(*self.schema.names))
+        self.recover()
+        pending, name = self._pending(), uuid.uuid4().hex
+        remove = pending.claim(name)
+        try:
+            saved = rows.select(*self.schema.names).to(self.schema)
+            saved.write.mode("append").parquet(f"{pending.location}/{name}")
+            self.check(self._saved(name))
+        except Exception:
+            remove()
+            raise
+        pending.touch(f"{name}/{self.DUE}")
+        self._swap_in(name)
+        remove()
+
+    def recover(self) -> None:
+        """Finish a replacement that was interrupted. Every write begins with this."""
+        for mark in self._pending().glob(f"*/{self.DUE}"):
+            self._swap_in(mark.split("/")[0])
+
+    def _pending(self) -> Folder:
+        return Folder(self.spark, f"{self.location}.pending")
+
+    def _saved(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.location}.pending/{name}")
+
+    def _swap_in(self, name: str) -> None:
+        self._insert("OVERWRITE", self._saved(name))
+        self._pending().rename(f"{name}/{self.DUE}", f"{name}/_SWAPPED")
 
     def _insert(self, how: str, rows: DataFrame, *clustering: str) -> None:
-        # Rebalancing gives a small day one file and splits a large one. Opening a file costs more
-        # than a small day's bytes suggest, so many small days are not merged into a single task.
-        smallest_task = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        with session_setting(rows.sparkSession, smallest_task, "4k"):
-            super()._insert(how, rows, self.day, *clustering)
+        # Rebalancing gives a small day one file and splits a large one.
+        super()._insert(how, rows, self.day, *clustering)
 
 
 @dataclass(frozen=True)
@@ -136,9 +174,13 @@ class VersionedTable(Table):
     """A table that is replaced as a whole, all or nothing.
 
     Each version is a numbered folder. It counts once it is written, checked and marked, and only
-    then does the catalog point to it. Older versions stay for running readers and for audits.
+    then does the catalog point to it. Older versions stay for running readers and for audits;
+    only a job that publishes more than ``kept_versions`` in one run removes its own oldest ones.
     """
 
+    kept_versions: int = 10
+    _removers: deque[Callable[[], None]] = field(default_factory=deque, repr=False)
+
     PUBLISHED = "_PUBLISHED"
 
     def create(self) -> None:
@@ -153,10 +195,14 @@ class VersionedTable(Table):
         numbers = [int(name.removeprefix("v")) for name in folder.glob("v[0-9]*")]
         version = self._version_name(max(numbers, default=0) + 1)
         path = f"{self.location}/{version}"
-        rows.select(*self.schema.names).to(self.schema).write.parquet(path)
+        remove = folder.claim(version)
+        rows.select(*self.schema.names).to(self.schema).write.mode("append").parquet(path)
         self.check(self.spark.read.schema(self.schema).parquet(path))
         folder.touch(f"{version}/{self.PUBLISHED}")
         self._point_to(version)
+        self._removers.append(remove)
+        if len(self._removers) > max(self.kept_versions, 1):
+            self._removers.popleft()()
 
     def _point_to(self, version: str) -> None:
         location = Folder(self.spark, f"{self.location}/{version}").absolute_location

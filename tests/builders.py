@@ -63,7 +63,13 @@ def quote_line(day: date, code: int, symbol: str = "AAA", rate: str = "1,0") ->
 def deliver(landing: Path, day: date, fetch_id: int, lines: Iterable[str]) -> Path:
     """Put a file in the landing folder, fetched ``fetch_id`` minutes after 17:00 UTC of its day."""
     fetched_at = datetime(day.year, day.month, day.day, 17) + timedelta(minutes=fetch_id)
-    path = landing / f"{day:%Y%m%d}_{fetch_id}_{fetched_at:%Y%m%dT%H%M%S}Z" / f"{day:%Y%m%d}.csv"
-    path.parent.mkdir()
+    folder = landing / f"{day:%Y%m%d}" / f"{fetch_id}_{fetched_at:%Y%m%dT%H%M%S}Z"
+    folder.mkdir(parents=True)
+    path = folder / f"{day:%Y%m%d}.csv"
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
     return path
+
+
+def data_files(table, pattern: str = "*") -> set[Path]:
+    """The files of a table's days or versions whose folder matches ``pattern``."""
+    return set(Path(table.location).glob(f"{pattern}/*.parquet"))

@@ -21,19 +21,28 @@ def test_from_the_publisher_to_a_report(spark, tmp_path, capsys):
     snapshot = f"--snapshot={tmp_path / 'snapshot'}"
     commands = [
         ["fetch", landing, base_url, "--first=2025-06-01", "--last=2025-06-05"],
-        ["arrivals", landing, "--first=2025-06-02"],
+        [
+            "arrivals",
+            landing,
+            "--first=2024-01-01",
+            "--last=2025-12-31",
+            f"--output={tmp_path}/days",
+        ],
         ["backfill", landing, *warehouse, "--first=2025-06-01", "--last=2025-06-03"],
         ["daily", landing, *warehouse, "--day=2025-06-05"],
         ["stream", landing, *warehouse],
         ["load-staged", *warehouse, "--first=2025-06-02"],
         ["rebuild-dimension", *warehouse],
-        ["check", *warehouse],
+        ["repair-dimension", *warehouse],
+        ["check", *warehouse, f"--output={tmp_path}/views"],
         ["snapshot", *warehouse, snapshot],
         ["query", "daily_rate_change", snapshot, f"--output={tmp_path / 'changes'}"],
     ]
     assert [main(command) for command in commands] == [0] * len(commands)
 
     assert "fact_rows_per_day" in capsys.readouterr().out
+    assert pq.read_table(tmp_path / "days").num_rows == 731
+    assert pq.read_table(tmp_path / "views" / "fact_rows_per_day").num_rows == 3
     changes = spark.read.parquet(str(tmp_path / "changes"))
     assert bag(changes.selectExpr("close_date", "round(relative_change, 9) AS change")) == bag(
         [(june(2), None), (june(3), 0.1), (june(5), -0.2)]

@@ -2,12 +2,24 @@
 
 from datetime import datetime
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from ratehouse import schemas
-from ratehouse.sources.database import trial_database
-from tests.builders import bag, frame, june
+from ratehouse.cli import main
+from ratehouse.plans.database_loads import load_staged_in_database, stage_files_in_database
+from ratehouse.sources.database import Database, trial_database
+from tests.builders import bag, deliver, frame, june, named_rows, quote_line, sell_rates
+
 
+@pytest.fixture
+def database(spark):
+    with trial_database(spark) as trial:
+        yield trial
+    assert not trial.staging.exists()
 
-def test_rows_survive_the_database_and_only_the_range_comes_back(spark):
+
+def test_rows_survive_the_database_and_only_the_range_comes_back(spark, database):
     rates = ("999999999.999999", "0.000001", "0", "-1.5")
     in_range = [
         (1, june(2), 2**60, " a\t ", "é\U0001f4b1" * 20_000, *rates, datetime(2025, 3, 9, 2, 30)),
@@ -17,11 +29,71 @@ def test_rows_survive_the_database_and_only_the_range_comes_back(spark):
     ]
     outside = frame(spark, schemas.STAGING, [(3, june(1)), (4, june(4)), (5, None)])
     inside = frame(spark, schemas.STAGING, in_range)
-    database = trial_database(spark)
-    database.append(outside)
-    database.append(inside.select(*reversed(inside.columns)))
+    database.staging.append(outside)
+    database.staging.append(inside.select(*reversed(inside.columns)))
 
-    extracted = database.extract(spark, june(2), june(3))
+    extracted = database.staging.read_range(june(2), june(3))
     assert extracted.dtypes == inside.dtypes
     assert bag(extracted) == bag(inside)
-    assert database.extract(spark, june(10), june(11)).isEmpty()
+    assert database.staging.read_range(june(10), june(11)).isEmpty()
+
+
+def test_staging_a_day_twice_leaves_one_copy_and_other_days_alone(spark, database, landing):
+    database.staging.append(named_rows(spark, [(june(2), 9), (june(3), 9), (None, 9)]))
+    deliver(landing, june(2), 1, [quote_line(june(2), 1), quote_line(june(3), 2)])
+    deliver(landing, june(3), 2, ["a line that is made up to be broken"])
+    for _ in range(2):
+        staged = stage_files_in_database(database, str(landing), june(1), june(5))
+    assert bag(
+        database.staging.read(), *schemas.QUOTE_KEY
+    ) == bag([(june(2), 1), (june(3), 9), (None, 9)])
+    assert bag(staged.set_aside, "reason") == bag([("off_date",), ("field_count",)])
+    with pytest.raises(ValueError, match="run dates"):
+        stage_files_in_database(database, str(landing), None, None)
+
+
+def test_a_task_that_runs_again_after_its_commit_doubles_no_row(spark, database, monkeypatch):
+    upload, repeats = Database.upload, iter([2, 1])
+
+    def upload_with_a_repeated_task(self, rows, table):
+        for _ in range(next(repeats)):
+            upload(self, rows, table)
+
+    monkeypatch.setattr(Database, "upload", upload_with_a_repeated_task)
+    rows = named_rows(spark, [(june(2), 1), (june(2), 2)])
+    database.staging.append(rows)
+    assert bag(database.staging.read()) == bag(rows)
+
+
+def test_a_replacement_that_breaks_the_key_changes_nothing(spark, database):
+    stored = sell_rates(spark, [(june(2), 1, 1)])
+    database.fact.append(stored)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        database.fact.replace(sell_rates(spark, [(june(2), 1, 2)] * 2), on=schemas.QUOTE_KEY)
+    assert bag(database.fact.read()) == bag(stored)
+
+
+def test_a_warehouse_load_returns_its_ids_and_can_be_repeated(spark, database):
+    database.dimension.append(
+        frame(spark, schemas.DIMENSION, [(7, 1, "A", "X", june(2), None, True)])
+    )
+    database.fact.append(sell_rates(spark, [(june(3), 1, 5), (june(3), 2, 6)]))
+    names = {1: "OLD", 3: "X", 4: "Y", 5: "Y", 6: "X"}
+    staged = named_rows(spark, [(None, 1), *((june(day), 1, "A", names[day]) for day in names)])
+
+    load = load_staged_in_database(database, staged, june(1), june(9))
+    assert bag(load.ids, "effective_date", "currency_id", "is_new") == bag(
+        [(june(3), 7, False), (june(4), 8, True), (june(5), 8, False), (june(6), 9, True)]
+    )
+    assert (load.keyless_rows.count(), load.backdated_changes.count()) == (1, 1)
+    once = bag(database.dimension.read()), bag(database.fact.read())
+    assert bag(database.fact.read(), "sell_rate") == bag([(None,)] * 5 + [(6,)])
+    assert load_staged_in_database(database, staged, june(1), june(9)).written_versions == 0
+    assert (bag(database.dimension.read()), bag(database.fact.read())) == once
+
+
+def test_the_command_line_loads_files_into_the_database(database, landing):
+    deliver(landing, june(2), 1, [quote_line(june(2), 1)])
+    where = [f"--url={database.url}", f"--table-prefix={database.prefix}", "--text-type=CLOB"]
+    assert main(["database-load", *where, f"--landing={landing}", "--first=2025-06-02"]) == 0
+    assert database.dimension.read().count() == database.fact.read().count() == 1

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratehouse import schemas
-from ratehouse.operators.history import merge_history, resolve_ids, rewind
+from ratehouse.operators.history import merge_history, rewind
 from ratehouse.operators.validity import history_issues
 from ratehouse.plans import dimension
 from ratehouse.plans.dimension import DimensionReport, observed_currencies
@@ -50,9 +50,12 @@ def test_day_by_day_gives_the_same_history(spark, warehouse):
 
 def test_an_unguarded_replay_of_two_variants_adds_versions(spark):
     replay = merge(spark, THEIR_HISTORY, THREE_DAYS[6:])
-    assert bag(replay.closed) == bag([(8, 20, "A", "BBX", june(27), june(26), False)])
-    assert bag(replay.opened, "currency_id", "symbol", "is_current") == bag(
-        [(9, "BBB", False), (10, "BBX", True)]
+    assert bag(replay.changes) == bag(
+        [
+            (8, 20, "A", "BBX", june(27), june(26), False, "closed"),
+            (9, 20, "A", "BBB", june(27), june(26), False, "opened"),
+            (10, 20, "A", "BBX", june(27), None, True, "opened"),
+        ]
     )
 
 
@@ -96,18 +99,15 @@ def test_catching_up_equals_the_guarded_model_and_can_be_repeated(spark, warehou
         assert bag(warehouse.dimension.read()) == bag(expected)
 
 
-def test_each_entry_resolves_to_the_id_of_its_turn(spark):
+@pytest.mark.parametrize("days", [1, 5])
+def test_each_entry_resolves_to_the_id_of_its_turn(spark, days):
     random = Random(2)
-    stored, rows = random_versions(random, 400, 80), random_sightings(random, 250, 100, days=1)
+    stored, rows = random_versions(random, 400, 80), random_sightings(random, 250, 100, days=days)
     entries = by_hand.entries_in_turn(rows)
     _, resolved = by_hand.merge_in_turn(stored, entries)
-    ids = resolve_ids(
-        observed_currencies(named_rows(spark, rows)),
-        frame(spark, schemas.DIMENSION, stored),
-        merge(spark, stored, rows).opened,
-        CURRENCY,
-    )
-    assert bag(ids) == bag((*entry[1:], *found) for entry, found in zip(entries, resolved))
+    ids = merge(spark, stored, rows).ids
+    columns = ("effective_date", "currency_code", *schemas.NAME_COLUMNS, "currency_id", "is_new")
+    assert bag(ids, *columns) == bag((*entry, *found) for entry, found in zip(entries, resolved))
 
 
 def test_rewinding_reopens_what_was_current_before_the_day(spark):
@@ -129,7 +129,7 @@ def test_the_version_of_a_day_is_the_highest_valid_id(spark):
 
 def test_one_code_may_have_most_of_a_days_entries(spark):
     rows = [(june(2), 1 if n % 3 else n, "A", f"S{n}") for n in range(3, 30_000)]
-    opened = merge(spark, [], rows).opened
+    opened = merge(spark, [], rows).changes
     assert opened.count() == len(rows)
     assert opened.where(F.expr("symbol <> concat('S', currency_id + 2)")).isEmpty()
     assert bag(opened.where("is_current AND currency_code = 1"), "symbol") == bag([("S29999",)])

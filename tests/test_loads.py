@@ -125,12 +125,16 @@ def test_a_daily_load_writes_nothing_without_a_good_file(warehouse, week):
     assert not any(contents(warehouse).values())
 
 
-def test_a_daily_load_fails_until_all_parts_of_its_file_are_there(warehouse, landing):
-    (landing / "20250602.csv.1-of-2").write_text(quote_line(june(2), 1))
-    with pytest.raises(RejectedFileError, match="lacks a part"):
-        load_day(warehouse, str(landing), june(2))
-    (landing / "20250602.csv.2-of-2").write_text(quote_line(june(2), 2))
-    assert load_day(warehouse, str(landing), june(2)).fact == UpsertReport(2)
+def test_a_retry_after_midnight_adds_no_version(warehouse, week):
+    first = load_day(warehouse, week, june(3), lambda: datetime(2025, 6, 4, 2, 58, tzinfo=UTC))
+    assert bag(first.dimension.ids(), "symbol", "currency_id") == bag([("B", 1), ("C", 2)])
+    once = bag(warehouse.dimension.read())
+    load_day(warehouse, week, june(3), lambda: datetime(2025, 6, 4, 3, 3, tzinfo=UTC))
+    assert bag(warehouse.dimension.read()) == once
+
+
+def test_a_landing_folder_that_does_not_exist_is_skipped(warehouse, tmp_path):
+    assert load_day(warehouse, str(tmp_path / "not yet"), june(2)) == LoadReport()
 
 
 def test_a_backdated_name_does_not_keep_its_rates_out_of_the_fact(spark, warehouse):

@@ -12,14 +12,15 @@ from ratehouse import schemas
 from ratehouse.operators.upsert import upsert
 from ratehouse.reports.costs import cost_invoices
 from ratehouse.reports.moves import daily_changes
-from ratehouse.sources.landing import stream_lines
+from ratehouse.sources.landing import stream_deliveries
 from ratehouse.streaming.import_costs import ImportCosts
-from ratehouse.streaming.incremental_load import IncrementalLoad
+from ratehouse.streaming.incremental_load import IncrementalLoad, RevisingLoad
 from ratehouse.streaming.job import read_arrivals
 from ratehouse.streaming.rate_alerts import RateMoveAlerts
 from ratehouse.streaming.staged_rows import CurrencyHistory, FactUpsert, LoadQuality
+from ratehouse.warehouse.layout import scratch_warehouse
 from tests import models_by_hand as by_hand
-from tests.builders import arrow_table, bag, deliver, frame, june, quote_line
+from tests.builders import arrow_table, bag, data_files, deliver, frame, june, quote_line
 from tests.random_tables import random_snapshot
 
 TABLES = random_snapshot(Random(11))
@@ -63,12 +64,12 @@ def feed_shuffled(feed):
 def test_fact_upsert(spark, warehouse, feed_shuffled):
     stored = frame(spark, schemas.FACT, TABLES["closing_quotes"])
     job = FactUpsert(warehouse)
-    job.fact.append(stored)
+    warehouse.fact.append(stored)
     feed_shuffled(job, schemas.STAGING, TABLES["staged_quotes"])
 
     staged = frame(spark, schemas.STAGING, TABLES["staged_quotes"])
     expected = upsert(stored, staged, schemas.QUOTE_KEY, ["seq"])
-    assert bag(job.fact.read(), *stored.columns) == bag(expected, *stored.columns)
+    assert bag(warehouse.fact.read()) == bag(expected, *stored.columns)
 
 
 def test_currency_history(warehouse, feed_shuffled):
@@ -136,7 +137,8 @@ def test_a_late_quote_withdraws_the_alert_after_it(warehouse, feed):
 
 def test_import_costs(spark, warehouse, feed_shuffled):
     fact = frame(spark, schemas.FACT, TABLES["closing_quotes"])
-    job = ImportCosts(warehouse, fact)
+    warehouse.fact.append(fact)
+    job = ImportCosts(warehouse)
     feed_shuffled(job, schemas.INVOICES, TABLES["import_invoices"])
 
     costed = cost_invoices(frame(spark, schemas.INVOICES, TABLES["import_invoices"]), fact)
@@ -150,7 +152,7 @@ def test_import_costs(spark, warehouse, feed_shuffled):
 
 def test_incremental_load(spark, warehouse, landing):
     def run():
-        IncrementalLoad(warehouse).drain(stream_lines(spark, str(landing)))
+        IncrementalLoad(warehouse).drain(stream_deliveries(spark, str(landing)))
 
     def rates(day, codes, rate):
         return [quote_line(day, code, rate=rate) for code in codes]
@@ -172,7 +174,100 @@ def test_incremental_load(spark, warehouse, landing):
     assert bag(warehouse.staging.read(), "close_date", "sell_rate") == bag(
         [(june(3), 3), (june(2), 5)]
     )
-    assert bag(warehouse.dimension.read()) == bag([(1, 1, "A", "AAA", june(3), None, True)])
+    assert bag(warehouse.dimension.read()) == bag(
+        (code, code, "A", "AAA", june(3), None, True) for code in (1, 2, 3)
+    )
     assert bag(warehouse.backdated_changes.read(), "symbol") == bag([("OLD",)])
     assert bag(warehouse.quarantine.read(), "fetch_id", "reason") == bag([(4, "field_count")])
     assert warehouse.file_log.read().count() == 5
+
+
+def test_one_batch_and_several_give_the_same_dimension(spark, warehouse, landing):
+    deliveries = [{1: "A", 2: "A"}, {1: "B"}, {3: "A", 1: "A"}]
+    for fetch_id, names in enumerate(deliveries, start=1):
+        deliver(landing, june(2), fetch_id, [quote_line(june(2), *name) for name in names.items()])
+        IncrementalLoad(warehouse).drain(stream_deliveries(spark, str(landing)))
+    at_once = scratch_warehouse(spark)
+    IncrementalLoad(at_once).drain(stream_deliveries(spark, str(landing)))
+
+    assert bag(at_once.dimension.read()) == bag(warehouse.dimension.read())
+    quotes = IncrementalLoad(at_once).loaded_quotes()
+    assert bag(quotes, "currency_code", "symbol") == bag([(1, "A"), (2, "A"), (3, "A")])
+
+
+def test_a_file_whose_parts_straddle_a_stop_loads_in_full(spark, warehouse, landing):
+    file = landing / "20250602" / "1_20250602T170000Z" / "20250602.csv"
+    file.mkdir(parents=True)
+    (file / "part-000001").write_text(quote_line(june(2), 1))
+    IncrementalLoad(warehouse).drain(stream_deliveries(spark, str(landing)))
+    assert warehouse.file_log.read().isEmpty()
+    (file / "part-000002").write_text(quote_line(june(2), 2))
+    file.with_suffix(".csv.done").write_text("2 lines")
+    IncrementalLoad(warehouse).drain(stream_deliveries(spark, str(landing)))
+    assert bag(warehouse.staging.read(), "seq", "currency_code") == bag([(1, 1), (2, 2)])
+
+
+def test_late_files_revise_the_dimension_and_leave_other_ids_alone(spark, warehouse, landing):
+    def arrive(day, fetch_id, names):
+        deliver(landing, day, fetch_id, [quote_line(day, *name) for name in names.items()])
+
+    job = RevisingLoad(warehouse)
+    arrive(june(2), 2, {1: "A"})
+    arrive(june(4), 4, {1: "C", 2: "X"})
+    job.drain(stream_deliveries(spark, str(landing)))
+    arrive(june(2), 1, {2: "W"})
+    arrive(june(3), 3, {1: "B"})
+    job.drain(stream_deliveries(spark, str(landing)))
+    forget_last_commit(job)
+    job.drain(stream_deliveries(spark, str(landing)))
+
+    assert bag(
+        warehouse.dimension.read(), "currency_id", "symbol", "valid_from", "valid_to"
+    ) == bag(
+        [
+            (1, "A", june(2), june(2)),
+            (2, "C", june(4), None),
+            (3, "X", june(4), None),
+            (4, "W", june(2), june(3)),
+            (5, "B", june(3), june(3)),
+        ]
+    )
+    assert bag(job.loaded_quotes(), "symbol", "fetch_id", "staged_rows") == bag(
+        [("A", 2, 1), ("W", 1, 0), ("B", 3, 1), ("C", 4, 1), ("X", 4, 1)]
+    )
+
+
+def test_a_late_quote_rewrites_only_its_day_and_that_of_its_successor(warehouse, feed):
+    job = RateMoveAlerts(warehouse)
+    quotes = [(june(day), 1, None, 1) for day in range(1, 10)]
+    feed(job, schemas.FACT, quotes + [(june(day), 2, None, 1) for day in (1, 5, 8)])
+    before = data_files(job.moves)
+    feed(job, schemas.FACT, [(june(2), 2, None, 9)])
+    rewritten = {file.parent.name for file in before - data_files(job.moves)}
+    assert rewritten == {"close_date=2025-06-02", "close_date=2025-06-05"}
+
+
+def test_a_batch_that_changes_no_version_writes_no_history(warehouse, feed):
+    job = CurrencyHistory(warehouse)
+    feed(job, schemas.STAGING, [(1, june(2), 10, "A", "AAA")])
+    before = data_files(job.history)
+    feed(job, schemas.STAGING, [(2, june(3), 10, "A", "AAA"), (3, june(2), 10, "A", "AAA")])
+    assert data_files(job.history) == before
+
+
+def test_invoices_open_no_unrelated_day_and_see_corrected_rates(spark, warehouse, feed):
+    def invoice(number, day):
+        feed(job, schemas.INVOICES, [(number, 1, 10, june(day), None, 1, 100)])
+
+    warehouse.fact.append(
+        frame(spark, schemas.FACT, [(june(1), 10, None, 2), (june(9), 10, None, 7)])
+    )
+    job = ImportCosts(warehouse)
+    invoice(1, 3)
+    for file in data_files(warehouse.fact):
+        # Made up for the test: any scan of these days would now fail.
+        file.write_bytes(b"x" * file.stat().st_size)
+    invoice(2, 5)
+    warehouse.fact.append(frame(spark, schemas.FACT, [(june(4), 10, None, 3)]))
+    invoice(3, 5)
+    assert bag(job.totals.read()) == bag([(june(3), 1, 0, 200), (june(5), 2, 0, 500)])

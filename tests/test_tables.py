@@ -1,6 +1,5 @@
 import uuid
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +11,8 @@ from ratehouse.operators.constraints import ConstraintError
 from ratehouse.plans.fact import upsert_quotes
 from ratehouse.warehouse.layout import Warehouse
 from ratehouse.warehouse.merges import UpsertReport
-from tests.builders import bag, frame, june, sell_rates
+from ratehouse.warehouse.tables import DayTable, VersionedTable
+from tests.builders import bag, data_files, frame, june, sell_rates
 
 VERSION = (1, 10, "A", "AAA", june(2), None, True)
 
@@ -24,10 +24,6 @@ def reopened(warehouse):
     return fresh
 
 
-def data_files(table, pattern="*"):
-    return set(Path(table.location).glob(f"{pattern}/*.parquet"))
-
-
 def test_defaults_fill_absent_columns_but_not_nulls(spark, warehouse):
     warehouse.dimension.append(frame(spark, "valid_from date, currency_id long", [(june(2), 1)]))
     warehouse.fact.append(frame(spark, "currency_code long, close_date date", [(1, june(2))]))
@@ -98,3 +94,42 @@ def test_a_day_with_a_broken_key_is_not_published(spark, warehouse):
     with pytest.raises(ConstraintError, match="duplicate_key"):
         upsert_quotes(warehouse, frame(spark, schemas.STAGING, [(1, june(2), 20)]))
     assert bag(warehouse.fact.read()) == bag(doubled)
+
+
+def test_a_stop_in_the_middle_of_swapping_a_day_loses_no_row(spark, warehouse):
+    warehouse.fact.append(sell_rates(spark, [(june(2), 10, 1)]))
+    batch = frame(spark, schemas.STAGING, [(1, june(2), 20)])
+
+    def die_with_the_old_day_gone(table, name):
+        for file in data_files(table):
+            file.unlink()
+        raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(DayTable, "_swap_in", die_with_the_old_day_gone)
+        upsert_quotes(warehouse, batch)
+    restarted = reopened(warehouse)
+    upsert_quotes(restarted, batch)
+    upsert_quotes(restarted, frame(spark, schemas.STAGING, [(2, june(2), 30)]))
+    restarted.fact.recover()
+    assert bag(restarted.fact.read(), "currency_code") == bag([(10,), (20,), (30,)])
+
+
+def test_an_upsert_computes_its_merge_once(spark, warehouse):
+    warehouse.fact.append(sell_rates(spark, [(june(2), 10, 1), (june(3), 10, 1)]))
+    reads = spark.sparkContext.accumulator(0)
+    counted_seq = F.udf(lambda seq: reads.add(1) or seq, "long")
+    batch = frame(spark, schemas.STAGING, [(1, june(2), 10)]).withColumn("seq", counted_seq("seq"))
+    upsert_quotes(warehouse, batch)
+    explained = upsert_quotes(warehouse, batch, explain=True).explained
+    assert bag(explained, "close_date", "action") == bag([(june(2), "updated"), (june(3), "kept")])
+    assert reads.value == 2
+
+
+def test_a_job_expires_only_the_versions_that_it_published_itself(spark, warehouse):
+    rows = frame(spark, schemas.DIMENSION, [VERSION])
+    warehouse.add_table(VersionedTable, "often", rows.schema).replace(rows)
+    table = warehouse.add_table(VersionedTable, "often", rows.schema, kept_versions=2)
+    for _ in range(3):
+        table.replace(rows)
+    assert {int(file.parent.name[1:]) for file in data_files(table)} == {1, 3, 4}
