@@ -31,8 +31,9 @@ def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     A span has a ``kind`` and counts code points from ``start`` up to ``end``, which hold for the
     old text and the new. Numbers keep their separators and are linked whatever those are; dates
     are linked across their formats, and read day first unless the year leads. What fails
-    validation stays. Where matches overlap, the kind that ``_FORMATS`` lists first wins. A null
-    text stays null and has no spans.
+    validation stays, except a number with a card's issuer and length but a wrong check digit: that
+    is one slip from a real card, and becomes another such number. Where matches overlap, the kind
+    that ``_FORMATS`` lists first wins. A null text stays null and has no spans.
     """
     formats = [
         (kind, re.compile(pattern, re.ASCII), replace, Feistel(key, kind))
@@ -144,16 +145,17 @@ _FORMATS = (
         r"(?<!\d\.)\b(\d{13,19}|\d{4}([ -])(?:\d{4}\2\d{4}\2\d{4}|\d{6}\2\d{4,5}))\b",
         _symbols(has_luhn_digit, kept=1),
     ),
+    (
+        "mistyped_card",
+        r"(?<!\d\.)\b((?=4|5[1-5]|6011)\d{4}([ -]?)\d{4}\2\d{4}\2\d{4})\b",
+        _symbols(lambda digits: not has_luhn_digit(digits), kept=4),
+    ),
     (
         "social_security",
         r"\b(\d{3}-\d\d-\d{4})\b",
         _symbols(re.compile(r"(?!000|666|9)\d{3}(?!00)\d\d(?!0000)\d{4}").fullmatch),
     ),
-    (
-        "phone",
-        r"((?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+1)\d{10})\b",
-        _symbols(lambda digits: digits[0] not in "01"),
-    ),
+    ("phone", r"((?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+1)\d{10})\b", _symbols()),
     ("phone", r"(?<!\w)\+([2-9](?:[ -]?\d){7,14})\b", _symbols(kept=2)),
     ("ip_address", r"(?<!\d\.)\b(\d{1,3}(?:\.\d{1,3}){3})\b(?!\.\d)", _replace_ip_address),
     ("date", r"\b(\d{4}([-/])\d\d\2\d\d|\d\d([-/.])\d\d\3\d{4})(?!\d)", _replace_date),
