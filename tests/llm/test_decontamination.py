@@ -68,6 +68,7 @@ def test_leaks_equal_those_of_all_windows(spark, settings):
     assert len(expected) > 12
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_the_query_finds_just_the_items_that_are_there(spark):
     folder = snapshot("sf0.01")
     docs, items = (

@@ -43,6 +43,7 @@ def assert_as_by_hand(result, rows):
     assert sorted(found, key=str) == sorted(by_hand(rows), key=str)
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_the_query_equals_its_sql(spark):
     folder = snapshot("sf0.01")
     assert_matches_sql(deduplicated_lines(spark, folder), DEDUPLICATED_LINES_SQL, folder)

@@ -42,6 +42,7 @@ def corpus():
     return list(enumerate(texts, -5))
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_the_query_equals_its_sql(spark):
     folder = snapshot("sf0.01")
     assert_matches_sql(near_copy_groups(spark, folder), NEAR_COPY_GROUPS_SQL, folder)

@@ -24,6 +24,7 @@ def files(folder):
     return {path.name: path.read_bytes() for path in sorted(folder.glob("*.warc.gz"))}
 
 
+@pytest.mark.usefixtures("nothing_is_broadcast")
 def test_the_query_equals_its_sql(spark):
     folder = snapshot("sf0.01")
     assert_matches_sql(archived_pages(spark, folder), ARCHIVED_PAGES_SQL, folder)
