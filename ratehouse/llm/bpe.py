@@ -18,6 +18,7 @@ import os
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from heapq import heappop, heappush
 from operator import add
 from pathlib import Path
 
@@ -112,18 +113,25 @@ class BytePairCodec:
 
     def _merge_by_rank(self, data: bytes) -> list[bytes]:
         """Starting from single bytes, keep merging the leftmost pair of the lowest rank."""
-        rank_of, never = self._ranks.get, 1 << 31
-        parts = [data[i : i + 1] for i in range(len(data))]
-        pairs = [rank_of(data[i : i + 2], never) for i in range(len(data) - 1)]
-        while pairs and (lowest := min(pairs)) < never:
-            i = pairs.index(lowest)
-            parts[i] += parts.pop(i + 1)
-            del pairs[i]
-            if i:
-                pairs[i - 1] = rank_of(parts[i - 1] + parts[i], never)
-            if i < len(pairs):
-                pairs[i] = rank_of(parts[i] + parts[i + 1], never)
-        return parts
+        size, pairs = len(data), []
+        # Where the part that starts at each byte ends (0 if none does), and the reverse.
+        end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
+
+        def offer(start: int, middle: int, end: int) -> None:
+            if (rank := self._ranks.get(data[start:end])) is not None:
+                heappush(pairs, (rank, start, middle, end))
+
+        for start in range(size - 1):
+            offer(start, start + 1, start + 2)
+        while pairs:
+            _, start, middle, end = heappop(pairs)
+            if end_of[start] == middle and end_of[middle] == end:
+                end_of[start], end_of[middle], start_of[end] = end, 0, start
+                if start:
+                    offer(start_of[start], start, end)
+                if end < size:
+                    offer(start, end, end_of[end])
+        return [data[start:end] for start, end in enumerate(end_of) if end]
 
 
 def reduce_halves(sequence: Sequence, leaf_size: int, leaf: Callable, join: Callable):

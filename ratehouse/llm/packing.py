@@ -21,7 +21,6 @@ from ratehouse.llm.columns import whole_text
 
 _SEQUENCES = """shard int, sequence_no long, n_tokens int, input_ids binary, position_ids binary,
     cu_seqlens array<int>, doc_ids array<long>, doc_offsets array<long>"""
-_LONG_RUN = 1024
 
 
 class Segment(NamedTuple):
@@ -133,15 +132,15 @@ class SpareRoom:
 
 
 def _encoder(ranks: Mapping[bytes, int]) -> Callable[[str], np.ndarray]:
-    """tiktoken is faster on prose but quadratic in the length of a word; both give the same ids."""
+    """tiktoken is the faster encoder, but its pattern matcher gives up on a million spaces."""
     fast = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     steady = BytePairCodec(ranks)
 
     def encode(text: str) -> np.ndarray:
-        ends = range(_LONG_RUN, len(text), _LONG_RUN)
-        if any(len(text[end - _LONG_RUN : end].split(maxsplit=1)) < 2 for end in ends):
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
             return steady.encode(text)
-        return fast.encode_to_numpy(text, disallowed_special=())
 
     return encode
 

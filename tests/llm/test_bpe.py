@@ -27,13 +27,6 @@ def library(ranks):
 LIBRARY = library(RANKS)
 
 
-def expected_ids(text):
-    """tiktoken takes a minute over the one enormous word, whose tokens just repeat."""
-    if text == "x" * 200_000:
-        return LIBRARY.encode_ordinary("x" * 1600) * 125
-    return LIBRARY.encode_ordinary(text)
-
-
 @settings(max_examples=1000, deadline=None, derandomize=True)
 @given(st.lists(st.sampled_from(AWKWARD), max_size=40).map("".join) | st.text(max_size=40))
 def test_joining_from_single_characters_equals_tiktoken(text):
@@ -59,7 +52,7 @@ def test_odd_texts_survive_the_round_trip(spark):
     assert len(rows) == len(texts) + 2
     for row in rows:
         assert row.decoded == (row.text or "").encode()
-        assert row.token_ids == expected_ids(row.text or "")
+        assert row.token_ids == LIBRARY.encode_ordinary(row.text or "")
     assert encode_texts(docs.limit(0), RANKS).count() == 0
 
 

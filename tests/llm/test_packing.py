@@ -62,3 +62,9 @@ def test_repeated_rows_null_ids_and_an_empty_table(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (None, "b")]).coalesce(1)
     assert [row.doc_ids for row in pack_documents(docs, RANKS).collect()] == [[1, 1, None]]
     assert pack_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_a_million_spaces_are_packed_too(spark):
+    text = " " * 1_100_000 + "a"
+    sizes = pack_documents(documents(spark, [(1, text)]), RANKS).select("n_tokens").collect()
+    assert sum(size for (size,) in sizes) == len(BytePairCodec(RANKS).encode(text)) + 1
