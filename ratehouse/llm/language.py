@@ -5,8 +5,10 @@ Each language has a codeword, and one binary classifier over character n-grams p
 loss-weighted decoding (Escalera, Pujol and Radeva, 2008), so some bits may be wrong.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,7 @@ UNDETERMINED = "und"
 _NGRAM_SIZES = (1, 2, 3, 4)
 _SLOTS = np.iinfo(np.uint16).max + 1
 _LEARNING_RATE = 0.3
+_PACKED_FEATURES = "slots binary, amounts binary"
 
 Features = tuple[np.ndarray, np.ndarray]
 
@@ -133,9 +136,11 @@ def _sampled_features(examples: DataFrame, max_examples: int) -> tuple[list[Feat
         return slots.astype("<u2").tobytes(), amounts.astype("<f2").tobytes()
 
     quotas = dict.fromkeys(counts, max(1, max_examples // len(counts)))
-    sample = sample_examples(examples, counts, quotas)
-    packed = add_columns(sample, ["text"], pack, "slots binary, amounts binary")
-    rows = sorted(packed.select(F.md5("text"), "label", "slots", "amounts").collect())
+    featurise = partial(add_columns, inputs=["text"], compute=pack, schema=_PACKED_FEATURES)
+    sample = sample_examples(examples, counts, quotas, featurise).collect()
+    # Each language is spread evenly over the order in which the examples are learned from.
+    sizes = Counter(row.label for row in sample)
+    rows = sorted(sample, key=lambda row: (row.place / sizes[row.label], row.label))
     features = [
         (np.frombuffer(row.slots, "<u2"), np.frombuffer(row.amounts, "<f2")) for row in rows
     ]

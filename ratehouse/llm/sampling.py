@@ -1,6 +1,6 @@
 """Bounded, repeatable samples of labelled texts, for fitting classifiers."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,21 +14,31 @@ def label_counts(examples: DataFrame) -> dict:
     return dict(examples.groupBy("label").count().collect())
 
 
-def sample_examples(examples: DataFrame, counts: Mapping, quotas: Mapping) -> DataFrame:
+def is_drawn(key: str, share: Column | float) -> Column:
+    """True for about ``share`` of the values of column ``key``, whatever the partitioning."""
+    return F.pmod(F.xxhash64(key), F.lit(_DRAWS)) < share * float(_DRAWS)
+
+
+def sample_examples(
+    examples: DataFrame,
+    counts: Mapping,
+    quotas: Mapping,
+    featurise: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     """At most ``quotas[label]`` distinct rows (``text``, ``label``) of the ``counts[label]``.
 
-    A text's hash decides, so the sample does not depend on partitioning. Rows are thinned where
-    they are read, and only about as many as are wanted get shuffled.
+    Rows are thinned where they are read, and only about as many as are wanted get shuffled. Each
+    text then gives way to the columns that ``featurise`` adds, and to its ``place`` in a fixed
+    shuffle of its label.
     """
-    quota, draw = _by_label(quotas), F.pmod(F.xxhash64("text"), F.lit(_DRAWS))
-    place = F.row_number().over(Window.partitionBy("label").orderBy(draw))
+    quota = _by_label(quotas)
+    drawn = examples.select("text", "label").where(is_drawn("text", quota / _by_label(counts)))
     return (
-        examples.select("text", "label")
-        .where(draw < quota / _by_label(counts) * _DRAWS)
-        .distinct()
-        .withColumn("place", place)
+        featurise(drawn.distinct())
+        .withColumn("place", F.md5("text"))
+        .drop("text")
+        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("place")))
         .where(F.col("place") <= quota)
-        .drop("place")
     )
 
 

@@ -3,16 +3,17 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.batches import add_columns
 from ratehouse.llm.columns import whole_text
-from ratehouse.llm.sampling import label_counts, sample_examples
+from ratehouse.llm.sampling import is_drawn, label_counts, sample_examples
 from ratehouse.llm.toxicity_features import STEM_LETTERS, Lexicon, dense_features, plain_words
 from ratehouse.operators.joins import broadcast_if_small, spare_name
 from ratehouse.session import pin
@@ -31,12 +32,17 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``toxic`` of the labelled documents. Of several labels, the highest counts."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_labels: int = 500_000) -> DataFrame:
+    """``text`` and ``toxic`` of the labelled documents. Of several labels, the highest counts.
+
+    Labels beyond about ``max_labels`` are thinned by a hash of their id. That bounds the training,
+    and by default lets the labels go to the texts, so that the corpus is not shuffled.
+    """
     known = labels.select("doc_id", "toxic").dropna()
-    verdicts = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = known.where(is_drawn("doc_id", max_labels / max(known.count(), 1)))
+    verdicts = drawn.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.select("doc_id", "text")
-    return texts.join(broadcast_if_small(verdicts, known.count()), "doc_id").drop("doc_id")
+    return texts.join(broadcast_if_small(verdicts, drawn.count()), "doc_id").drop("doc_id")
 
 
 def train_toxicity_model(
@@ -66,7 +72,7 @@ def train_toxicity_model(
 
     *fold_lexicons, lexicon = _learn_lexicons(examples, max_terms)
     quotas = {kind: max(1, max_examples * count // total) for kind, count in counts.items()}
-    sample = _featurise_by_fold(sample_examples(examples, counts, quotas), fold_lexicons)
+    sample = sample_examples(examples, counts, quotas, partial(_featurise_by_fold, fold_lexicons))
     tasks = math.ceil(min(total, max_examples) / _EXAMPLES_PER_TASK)
     sample = pin(sample.repartition(tasks).sortWithinPartitions("label", "place"))
     # The first example of each label serves both fits, so that neither can lack a label.
@@ -115,16 +121,14 @@ def _fold() -> Column:
     return F.pmod(F.hash("text"), F.lit(_FOLDS))
 
 
-def _featurise_by_fold(sample: DataFrame, lexicons: Sequence[Lexicon]) -> DataFrame:
-    """``label``, ``features``, and each example's ``place`` in a fixed shuffle of its label."""
-    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text")))
+def _featurise_by_fold(lexicons: Sequence[Lexicon], sample: DataFrame) -> DataFrame:
     featured = add_columns(
-        sample.withColumn("place", place),
+        sample,
         ["text", _fold()],
         lambda value, fold: (dense_features(value, lexicons[fold]),),
         "features array<double>",
     )
-    return featured.select("label", "place", array_to_vector("features").alias("features"))
+    return featured.withColumn("features", array_to_vector("features"))
 
 
 def _learn_lexicons(examples: DataFrame, max_terms: int) -> list[Lexicon]:

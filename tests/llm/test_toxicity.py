@@ -84,3 +84,8 @@ def test_features_see_address_shouting_and_masks():
     assert style("a calm text") == [0] * 6
     assert all(style("YOU id10t! m.o.r.o.n"))
     assert style("you idiot")[0] > style("you " + "and so on " * 20 + "idiot")[0] > 0
+
+
+def test_the_number_of_labels_in_use_is_bounded(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text", "id % 2 AS toxic")
+    assert 400 < labelled_texts(docs, docs, max_labels=500).count() < 600
