@@ -139,7 +139,8 @@ def sort_out_days(
     The deliveries of one day share the verdict on the last of them.
     """
     # Days after the newest version are new to every currency; usually that is nearly all of them.
-    is_new = F.col(DAY) > date_literal(day_span(stored, "valid_from")[1])
+    oldest, newest = day_span(stored, "valid_from")
+    is_new = F.col(DAY) > date_literal(newest) if oldest <= newest else F.lit(True)
     days, earlier = key_days(observations.where(is_new), spec), observations.where(~is_new)
     if earlier.isEmpty():
         return days, stored.sparkSession.createDataFrame([], BACKDATED_CHANGES).limit(0)

@@ -31,7 +31,7 @@ _UPLOADS = 3
 class Database:
     """A warehouse's tables, with names that start with ``prefix``, behind a JDBC ``url``.
 
-    ``options`` go to Spark's JDBC source and to the driver, for instance ``user`` and ``password``.
+    ``options`` go to Spark's JDBC source and each connection, such as ``user`` and ``password``.
     At most ``connections`` tasks talk to the database at a time. ``text_type`` is its type for text
     of any length.
     """

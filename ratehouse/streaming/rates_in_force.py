@@ -30,7 +30,7 @@ class RatesInForce:
 
     def __init__(self, warehouse: Warehouse):
         self._spark, self._fact = warehouse.spark, warehouse.fact
-        self._rates = warehouse.add_table(DayTable, "rates_in_force", _RATES)
+        self._rates = warehouse.add_table(DayTable, "rates_in_force", _RATES, rebuildable=True)
         self._stamps = warehouse.add_table(VersionedTable, "rates_in_force_days", _STAMPS)
 
     def on(self, days: Sequence[date]) -> DataFrame:

@@ -29,7 +29,9 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark, self.root, self.prefix = spark, root.rstrip("/"), prefix
-        self.staging = self._table(DayTable, "quotes", schemas.STAGING, area=STAGING_SCHEMA)
+        self.staging = self._table(
+            DayTable, "quotes", schemas.STAGING, area=STAGING_SCHEMA, rebuildable=True
+        )
         self.dimension = self._table(
             VersionedTable,
             "dim_currency",

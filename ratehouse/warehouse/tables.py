@@ -97,9 +97,13 @@ class Table:
 
 @dataclass(frozen=True)
 class DayTable(Table):
-    """A table partitioned by ``day``, so that a load reads and rewrites only its own days."""
+    """A table partitioned by ``day``, so that a load reads and rewrites only its own days.
+
+    It is ``rebuildable`` if a repeated job can make any day again without the day's old rows.
+    """
 
     day: str = "close_date"
+    rebuildable: bool = False
 
     DUE = "_DUE"
 
@@ -134,7 +138,12 @@ class DayTable(Table):
 
         The rows are computed once, into a folder beside the table that stays until every day is
         swapped. If the application dies among the swaps, :meth:`recover` finishes them from there.
+        A rebuildable table needs no such copy.
         """
+        if self.rebuildable:
+            self.check(rows)
+            self._insert("OVERWRITE", rows.select(*self.schema.names))
+            return
         self.recover()
         pending, name = self._pending(), uuid.uuid4().hex
         remove = pending.claim(name)
