@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Without a checksum file beside each of the many tiny ones, writing is much faster.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
