@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.llm.bpe import encode_texts, load_ranks
-from ratehouse.llm.decontamination import drop_contaminated
+from ratehouse.llm.decontamination import drop_contaminated, with_item_lines
 from ratehouse.llm.line_dedup import dedup_lines
 from ratehouse.llm.near_dedup import drop_near_copies
 from ratehouse.llm.toxicity import drop_toxic, labelled_texts, train_toxicity_model
@@ -35,8 +35,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the benchmark."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or a long line of one.
+
+    An item that leaked widely has lost its inner lines to ``remove_common_lines`` by now.
+    """
+    return drop_contaminated(docs, with_item_lines(read_table(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
