@@ -54,7 +54,8 @@ def find_leaks(
     worded = benchmark.select("item_id", word_hashes(whole_text("text")).alias("words"))
     usable = worded.where(F.size("words") >= settings.shingle_words)
     names = usable.withColumn("item", F.xxhash64("words"))
-    items = pin(_weigh_items(names.drop("item_id").dropDuplicates(["item"]), settings))
+    distinct = names.groupBy("item", "words").agg(F.min("item_id").alias("item_id"))
+    items = pin(_weigh_items(distinct, settings))
     # n distinct sizes take n * n / 2 words of benchmark, so this list stays short.
     sizes = sorted(row.size for row in items.select("size").distinct().collect())
     sizes = sizes or [settings.shingle_words]
@@ -86,6 +87,16 @@ def drop_contaminated(
     return without_ids(docs, find_leaks(docs, benchmark, settings))
 
 
+def with_item_lines(benchmark: DataFrame, min_words: int = 8) -> DataFrame:
+    """The items, and under the same ``item_id`` each of their lines of ``min_words`` or more.
+
+    This finds what is left of an item in documents that have lost some of their lines.
+    """
+    text = whole_text("text")
+    lines = F.filter(F.split(text, "\n"), lambda line: F.size(_words(line)) >= min_words)
+    return benchmark.select("item_id", F.explode(F.array_union(F.array(text), lines)).alias("text"))
+
+
 def word_hashes(text: Column) -> Column:
     return F.transform(_words(text), lambda word: F.xxhash64(word))
 
@@ -111,8 +122,9 @@ def _enough_hits(size: Column, settings: LeakSettings) -> Column:
 def _weigh_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
     """Add each item's ``size`` in words and its distinct ``weighted`` shingles."""
     shingles = F.array_distinct(_shingles(F.col("words"), settings.shingle_words))
-    uses = items.select("item", F.explode(shingles).alias("shingle"))
-    weights = uses.groupBy("shingle").agg((1 / (1 + F.ln(F.count("*")))).alias("weight"))
+    uses = items.select("item", "item_id", F.explode(shingles).alias("shingle"))
+    holders = F.count_distinct(F.struct("item_id"))
+    weights = uses.groupBy("shingle").agg((1 / (1 + F.ln(holders))).alias("weight"))
     weighted = F.sort_array(F.collect_list(F.struct("shingle", "weight"))).alias("weighted")
     per_item = lookup(uses, weights, ["shingle"]).groupBy("item").agg(weighted)
     return items.join(per_item, "item").withColumn("size", F.size("words"))

@@ -29,9 +29,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     # The insults are made up for the test.
     toxic = {i: f"idiot {clean()} moron {clean()}" for i in range(100, 140)}
     plain = {i: f"{clean()} {clean()}" for i in range(100)} | {98: None, 99: ""}
-    footer, item = prose(random, 12), prose(random, 25)
+    footer, item = prose(random, 12), "\n".join(prose(random, 12) for _ in range(3))
     with_footer = {i: clean() for i in range(200, 206)}
-    copies = {300: plain[0], 301: f"{plain[1]} more", 302: f"{clean()} {item}"}
+    copies = {300: plain[0], 301: f"{plain[1]} more"}
+    copies |= {i: f"{clean()} {item} {clean()}" for i in range(302, 308)}
     texts = plain | toxic | copies | {i: f"{text}\n{footer}" for i, text in with_footer.items()}
     labels = [(i, int(i in toxic)) for i in range(10, 130)]
     write_corpus(spark, str(tmp_path), texts, labels, [(1, item)])
