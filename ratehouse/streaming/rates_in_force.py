@@ -75,4 +75,6 @@ class RatesInForce:
             .where(first <= last)
             .select("currency_code", "sell_rate", F.explode(F.sequence(first, last)).alias("place"))
             .join(F.broadcast(due_days), "place")
+            # A row without a code makes sure that a day with no rate left is replaced too.
+            .unionByName(due_days, allowMissingColumns=True)
         )

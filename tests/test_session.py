@@ -33,7 +33,7 @@ def test_pinned_rows_are_files_in_the_shared_folder(spark):
 
 
 def test_a_scoped_setting_is_undone_and_yields_to_the_user(spark, configure):
-    name = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    name = "spark.sql.files.openCostInBytes"
     with session_setting(spark, name, "4k"):
         assert spark.conf.get(name) == "4k"
     assert spark.conf.get(name, None) is None
