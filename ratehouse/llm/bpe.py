@@ -34,7 +34,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 _PACKED_ID = "<u4"
-_REMEMBERED_KEYS = 400_000
+# About 20 MB and 10 MB for each task.
+_REMEMBERED_PIECES = 150_000
+_REMEMBERED_MERGES = 30_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -88,8 +90,8 @@ class BytePairCodec:
         self._tokens = {rank: token for token, rank in ranks.items()}
         self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
         self._pattern = regex.compile(SPLIT_PATTERN)
-        self._piece_ids = _Memo(self._encode_piece)
-        self._merged = _Memo(self._merge_by_rank)
+        self._piece_ids = _Memo(self._encode_piece, _REMEMBERED_PIECES)
+        self._merged = _Memo(self._merge_by_rank, _REMEMBERED_MERGES)
 
     def encode(self, text: str) -> np.ndarray:
         split = partial(self._pattern.findall, concurrent=False)
@@ -166,13 +168,13 @@ def join_cuts(cut: Callable, margin: int, left: list, right: list) -> list:
 class _Memo(dict):
     """Remembers a function's results for short keys, and starts afresh when it is full."""
 
-    def __init__(self, function: Callable):
-        self._function = function
+    def __init__(self, function: Callable, capacity: int):
+        self._function, self._capacity = function, capacity
 
     def __missing__(self, key: str | bytes):
         result = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
-            if len(self) >= _REMEMBERED_KEYS:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = result
         return result
