@@ -18,7 +18,7 @@ import os
 from array import array
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 from operator import add
 from pathlib import Path
 
@@ -83,7 +83,7 @@ def decode_tokens(docs: DataFrame, ranks: Mapping[bytes, int], ids: str = "token
 class BytePairCodec:
     """Encodes and decodes single texts. The sizes of the leaves never change a result."""
 
-    def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = 2048, leaf_bytes: int = 8):
+    def __init__(self, ranks: Mapping[bytes, int], leaf_chars: int = 2048, leaf_bytes: int = 12):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = ranks
@@ -115,24 +115,23 @@ class BytePairCodec:
 
     def _merge_by_rank(self, data: bytes) -> list[bytes]:
         """Starting from single bytes, keep merging the leftmost pair of the lowest rank."""
-        size, pairs = len(data), []
+        size, rank_of = len(data), self._ranks.get
         # Where the part that starts at each byte ends (0 if none does), and the reverse.
         end_of, start_of = list(range(1, size + 1)), list(range(-1, size))
-
-        def offer(start: int, middle: int, end: int) -> None:
-            if (rank := self._ranks.get(data[start:end])) is not None:
-                heappush(pairs, (rank, start, middle, end))
-
-        for start in range(size - 1):
-            offer(start, start + 1, start + 2)
+        pairs = [
+            (rank, start, start + 1, start + 2)
+            for start in range(size - 1)
+            if (rank := rank_of(data[start : start + 2])) is not None
+        ]
+        heapify(pairs)
         while pairs:
             _, start, middle, end = heappop(pairs)
             if end_of[start] == middle and end_of[middle] == end:
                 end_of[start], end_of[middle], start_of[end] = end, 0, start
-                if start:
-                    offer(start_of[start], start, end)
-                if end < size:
-                    offer(start, end, end_of[end])
+                if start and (rank := rank_of(data[start_of[start] : end])) is not None:
+                    heappush(pairs, (rank, start_of[start], start, end))
+                if end < size and (rank := rank_of(data[start : end_of[end]])) is not None:
+                    heappush(pairs, (rank, start, end, end_of[end]))
         return [data[start:end] for start, end in enumerate(end_of) if end]
 
 
