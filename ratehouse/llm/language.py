@@ -5,7 +5,6 @@ Each language has a codeword, and one binary classifier over character n-grams p
 loss-weighted decoding (Escalera, Pujol and Radeva, 2008), so some bits may be wrong.
 """
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -137,10 +136,7 @@ def _sampled_features(examples: DataFrame, max_examples: int) -> tuple[list[Feat
 
     quotas = dict.fromkeys(counts, max(1, max_examples // len(counts)))
     featurise = partial(add_columns, inputs=["text"], compute=pack, schema=_PACKED_FEATURES)
-    sample = sample_examples(examples, counts, quotas, featurise).collect()
-    # Each language is spread evenly over the order in which the examples are learned from.
-    sizes = Counter(row.label for row in sample)
-    rows = sorted(sample, key=lambda row: (row.place / sizes[row.label], row.label))
+    rows = sample_examples(examples, counts, quotas, featurise).collect()
     features = [
         (np.frombuffer(row.slots, "<u2"), np.frombuffer(row.amounts, "<f2")) for row in rows
     ]

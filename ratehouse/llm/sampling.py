@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _DRAWS = 1 << 52
@@ -25,20 +25,19 @@ def sample_examples(
     quotas: Mapping,
     featurise: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """At most ``quotas[label]`` distinct rows (``text``, ``label``) of the ``counts[label]``.
+    """About ``quotas[label]`` distinct rows (``text``, ``label``) of the ``counts[label]``, and
+    never more than all quotas together.
 
-    Rows are thinned where they are read, and only about as many as are wanted get shuffled. Each
-    text then gives way to the columns that ``featurise`` adds, and to its ``place`` in a fixed
-    shuffle of its label.
+    Rows are thinned where they are read, so only the sample is shuffled. Each text then gives way
+    to the columns that ``featurise`` adds, and to a hash that is its ``place`` in a fixed shuffle.
     """
-    quota = _by_label(quotas)
-    drawn = examples.select("text", "label").where(is_drawn("text", quota / _by_label(counts)))
+    share = _by_label(quotas) / _by_label(counts)
     return (
-        featurise(drawn.distinct())
-        .withColumn("place", F.md5("text"))
+        featurise(examples.select("text", "label").where(is_drawn("text", share)).distinct())
+        .withColumn("place", F.xxhash64(F.md5("text"), "label"))
         .drop("text")
-        .withColumn("place", F.row_number().over(Window.partitionBy("label").orderBy("place")))
-        .where(F.col("place") <= quota)
+        .orderBy("place")
+        .limit(sum(quotas.values()))
     )
 
 

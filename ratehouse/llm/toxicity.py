@@ -58,7 +58,7 @@ def train_toxicity_model(
 
     A label above 0 is toxic, and rows with a null label are ignored. An example's features come
     from a lexicon that was learned without the example's fold, so that the trees see the lexicon
-    as it performs on new texts. Every fourth example is held back from the trees to calibrate them.
+    as it performs on new texts. A quarter are held back from the trees to calibrate them.
     """
     is_toxic = (F.col(label).cast("double") > 0).cast("int")
     examples = pin(
@@ -76,9 +76,10 @@ def train_toxicity_model(
     tasks = math.ceil(min(total, max_examples) / _EXAMPLES_PER_TASK)
     sample = pin(sample.repartition(tasks).sortWithinPartitions("label", "place"))
     # The first example of each label serves both fits, so that neither can lack a label.
-    calibrates, is_first = F.col("place") % 4 == 0, F.col("place") == 1
+    firsts = [place for _, place in sample.groupBy("label").min("place").collect()]
+    calibrates, is_first = F.col("place") % 4 == 0, F.col("place").isin(firsts)
     booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, seed=0)
-    fitted = booster.fit(sample.where(~calibrates))
+    fitted = booster.fit(sample.where(~calibrates | is_first))
     held_back = _with_margin(sample.where(calibrates | is_first), fitted, "features", "margin")
     calibration = IsotonicRegression(featuresCol="margin").fit(held_back)
     return ToxicityModel(prior, lexicon, fitted, calibration)
