@@ -36,7 +36,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 _PACKED_ID = "<u4"
 # About 20 MB and 10 MB for each task.
 _REMEMBERED_PIECES = 150_000
-_REMEMBERED_MERGES = 30_000
+_REMEMBERED_WINDOWS = 30_000
 _LONGEST_REMEMBERED = 32
 
 
@@ -91,7 +91,8 @@ class BytePairCodec:
         self._leaf_chars, self._leaf_bytes = leaf_chars, leaf_bytes
         self._pattern = regex.compile(SPLIT_PATTERN)
         self._piece_ids = _Memo(self._encode_piece, _REMEMBERED_PIECES)
-        self._merged = _Memo(self._merge_by_rank, _REMEMBERED_MERGES)
+        windows = _Memo(self._merge_by_rank, _REMEMBERED_WINDOWS)
+        self._join_tokens = partial(join_cuts, windows.__getitem__, 1)
 
     def encode(self, text: str) -> np.ndarray:
         split = partial(self._pattern.findall, concurrent=False)
@@ -106,11 +107,11 @@ class BytePairCodec:
 
     def _encode_piece(self, piece: str) -> bytes:
         """The piece's ids, packed. A piece that is a token is taken whole, as tiktoken does."""
-        data, merge = piece.encode(), self._merged.__getitem__
+        data = piece.encode()
         if data in self._ranks:
             tokens = [data]
         else:
-            tokens = reduce_halves(data, self._leaf_bytes, merge, partial(join_cuts, merge, 1))
+            tokens = reduce_halves(data, self._leaf_bytes, self._merge_by_rank, self._join_tokens)
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _merge_by_rank(self, data: bytes) -> list[bytes]:
@@ -165,7 +166,10 @@ def join_cuts(cut: Callable, margin: int, left: list, right: list) -> list:
 
 
 class _Memo(dict):
-    """Remembers a function's results for short keys, and starts afresh when it is full."""
+    """Remembers a function's results for short keys.
+
+    When it is full it forgets its newest quarter, since frequent keys tend to come early.
+    """
 
     def __init__(self, function: Callable, capacity: int):
         self._function, self._capacity = function, capacity
@@ -174,6 +178,7 @@ class _Memo(dict):
         result = self._function(key)
         if len(key) <= _LONGEST_REMEMBERED:
             if len(self) >= self._capacity:
-                self.clear()
+                for _ in range(self._capacity // 4):
+                    self.popitem()
             self[key] = result
         return result
