@@ -3,6 +3,9 @@
 A sketch is the sorted array of all shingle hashes in the lowest ``fraction`` of the hash range.
 Whether a shingle is retained depends on nothing but the shingle. So a sketch grows with its text,
 sketches merge by union, and a short text can be looked for in one a thousand times as long.
+
+A text too short to retain any hash has a stand-in instead: the complement of its lowest hash, which
+is negative. That tells short texts apart, and gives way to retained hashes in a merge.
 """
 
 import numpy as np
@@ -26,8 +29,8 @@ def with_sketch(
 ) -> DataFrame:
     """Add column ``name``: the sketch of the text's runs of ``shingle_chars`` code points.
 
-    A shorter text is one shingle. A null or empty text has an empty sketch, and so may a text of
-    fewer than a few times ``1 / fraction`` code points. Equal texts have equal sketches.
+    A shorter text is one shingle. Only a null or empty text has an empty sketch. Equal texts have
+    equal sketches.
     """
     return with_sketches(docs, {name: text}, fraction, shingle_chars)
 
@@ -40,7 +43,8 @@ def with_sketches(
 
     def sketch(value: str) -> np.ndarray:
         hashes = shingle_hashes(code_points(value), shingle_chars) >> np.uint64(64 - _HASH_BITS)
-        return sorted_set(hashes[hashes < threshold]).astype(np.int64)
+        retained = sorted_set(hashes[hashes < threshold]).astype(np.int64)
+        return retained if len(retained) else ~np.sort(hashes)[:1].astype(np.int64)
 
     return add_columns(
         docs,
@@ -52,17 +56,24 @@ def with_sketches(
 
 def merge_sketches(first: Column, second: Column) -> Column:
     """The sketch of the shingles of both texts."""
-    return F.sort_array(F.array_union(first, second))
+    return _as_sketch(F.array_union(first, second))
 
 
 def rescale(sketch: Column, fraction: float) -> Column:
     """The sketch that the same text has at a smaller ``fraction``."""
-    return F.filter(sketch, lambda value: value < _threshold(fraction))
+
+    def retain_or_stand_in(value: Column) -> Column:
+        return F.when(value < _threshold(fraction), value).otherwise(F.bitwise_not(value))
+
+    return _as_sketch(F.transform(sketch, retain_or_stand_in))
 
 
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of one text's shingles that are in another; null if ``part`` is empty."""
-    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
+    """The estimated share of one text's shingles that are in another; null if it retains none."""
+    return let(
+        _retained(part),
+        lambda sample: F.try_divide(F.size(F.array_intersect(sample, whole)), F.size(sample)),
+    )
 
 
 def resemblance(first: Column, second: Column) -> Column:
@@ -79,6 +90,18 @@ def sketch_to_text(sketch: Column) -> Column:
     return F.array_join(F.transform(sketch, lambda value: F.hex(value)), " ")
 
 
+def _retained(hashes: Column) -> Column:
+    return F.filter(hashes, lambda value: value >= 0)
+
+
+def _as_sketch(hashes: Column) -> Column:
+    """The retained hashes in order or, if there are none, the stand-in for the lowest hash."""
+    return let(
+        F.sort_array(hashes),
+        lambda ordered: F.array_union(_retained(ordered), F.slice(ordered, -1, 1)),
+    )
+
+
 def _threshold(fraction: float) -> int:
     if not 0 < fraction <= 1:
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")

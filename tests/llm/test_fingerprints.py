@@ -48,6 +48,26 @@ def test_sketches_of_overlapping_halves_merge_and_rescale_to_that_of_the_whole(s
     assert merged == with_sketch(documents(spark, [(1, text)])).first().sketch
 
 
+def test_short_texts_are_told_apart_and_still_merge_and_rescale(spark):
+    random = Random(1)
+    texts = [prose(random, 8) for _ in range(100)]
+    rows = [(text, text[:23], text[12:], prose(random, 2)) for text in texts]
+    names = ("whole", "head", "tail", "other")
+    parts = with_sketch(spark.createDataFrame(rows, names).coalesce(1), "whole", "fine", 1 / 4)
+    whole, head, tail, other = map(F.col, names)
+    found = with_sketches(parts, dict(zip(names, names))).select(
+        whole,
+        merge_sketches(head, tail).alias("merged"),
+        rescale(F.col("fine"), 1 / 32).alias("rescaled"),
+        resemblance(head, other).alias("unrelated"),
+        containment(head, whole).alias("contained"),
+    )
+    results = found.collect()
+    assert all(row.whole == row.merged == row.rescaled != [] for row in results)
+    assert {row.unrelated for row in results} == {0}
+    assert {row.contained for row in results} == {None, 1}
+
+
 def test_odd_texts_and_clashing_columns(spark):
     docs = documents(spark, [*enumerate(ODD_TEXTS)] * 2, ["sketch"])
     sketch = F.col("sketch")
