@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators.joins import lookup
-from ratehouse.session import pin
+from ratehouse.session import pin_measured
 
 
 def link_by_shared_value(rows: DataFrame, node: str, value: str) -> DataFrame:
@@ -26,9 +26,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     downward = edges.select(
         F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
     )
-    forest = pin(_distinct_edges(downward))
+    forest = pin_measured(_distinct_edges(downward))
     while not _only_stars(forest):
-        forest = pin(_small_star(_large_star(forest)))
+        forest = pin_measured(_small_star(_large_star(forest)))
     return forest.withColumnRenamed("parent", "root")
 
 

@@ -82,6 +82,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def pin_measured(rows: DataFrame) -> DataFrame:
+    """``pin`` for the passes of a loop: the rows are written as Parquet, whose size is known.
+
+    A checkpoint inherits its plan's estimated size, and each join multiplies such estimates. In a
+    loop their digits grow exponentially, until planning takes longer than all the work.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "pass")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], object]]) -> list:
     """Run independent steps at the same time; wait for all, then give their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -129,3 +129,9 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert bag(component_roots(edges)) == bag(
         (node, min(members)) for node, members in family.items() if node != min(members)
     )
+
+
+def test_the_many_passes_over_a_long_chain_stay_cheap_to_plan(spark):
+    roots = component_roots(spark.range(1, 5000).selectExpr("id AS node", "id - 1 AS parent"))
+    assert roots.groupBy("root").count().collect() == [(0, 4999)]
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1_000_000
