@@ -5,11 +5,14 @@
    similarity, and the plausible pairs join them into clusters.
 3. Only clustered documents are read again. Within each cluster, full sets confirm the links.
 
-Steps 2 and 3 never list pairs and never give a whole bucket or cluster to one task.
+Steps 2 and 3 never list pairs and never give a whole bucket or cluster to one task. A passage that
+many documents share crowds a few buckets with texts that are not copies; those that provably link
+to no other crowded text leave these buckets before anything is compared.
 """
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +48,9 @@ def group_near_copies(
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("node").isNotNull())
     equal_sets = linkable.groupBy("set_digest", "n_shingles", "payload", "bands")
     distinct_sets = pin(equal_sets.agg(F.min("node").alias("node")))
-    candidates = pin(_share_bands(distinct_sets, block_size))
+    members = _shared_buckets(distinct_sets.select("node", F.explode("bands").alias("group")))
+    members = _thin_crowds(members, texts, linkable, hasher, block_size)
+    candidates = pin(_with_buckets(distinct_sets, members, block_size))
     plausible = spanning_links(
         candidates.select("*", F.inline("buckets")), hasher.plausible_matches
     )
@@ -80,18 +85,59 @@ def _sign(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return signed.drop("text").withColumnRenamed("doc_id", "node")
 
 
-def _share_bands(signed: DataFrame, block_size: int) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The rows (``node``, ``group``) whose bucket has other members, with the bucket's ``count``."""
+    sizes = pin(members.groupBy("group").count().where(F.col("count") > 1))
+    return lookup(members, broadcast_if_small(sizes, sizes.count()), ["group"], "inner")
+
+
+def _thin_crowds(
+    members: DataFrame, texts: DataFrame, signed: DataFrame, hasher: MinHasher, block_size: int
+) -> DataFrame:
+    """``members``, less those of buckets beyond one block that can have no link inside them.
+
+    Linked sets share at least ``percent`` of each one's shingles. So a text with more than the rest
+    to itself, among all crowded texts, links to none of them. It stays in its smaller buckets.
+    """
+    is_crowded = F.col("count") > block_size
+    crowds = pin(members.where(is_crowded).drop("count"))
+    nodes = crowds.select("node").distinct()
+    n_nodes = nodes.count()
+    if not n_nodes:
+        return members
+    worded = texts.withColumnRenamed("doc_id", "node")
+    own = _count_own_shingles(worded.join(broadcast_if_small(nodes, n_nodes), "node"), hasher)
+    # Sum and minimum keep the bound safe for an id that has several texts.
+    most_shared = F.sum("n_shingles") - F.col("n_own")
+    is_loner = 100 * most_shared < hasher.settings.percent * F.min("n_shingles")
+    loners = signed.join(own, "node").groupBy("node", "n_own").agg(is_loner.alias("is_loner"))
+    staying = pin(crowds.join(loners.where("is_loner"), "node", "left_anti"))
+    return members.where(~is_crowded).unionByName(_shared_buckets(staying))
+
+
+def _count_own_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:
+    """Per ``node``, the number ``n_own`` of its shingles that no other has, if there are any."""
+    sets = add_columns(
+        texts, ["text"], lambda text: (hasher.shingles(text).view(np.int64),), "set array<long>"
+    )
+    return (
+        sets.select("node", F.explode("set").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("node").alias("first"), F.max("node").alias("last"))
+        .where(F.col("first") == F.col("last"))
+        .groupBy(F.col("first").alias("node"))
+        .agg(F.count("*").alias("n_own"))
+    )
+
+
+def _with_buckets(signed: DataFrame, members: DataFrame, block_size: int) -> DataFrame:
     """The documents that share a band with another, each with its shared ``buckets``.
 
     The more company a document has in its buckets, the closer it is to the middle of its copies.
     """
-    members = signed.select("node", F.explode("bands").alias("group"))
-    sizes = pin(members.groupBy("group").count().where(F.col("count") > 1))
     bucket = F.struct("group", F.ceil(F.col("count") / block_size).cast("int").alias("blocks"))
-    shared = (
-        lookup(members, broadcast_if_small(sizes, sizes.count()), ["group"], "inner")
-        .groupBy("node")
-        .agg(F.collect_set(bucket).alias("buckets"), F.sum("count").alias("centrality"))
+    shared = members.groupBy("node").agg(
+        F.collect_set(bucket).alias("buckets"), F.sum("count").alias("centrality")
     )
     return signed.select("node", "n_shingles", "payload").join(shared, "node")
 

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from ratehouse.llm import group_links
 from ratehouse.llm.minhash import MinHasher, MinHashSettings
 from ratehouse.llm.near_dedup import drop_near_copies, group_near_copies
 from ratehouse.llm.queries import near_copy_groups
@@ -55,6 +56,19 @@ def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_size):
     assert sorted(found.collect()) == brute_force(rows)
 
 
+def test_a_passage_in_all_documents_makes_none_face_a_whole_bucket(spark, monkeypatch):
+    def refuse(*_):
+        pytest.fail("the blocks of a bucket were compared with each other")
+
+    monkeypatch.setattr(group_links, "_link_stragglers", refuse)
+    random = Random(2)
+    passage = prose(random, 60)
+    texts = [f"{passage} {prose(random, 40)}" for _ in range(600)]
+    rows = list(enumerate([*texts, *(f"{text} more" for text in texts[:3])]))
+    found = group_near_copies(documents(spark, rows), block_size=16)
+    assert sorted(found.collect()) == brute_force(rows)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 def test_estimates_are_corrected_for_chance(bits):
     random, hasher = Random(bits), MinHasher(MinHashSettings(permutations=2048, bits=bits))
