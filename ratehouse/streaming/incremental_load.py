@@ -10,9 +10,8 @@ from pyspark.sql import types as T
 
 from ratehouse.operators.history import DAY, to_observations
 from ratehouse.plans.dimension import merge_observations
-from ratehouse.plans.staging import log_files, summarise, with_processing_time
+from ratehouse.plans.staging import summarise, with_processing_time, write_and_log
 from ratehouse.schemas import NAME_COLUMNS, QUOTE, QUOTE_KEY, RATE_COLUMNS
-from ratehouse.session import run_together
 from ratehouse.sources.file_checks import CheckedFiles, check_files
 from ratehouse.sources.landing import read_deliveries
 from ratehouse.streaming.job import StreamJob
@@ -43,17 +42,16 @@ class IncrementalLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         files = check_files(read_deliveries(batch))
-        report = summarise(files)
+        report, writes = summarise(files), []
         if report.days:
             accepted = with_processing_time(files.accepted_quotes())
             fresh = self.fact.without_outdated(accepted.select(*_LOADED_COLUMNS))
-            branches = (
+            writes = [
                 partial(self._stage, files, report.days),
                 partial(self._merge, accepted, fresh),
                 partial(self.fact.upsert, fresh, "line_no"),
-            )
-            run_together(self.warehouse.spark, branches)
-        log_files(self.warehouse, files, report)
+            ]
+        write_and_log(self.warehouse, files, report, writes)
 
     def loaded_quotes(self) -> DataFrame:
         """The fact with each row's ``fetch_id``, ``staged_rows`` and currency name."""
