@@ -12,12 +12,13 @@ _ROUNDS = 10
 
 
 class Feistel:
-    """One independent permutation for each ``key``, ``tweak`` and size of range."""
+    """One independent permutation for each ``key``, ``tweak`` and size of range, or its inverse."""
 
-    def __init__(self, key: bytes, tweak: str):
+    def __init__(self, key: bytes, tweak: str, inverse: bool = False):
         if not key:
             raise ValueError("the key must not be empty")
         self._secret = hashlib.sha256(key).digest() + hashlib.sha256(tweak.encode()).digest()
+        self._inverse = inverse
 
     def permute(self, value: int, size: int) -> int:
         """The image of ``value`` in ``range(size)``."""
@@ -26,11 +27,19 @@ class Feistel:
         side = math.isqrt(size - 1) + 1
         width = side.bit_length() // 8 + 9
         seed = self._secret + size.to_bytes(2 * width)
+
+        def noise(number: int, half: int) -> int:
+            stream = hashlib.shake_256(seed + bytes([number]) + half.to_bytes(width))
+            return int.from_bytes(stream.digest(width))
+
         while True:
             left, right = divmod(value, side)
-            for number in range(_ROUNDS):
-                noise = hashlib.shake_256(seed + bytes([number]) + right.to_bytes(width))
-                left, right = right, (left + int.from_bytes(noise.digest(width))) % side
+            if self._inverse:
+                for number in reversed(range(_ROUNDS)):
+                    left, right = (right - noise(number, left)) % side, left
+            else:
+                for number in range(_ROUNDS):
+                    left, right = right, (left + noise(number, right)) % side
             value = left * side + right
             if value < size:
                 return value

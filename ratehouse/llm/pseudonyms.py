@@ -2,69 +2,99 @@
 
 A value that passes its format's validation is permuted, under a key, among the valid values of
 that format. So a card number stays a card number with a right check digit, equal values get equal
-pseudonyms in every document and run, and no table of values has to be kept or shuffled.
+pseudonyms in every document and run, and no table of values has to be kept or shuffled. Whoever
+holds the key can run the permutations backwards.
 """
 
 import re
 import string
 from collections.abc import Callable
 from datetime import date
+from ipaddress import IPv6Address
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.batches import add_columns
 from ratehouse.llm.feistel import Feistel
+from ratehouse.llm.written_dates import NAMED_DATE, NUMERIC_DATE, rewrite_date
 
+# The small letters of Latin-1 that have a capital there.
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
 _ALPHABETS = {
     char: alphabet
-    for alphabet in (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+    for small in (string.digits, string.ascii_lowercase, _ACCENTED)
+    for alphabet in (small, small.upper())
     for char in alphabet
 }
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_DIGITS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_SPAN = "struct<start:int, end:int, kind:string, source_start:int, source_end:int>"
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
     """Rewrite column ``text``, and add ``n_spans`` and the ``spans`` that were replaced.
 
-    A span has a ``kind`` and counts code points from ``start`` up to ``end``, which hold for the
-    old text and the new. Numbers keep their separators and are linked whatever those are; dates
-    are linked across their formats, and read day first unless the year leads. What fails
-    validation stays, except a number with a card's issuer and length but a wrong check digit: that
-    is one slip from a real card, and becomes another such number. Where matches overlap, the kind
-    that ``_FORMATS`` lists first wins. A null text stays null and has no spans.
+    A span has a ``kind`` and counts code points from ``start`` up to ``end`` of the new text, and
+    from ``source_start`` up to ``source_end`` of the old; only a date can change its length.
+    Numbers keep their separators and are linked whatever those are. Dates are linked across their
+    formats; digits that could be read either way are read day first. What fails validation stays,
+    except a number with a card's issuer and length but a wrong check digit: that is one slip from
+    a real card, and becomes another such number. Where matches overlap, the kind that
+    ``_FORMATS`` lists first wins. A null text stays null and has no spans.
     """
+    return _permute_values(docs, key, text, inverse=False)
+
+
+def restore(docs: DataFrame, key: bytes, text: str = "text") -> DataFrame:
+    """Undo ``pseudonymise`` under the same ``key``, with the same columns and odd cases.
+
+    A date may come back with other padding, or with its month's name in full.
+    """
+    return _permute_values(docs, key, text, inverse=True)
+
+
+def _permute_values(docs: DataFrame, key: bytes, text: str, inverse: bool) -> DataFrame:
     formats = [
-        (kind, re.compile(pattern, re.ASCII), replace, Feistel(key, kind))
+        (kind, re.compile(pattern, re.ASCII), replace, Feistel(key, kind, inverse))
         for kind, pattern, replace in _FORMATS
     ]
 
-    def rewrite_line(line: str) -> tuple[str, list[tuple]]:
-        chars, taken, spans = list(line), bytearray(len(line)), []
+    def replacements(line: str) -> list[tuple]:
+        taken, found = bytearray(len(line)), []
         for kind, pattern, replace, cipher in formats:
             for match in pattern.finditer(line):
                 start, end = match.span(1)
                 if not any(taken[start:end]) and (pseudonym := replace(match[1], cipher)):
-                    chars[start:end], taken[start:end] = pseudonym, b"\1" * (end - start)
-                    spans.append((start, end, kind))
-        return "".join(chars), sorted(spans)
+                    taken[start:end] = b"\1" * (end - start)
+                    found.append((start, end, kind, pseudonym))
+        return sorted(found)
 
     def rewrite(value: str | None) -> tuple:
         if value is None:
             return None, 0, []
-        lines, spans, offset = [], [], 0
+        found, offset = [], 0
         for line in value.split("\n"):
-            rewritten, found = rewrite_line(line) if _may_match(line) else (line, [])
-            lines.append(rewritten)
-            spans += [(offset + start, offset + end, kind) for start, end, kind in found]
+            if _may_match(line):
+                found += [(offset + a, offset + b, *rest) for a, b, *rest in replacements(line)]
             offset += len(line) + 1
-        return "\n".join(lines), len(spans), spans
+        rewritten, spans = _splice(value, found)
+        return rewritten, len(spans), spans
 
-    schema = f"`{text}` string, n_spans int, spans array<struct<start:int, end:int, kind:string>>"
+    schema = f"`{text}` string, n_spans int, spans array<{_SPAN}>"
     return add_columns(docs, [F.make_valid_utf8(text)], rewrite, schema)
 
 
+def _splice(text: str, replacements: list[tuple]) -> tuple[str, list[tuple]]:
+    """The text with the sorted (start, end, kind, pseudonym) put in, and their spans."""
+    parts, spans, copied, growth = [], [], 0, 0
+    for start, end, kind, pseudonym in replacements:
+        parts += [text[copied:start], pseudonym]
+        spans.append((start + growth, start + growth + len(pseudonym), kind, start, end))
+        copied, growth = end, growth + len(pseudonym) - (end - start)
+    return "".join(parts) + text[copied:], spans
+
+
 def has_luhn_digit(digits: str) -> bool:
     products = (int(digit) << place % 2 for place, digit in enumerate(reversed(digits)))
     return sum(product // 10 + product % 10 for product in products) % 10 == 0
@@ -96,9 +126,12 @@ def _symbols(is_valid: Callable[[str], object] = bool, kept: int = 0) -> Callabl
 
 
 def _replace_email(value: str, cipher: Feistel) -> str | None:
-    address, _, top_level = value.lower().rpartition(".")
-    pseudonym = _symbols()(address, cipher)
-    return pseudonym and f"{pseudonym}.{top_level}"
+    """Addresses that differ only in case get pseudonyms that differ only in case."""
+    address, _, top_level = value.rpartition(".")
+    if not (pseudonym := _symbols()(address.lower(), cipher)):
+        return None
+    chars = (new.upper() if old.isupper() else new for old, new in zip(address, pseudonym))
+    return f"{''.join(chars)}.{top_level}"
 
 
 def _replace_ip_address(value: str, cipher: Feistel) -> str | None:
@@ -109,15 +142,40 @@ def _replace_ip_address(value: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_fields(octets, choices)))
 
 
-def _replace_date(value: str, cipher: Feistel) -> str | None:
-    step = 1 if value[:4].isdigit() else -1
-    separator = value[4 if step == 1 else 2]
+def _replace_ipv6_address(value: str, cipher: Feistel) -> str | None:
+    """Leading zeros and groups of zero stay, so that all spellings of an address are linked."""
     try:
-        day = date(*map(int, value.split(separator)[::step]))
-        (image,) = cipher.permute_fields([day.toordinal()], [_DAYS])
+        IPv6Address(value)
     except ValueError:
         return None
-    return separator.join(date.fromordinal(image).isoformat().split("-")[::step])
+    return _permute_hex(value, cipher, r"[1-9a-f][\da-f]*", lambda n: range(16 ** (n - 1), 16**n))
+
+
+def _replace_hardware_address(value: str, cipher: Feistel) -> str:
+    return _permute_hex(value, cipher, r"[\da-f]+", lambda n: range(16**n))
+
+
+def _permute_hex(value: str, cipher: Feistel, field: str, choices: Callable[[int], range]) -> str:
+    """Permute the matches of ``field``, each among the ``choices`` for its number of digits."""
+    pattern, style = re.compile(field, re.IGNORECASE), "X" if value.isupper() else "x"
+    fields = pattern.findall(value)
+    numbers, ranges = [int(digits, 16) for digits in fields], map(choices, map(len, fields))
+    images = iter(cipher.permute_fields(numbers, list(ranges)))
+    return pattern.sub(lambda old: f"{next(images):0{len(old[0])}{style}}", value)
+
+
+def _replace_date(value: str, cipher: Feistel) -> str | None:
+    """Days above 12 are permuted among themselves, so a month-first date still reads as one."""
+
+    def permute(day: date) -> date | None:
+        number = day.toordinal()
+        while number in _DAYS:
+            (number,) = cipher.permute_fields([number], [_DAYS])
+            if ((image := date.fromordinal(number)).day > 12) == (day.day > 12):
+                return image
+        return None
+
+    return rewrite_date(value, permute)
 
 
 def _may_match(line: str) -> bool:
@@ -128,13 +186,27 @@ def _may_match(line: str) -> bool:
 
 # Each kind of value, a pattern whose first group is the value, and what replaces it.
 _FORMATS = (
-    ("email", r"([\w.%+-]{1,64}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24})", _replace_email),
+    (
+        "email",
+        r"([\wÀ-ÖØ-öø-ÿ.%+-]{1,64}@(?:[A-Za-zÀ-ÖØ-öø-ÿ\d-]{1,63}\.){1,8}[A-Za-z]{2,24})",
+        _replace_email,
+    ),
     (
         "secret",
         r"(?i)(?:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?([^\s\"']{8,4096})",
         _symbols(),
     ),
     ("access_key", r"\b(AKIA[A-Z\d]{16})\b", _symbols(kept=4)),
+    (
+        "ipv6_address",
+        r"(?i)(?<![\w:])([\da-f]{1,4}(?:::?[\da-f]{1,4}){2,7})(?!:?[\w:])",
+        _replace_ipv6_address,
+    ),
+    (
+        "hardware_address",
+        r"(?i)(?<![\w:-])([\da-f]{2}([:-])(?:[\da-f]{2}\2){4}[\da-f]{2})(?![:-]?\w)",
+        _replace_hardware_address,
+    ),
     (
         "iban",
         r"\b([A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?)\b",
@@ -158,5 +230,6 @@ _FORMATS = (
     ("phone", r"((?:\(\d{3}\) ?|\b\d{3}[ .-])\d{3}[ .-]\d{4}|(?<=\+1)\d{10})\b", _symbols()),
     ("phone", r"(?<!\w)\+([2-9](?:[ -]?\d){7,14})\b", _symbols(kept=2)),
     ("ip_address", r"(?<!\d\.)\b(\d{1,3}(?:\.\d{1,3}){3})\b(?!\.\d)", _replace_ip_address),
-    ("date", r"\b(\d{4}([-/])\d\d\2\d\d|\d\d([-/.])\d\d\3\d{4})(?!\d)", _replace_date),
+    ("date", NUMERIC_DATE, _replace_date),
+    ("date", NAMED_DATE, _replace_date),
 )
