@@ -13,7 +13,7 @@ to no other crowded text leave these buckets before anything is compared.
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.llm.batches import add_columns
@@ -96,8 +96,10 @@ def _thin_crowds(
 ) -> DataFrame:
     """``members``, less those of buckets beyond one block that can have no link inside them.
 
-    Linked sets share at least ``percent`` of each one's shingles. So a text with more than the rest
-    to itself, among all crowded texts, links to none of them. It stays in its smaller buckets.
+    A text's own shingles, which no other crowded text has, are in every union and no intersection.
+    So its union with a partner is at least its size plus the bucket's fewest own shingles, and at
+    least its own shingles plus the bucket's smallest size. A text whose other shingles fall short
+    of ``percent`` of that links to nothing in the bucket. It stays in its smaller buckets.
     """
     is_crowded = F.col("count") > block_size
     crowds = pin(members.where(is_crowded).drop("count"))
@@ -107,12 +109,25 @@ def _thin_crowds(
         return members
     worded = texts.withColumnRenamed("doc_id", "node")
     own = _count_own_shingles(worded.join(broadcast_if_small(nodes, n_nodes), "node"), hasher)
-    # Sum and minimum keep the bound safe for an id that has several texts.
-    most_shared = F.sum("n_shingles") - F.col("n_own")
-    is_loner = 100 * most_shared < hasher.settings.percent * F.min("n_shingles")
-    loners = signed.join(own, "node").groupBy("node", "n_own").agg(is_loner.alias("is_loner"))
-    staying = pin(crowds.join(loners.where("is_loner"), "node", "left_anti"))
-    return members.where(~is_crowded).unionByName(_shared_buckets(staying))
+    # Sum and minimum keep the bounds safe for an id that has several texts.
+    sizes = signed.join(broadcast_if_small(nodes, n_nodes), "node").groupBy("node")
+    bounds = (
+        sizes.agg(F.sum("n_shingles").alias("total"), F.min("n_shingles").alias("size"))
+        .join(own, "node", "left")
+        .select("node", "size", (F.col("total") - F.zeroifnull("n_own")).alias("shared"))
+        .withColumn("own", F.greatest(F.col("size") - F.col("shared"), F.lit(0)))
+    )
+
+    def may_link(union: Column) -> Column:
+        return 100 * F.col("shared") >= hasher.settings.percent * union
+
+    hopeful = pin(crowds.join(bounds.where(may_link(F.col("size"))), "node"))
+    partners = hopeful.groupBy("group").agg(
+        F.min("size").alias("least_size"), F.min("own").alias("least_own")
+    )
+    union = F.greatest(F.col("size") + F.col("least_own"), F.col("own") + F.col("least_size"))
+    staying = lookup(hopeful, partners, ["group"]).where(may_link(union)).select(crowds.columns)
+    return members.where(~is_crowded).unionByName(_shared_buckets(pin(staying)))
 
 
 def _count_own_shingles(texts: DataFrame, hasher: MinHasher) -> DataFrame:

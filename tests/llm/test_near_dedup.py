@@ -56,14 +56,15 @@ def test_groups_equal_those_of_all_pairs_whatever_the_blocks(spark, block_size):
     assert sorted(found.collect()) == brute_force(rows)
 
 
-def test_a_passage_in_all_documents_makes_none_face_a_whole_bucket(spark, monkeypatch):
+@pytest.mark.parametrize("own_words", [40, 15])
+def test_a_passage_in_all_documents_makes_none_face_a_whole_bucket(spark, monkeypatch, own_words):
     def refuse(*_):
         pytest.fail("the blocks of a bucket were compared with each other")
 
     monkeypatch.setattr(group_links, "_link_stragglers", refuse)
     random = Random(2)
-    passage = prose(random, 60)
-    texts = [f"{passage} {prose(random, 40)}" for _ in range(600)]
+    passage = prose(random, 100 - own_words)
+    texts = [f"{passage} {prose(random, own_words)}" for _ in range(600)]
     rows = list(enumerate([*texts, *(f"{text} more" for text in texts[:3])]))
     found = group_near_copies(documents(spark, rows), block_size=16)
     assert sorted(found.collect()) == brute_force(rows)
