@@ -95,9 +95,12 @@ class BytePairCodec:
         self._join_tokens = partial(join_cuts, windows.__getitem__, 1)
 
     def encode(self, text: str) -> np.ndarray:
+        def pack(leaf: list[str]) -> bytes:
+            return b"".join(map(self._piece_ids.__getitem__, leaf))
+
         split = partial(self._pattern.findall, concurrent=False)
         pieces = reduce_halves(text, self._leaf_chars, split, partial(join_cuts, split, 2))
-        return np.frombuffer(b"".join(map(self._piece_ids.__getitem__, pieces)), np.int32)
+        return np.frombuffer(reduce_halves(pieces, self._leaf_chars, pack, add), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         def spell(leaf: np.ndarray) -> bytes:

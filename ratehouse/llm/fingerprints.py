@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ratehouse.functions.binding import let
 from ratehouse.llm.batches import add_columns
 from ratehouse.llm.columns import whole_text
-from ratehouse.llm.hashing import code_points, shingle_hashes, sorted_set
+from ratehouse.llm.hashing import character_shingles, sorted_set
 
 _HASH_BITS = 60
 
@@ -41,10 +41,15 @@ def with_sketches(
     """``with_sketch`` for several columns in one pass; ``texts`` maps new names to text columns."""
     threshold = _threshold(fraction)
 
+    def lowest(hashes: np.ndarray) -> np.ndarray:
+        retained = hashes[hashes < threshold]
+        return retained if len(retained) else np.sort(hashes)[:1]
+
     def sketch(value: str) -> np.ndarray:
-        hashes = shingle_hashes(code_points(value), shingle_chars) >> np.uint64(64 - _HASH_BITS)
-        retained = sorted_set(hashes[hashes < threshold]).astype(np.int64)
-        return retained if len(retained) else ~np.sort(hashes)[:1].astype(np.int64)
+        blocks = character_shingles(value, shingle_chars)
+        merged = np.concatenate([lowest(block >> np.uint64(64 - _HASH_BITS)) for block in blocks])
+        hashes = sorted_set(lowest(merged)).astype(np.int64)
+        return np.where(hashes < threshold, hashes, ~hashes)
 
     return add_columns(
         docs,

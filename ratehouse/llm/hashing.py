@@ -1,11 +1,18 @@
 """Hashing the shingles of one text with numpy. All arithmetic wraps at 64 bits."""
 
+import re
+from array import array
+from collections.abc import Iterator
+
 import numpy as np
+import xxhash
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_WHITE_SPACE = re.compile(rb"\s")
+
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A permutation of the unsigned 64-bit integers in which every bit depends on all others."""
@@ -16,8 +23,11 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
-def code_points(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), "<u4").astype(np.uint64)
+def character_shingles(text: str, width: int, block: int = 1 << 15) -> Iterator[np.ndarray]:
+    """The ``shingle_hashes`` of the text's code points, ``block`` of them at a time."""
+    for start in range(0, max(len(text) - width, 0) + 1, block):
+        points = np.frombuffer(text[start : start + block + width - 1].encode("utf-32-le"), "<u4")
+        yield shingle_hashes(points.astype(np.uint64), width)
 
 
 def shingle_hashes(units: np.ndarray, width: int) -> np.ndarray:
@@ -33,6 +43,20 @@ def shingle_hashes(units: np.ndarray, width: int) -> np.ndarray:
     return scramble(rolled)
 
 
+def word_hashes(text: bytes, block: int = 1 << 17) -> np.ndarray:
+    """A hash of each word between ASCII white space, with A-Z in lower case.
+
+    The text is split about ``block`` bytes at a time, since a word's object is far larger than it.
+    """
+    hashes, start = array("Q"), 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + block)
+        end = gap.end() if gap else len(text)
+        hashes.extend(map(xxhash.xxh3_64_intdigest, text[start:end].lower().split()))
+        start = end
+    return np.frombuffer(hashes, np.uint64)
+
+
 def sorted_set(values: np.ndarray) -> np.ndarray:
     """The distinct ``values``, ascending."""
     ordered = np.sort(values)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ratehouse.llm.batches import add_columns
 from ratehouse.llm.columns import whole_text
-from ratehouse.llm.hashing import code_points, shingle_hashes
+from ratehouse.llm.hashing import character_shingles
 from ratehouse.llm.sampling import label_counts, sample_examples
 
 UNDETERMINED = "und"
@@ -117,10 +117,12 @@ def make_codewords(languages: int, max_bits: int) -> np.ndarray:
 
 def ngram_features(text: str) -> Features:
     """A sparse vector of length 1: the slots of the text's n-grams, and their damped counts."""
-    points = code_points(f" {text.lower()} ")
-    hashes = [shingle_hashes(points, size).astype(np.uint16) for size in _NGRAM_SIZES]
-    slots, counts = np.unique(np.concatenate(hashes).astype(np.int32), return_counts=True)
-    amounts = np.log1p(counts, dtype=np.float32)
+    padded, counts = f" {text.lower()} ", np.zeros(_SLOTS, np.uint32)
+    for size in _NGRAM_SIZES:
+        for hashes in character_shingles(padded, size):
+            np.add.at(counts, hashes.astype(np.uint16).astype(np.intp), np.uint32(1))
+    slots = np.flatnonzero(counts > 0)
+    amounts = np.log1p(counts[slots], dtype=np.float32)
     return slots, amounts / np.linalg.norm(amounts)
 
 

@@ -5,9 +5,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import xxhash
 
-from ratehouse.llm.hashing import scramble, shingle_hashes, sorted_set
+from ratehouse.llm.hashing import scramble, shingle_hashes, sorted_set, word_hashes
 
 _SHINGLES_AT_ONCE = 256
 _STANDARD_ERRORS = 5
@@ -50,9 +49,7 @@ class MinHasher:
 
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted, distinct 64-bit hashes of the word shingles of a text in UTF-8."""
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        return sorted_set(shingle_hashes(hashes, self.settings.shingle_words))
+        return sorted_set(shingle_hashes(word_hashes(text), self.settings.shingle_words))
 
     def minima(self, shingles: np.ndarray) -> np.ndarray:
         """Each permutation's minimum, hashed once more so that its low bits are independent."""
