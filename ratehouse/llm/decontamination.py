@@ -11,7 +11,7 @@ That screen names no item and never changes the result.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratehouse.functions.binding import let
@@ -21,6 +21,10 @@ from ratehouse.llm.simhash import BitCounters, block_flips, block_keys, hamming_
 from ratehouse.operators.joins import broadcast_if_small, lookup
 from ratehouse.session import pin
 
+_PAIR = ["stretch", "item"]
+# Similarities are rounded, so that the order of a sum decides no tie.
+_DIGITS = 9
+
 
 @dataclass(frozen=True)
 class LeakSettings:
@@ -110,6 +114,11 @@ def _shingles(words: Column, width: int) -> Column:
     return F.transform(starts, lambda at: F.xxhash64(*(words[at + step] for step in range(width))))
 
 
+def _words_at_place(settings: LeakSettings) -> list[Column]:
+    """The shingle of a row's ``words`` that starts ``at`` a place; null past their end."""
+    return [F.get("words", F.col("at") + ahead) for ahead in range(settings.shingle_words)]
+
+
 def _spread(rows: DataFrame) -> DataFrame:
     """Rows that are small but costly, which adaptive execution would gather in too few tasks."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -140,8 +149,7 @@ def _suspect_stretches(
     """
     step = sizes[-1]
     known = items.select(F.explode("weighted.shingle").alias("shingle")).distinct()
-    words = (F.get("words", F.col("at") + ahead) for ahead in range(settings.shingle_words))
-    shingle = F.xxhash64(*map(F.xxhash64, words))
+    shingle = F.xxhash64(*map(F.xxhash64, _words_at_place(settings)))
     own_start = F.col("at") - F.col("at") % step
     suspects = pin(
         texts.withColumn("words", _words(whole_text("text")))
@@ -157,10 +165,9 @@ def _suspect_stretches(
         .agg(F.collect_list(F.struct("start", "hits")).alias("spots"))
     )
     n_spots = suspects.agg(F.zeroifnull(F.sum(F.size("spots")))).first()[0]
-    padded = F.concat(word_hashes(whole_text("text")), long_array([0] * 2 * step))
     return (
         lookup(texts, broadcast_if_small(suspects, n_spots), ["doc_id", "text_hash"], "inner")
-        .select("doc_id", "spots", padded.alias("words"))
+        .select("doc_id", "spots", word_hashes(whole_text("text")).alias("words"))
         .select("doc_id", "words", F.inline("spots"))
         .withColumn("words", F.slice("words", F.col("start") + 1, 2 * step))
         .withColumn("stretch", F.xxhash64("words", "hits"))
@@ -172,16 +179,17 @@ def _fingerprint_windows(
 ) -> DataFrame:
     """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch."""
     offset, size, all_sizes = F.col("offset"), F.col("size"), long_array(sizes).cast("array<int>")
+    end = F.least(offset + size, F.size("totals") - 1)
     return (
         stretches.select(
             "stretch",
             counters.running_totals(F.col("words")).alias("totals"),
             F.filter(all_sizes, lambda n: _enough_hits(n, settings)).alias("sizes"),
-            F.filter(F.slice("words", 1, sizes[-1]), lambda word: word != 0).alias("first_words"),
+            F.slice("words", 1, sizes[-1]).alias("first_words"),
         )
         .select("*", F.posexplode_outer("first_words").alias("offset", "word"))
         .select("stretch", "totals", "offset", F.explode_outer("sizes").alias("size"))
-        .withColumns({"before": F.get("totals", offset), "after": F.get("totals", offset + size)})
+        .withColumns({"before": F.get("totals", offset), "after": F.get("totals", end)})
         .withColumn("fingerprint", counters.fingerprint(F.col("before"), F.col("after"), size))
         .select("stretch", "offset", "size", "fingerprint")
     )
@@ -205,9 +213,8 @@ def _within_radius(
     return (
         windows.withColumn("key", F.explode(block_keys(fingerprint, size)))
         .join(broadcast_if_small(index, index.count()), "key")
-        .select(
-            "stretch", "offset", "item", hamming_distance(fingerprint, wanted).alias("distance")
-        )
+        .withColumn("distance", hamming_distance(fingerprint, wanted))
+        .select("stretch", "offset", "item", "size", "distance")
         .where(F.col("distance") <= settings.radius)
         .distinct()
     )
@@ -217,28 +224,52 @@ def _verify(
     candidates: DataFrame, stretches: DataFrame, items: DataFrame, settings: LeakSettings
 ) -> DataFrame:
     """Per stretch and item, the ``best`` of the candidate windows that are similar enough."""
+    places = F.col("size") - settings.shingle_words + 1
 
-    def weight_of(shingles: Column) -> Column:
-        return F.aggregate(shingles, F.lit(0.0), lambda total, entry: total + entry["weight"])
+    def judge(window: Column) -> Column:
+        offset = window["offset"]
 
-    def similarity(seen: Column) -> Column:
-        shared = F.filter("weighted", lambda entry: F.array_contains(seen, entry["shingle"]))
-        foreign = F.filter(seen, lambda shingle: ~F.array_contains("own", shingle))
-        return weight_of(shared) / (F.col("weight") + F.size(foreign))
+        def add_first_use(total: Column, use: Column) -> Column:
+            return F.when(use["previous"] >= offset, total).otherwise(total + use["weight"])
 
-    def judge(window: Column) -> Column:
-        words = F.slice("words", window["offset"] + 1, F.col("size"))
-        seen = let(words, lambda bound: _shingles(bound, settings.shingle_words))
+        def similarity(uses: Column) -> Column:
+            shared = F.aggregate(uses, F.lit(0.0), add_first_use)
+            return F.round(shared / (F.col("item_weight") + places - F.size(uses)), _DIGITS)
+
+        inside = F.filter("uses", lambda use: use["at"].between(offset, offset + places - 1))
         place = (window[name].alias(name) for name in ("distance", "offset"))
-        return F.struct((-let(seen, similarity)).alias("shortfall"), *place)
+        return F.struct((-let(inside, similarity)).alias("shortfall"), *place)
 
-    profiles = items.select("item", "size", "weighted").withColumns(
-        {"own": F.col("weighted.shingle"), "weight": weight_of(F.col("weighted"))}
-    )
-    windows = candidates.groupBy("stretch", "item").agg(
-        F.collect_list(F.struct("distance", "offset")).alias("windows")
+    windows = pin(
+        candidates.groupBy(*_PAIR, "size").agg(
+            F.collect_list(F.struct("distance", "offset")).alias("windows")
+        )
     )
-    paired = lookup(windows.join(stretches, "stretch"), profiles, ["item"], "inner")
+    paired = windows.join(_shingle_uses(windows.select(_PAIR), stretches, items, settings), _PAIR)
     best = F.array_min(F.transform("windows", judge)).alias("best")
-    judged = pin(_spread(paired).select("stretch", "item", best))
+    judged = pin(_spread(paired).select(*_PAIR, best))
     return judged.where(-F.col("best.shortfall") >= settings.min_similarity)
+
+
+def _shingle_uses(
+    pairs: DataFrame, stretches: DataFrame, items: DataFrame, settings: LeakSettings
+) -> DataFrame:
+    """Per pair of a stretch and an item, the ``uses`` of the item's shingles: where each is ``at``,
+    where its ``previous`` use was, and its ``weight`` out of the whole ``item_weight``."""
+    item_weight = F.aggregate("weighted.weight", F.lit(0.0), lambda total, weight: total + weight)
+    weights = items.select("item", "weighted", item_weight.alias("item_weight")).select(
+        "item", "item_weight", F.inline("weighted")
+    )
+    shingles = (
+        pairs.join(stretches, "stretch")
+        .select(*_PAIR, "words", F.posexplode_outer("words").alias("at", "word"))
+        .select(*_PAIR, "at", F.xxhash64(*_words_at_place(settings)).alias("shingle"))
+    )
+    in_order = Window.partitionBy(*_PAIR).orderBy("shingle", "at")
+    is_repeat = F.lag("shingle").over(in_order) == F.col("shingle")
+    return (
+        lookup(shingles, broadcast_if_small(weights, weights.count()), ["item", "shingle"], "inner")
+        .withColumn("previous", F.when(is_repeat, F.lag("at").over(in_order)))
+        .groupBy(*_PAIR, "item_weight")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "previous", "weight"))).alias("uses"))
+    )

@@ -16,6 +16,8 @@ from ratehouse.llm.columns import long_array
 
 BLOCKS, BLOCK_BITS = 4, 16
 
+_WORDS_PER_RUN = 64
+
 
 @dataclass(frozen=True)
 class BitCounters:
@@ -32,7 +34,10 @@ class BitCounters:
         return F.lit(sum(1 << bit for bit in range(0, 64, self._width)))
 
     def running_totals(self, hashes: Column) -> Column:
-        """An array whose element i holds the counters of the first i ``hashes``."""
+        """An array whose element i holds the counters of the first i ``hashes``, if there are any.
+
+        Appending copies an array, so the totals are gathered in short runs and then put together.
+        """
 
         def count_in(totals: Column, value: Column) -> Column:
             def add_bits(total: Column, shift: Column) -> Column:
@@ -40,7 +45,14 @@ class BitCounters:
 
             return F.concat(totals, F.array(F.transform(F.element_at(totals, -1), add_bits)))
 
-        return F.aggregate(hashes, F.array(long_array([0] * self._width)), count_in)
+        def add_run(runs: Column, start: Column) -> Column:
+            so_far = F.slice(F.element_at(runs, -1), -1, 1)
+            run = F.aggregate(F.slice(hashes, start, _WORDS_PER_RUN), so_far, count_in)
+            return F.concat(runs, F.array(F.slice(run, 2, _WORDS_PER_RUN)))
+
+        starts = F.sequence(F.lit(1), F.size(hashes), F.lit(_WORDS_PER_RUN))
+        nothing = F.array(F.array(long_array([0] * self._width)))
+        return F.flatten(F.aggregate(starts, nothing, add_run))
 
     def fingerprint(self, before: Column, after: Column, size: Column) -> Column:
         """The SimHash of the ``size`` words between two running totals."""

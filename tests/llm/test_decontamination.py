@@ -68,6 +68,28 @@ def test_leaks_equal_those_of_all_windows(spark, settings):
     assert len(expected) > 12
 
 
+def test_shingles_that_repeat_within_a_window_weigh_once(spark):
+    random, settings = Random(3), LeakSettings(min_similarity=0.3)
+    items, docs = (
+        list(enumerate(" ".join(random.choices("abcd", k=size)) for size in sizes))
+        for sizes in ((9, 30, 70), (2, 25, 64, 65, 200))
+    )
+    found = find_leaks(documents(spark, docs), benchmark(spark, items), settings).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(docs, items, settings)) != []
+
+
+def test_an_item_of_thousands_of_words_beside_a_short_one(spark):
+    random = Random(4)
+    long, short = prose(random, 6000), prose(random, 15)
+    texts = [f"{prose(random, 700)} {long} {prose(random, 700)}", edited(random, long, 100)]
+    texts += [f"{prose(random, 30)} {short}" for _ in range(200)]
+    items = benchmark(spark, [(1, long), (2, short)])
+    found = sorted(find_leaks(documents(spark, enumerate(texts)), items).collect())
+    assert found[0] == (0, 1, 1.0, 0, 700)
+    assert found[1][:2] == (1, 1)
+    assert found[2:] == [(doc_id, 2, 1.0, 0, 30) for doc_id in range(2, 202)]
+
+
 @pytest.mark.usefixtures("nothing_is_broadcast")
 def test_the_query_finds_just_the_items_that_are_there(spark):
     folder = snapshot("sf0.01")
