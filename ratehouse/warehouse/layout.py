@@ -47,7 +47,7 @@ class Warehouse:
             keys=schemas.QUOTE_KEY,
             defaults={"processed_at": f"convert_timezone('{MARKET_ZONE}', localtimestamp())"},
         )
-        self.file_log = self._file_log("file_log", schemas.FILE_LOG, "verdict")
+        self.file_log = self._file_log("file_log", schemas.FILE_LOG, "verdict", sparse=True)
         self.quarantine = self._file_log("quarantine", schemas.QUARANTINE, "line_no")
         self.keyless_rows = self._log("keyless_rows", schemas.STAGING, schemas.STAGING.names)
         self.backdated_changes = self._log(
@@ -99,9 +99,11 @@ class Warehouse:
     def _log(self, name: str, schema: StructType, keys: list[str]) -> Table:
         return self._table(Table, name, schema, area=STAGING_SCHEMA, keys=keys)
 
-    def _file_log(self, name: str, schema: StructType, last_key: str) -> DayTable:
+    def _file_log(self, name: str, schema: StructType, last_key: str, **properties) -> DayTable:
         keys = ["run_date", "fetch_id", last_key]
-        return self._table(DayTable, name, schema, area=STAGING_SCHEMA, keys=keys, day="run_date")
+        return self._table(
+            DayTable, name, schema, area=STAGING_SCHEMA, keys=keys, day="run_date", **properties
+        )
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -88,9 +88,12 @@ class Table:
         if not PurePosixPath(registered).is_relative_to(own):
             raise ValueError(f"the catalog's {self.name} is at {registered}, not at {own}")
 
-    def _insert(self, how: str, rows: DataFrame, *clustering: str) -> None:
+    def _deal_to_writers(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance")
+
+    def _insert(self, how: str, rows: DataFrame) -> None:
         statement = f"INSERT {how} {self.name} BY NAME SELECT * FROM {{rows}}"
-        rows.sparkSession.sql(statement, rows=rows.hint("rebalance", *clustering))
+        rows.sparkSession.sql(statement, rows=self._deal_to_writers(rows))
         # The rows of a stream's batch belong to a session of their own.
         self.spark.catalog.refreshTable(self.name)
 
@@ -99,11 +102,13 @@ class Table:
 class DayTable(Table):
     """A table partitioned by ``day``, so that a load reads and rewrites only its own days.
 
-    It is ``rebuildable`` if a repeated job can make any day again without the day's old rows.
+    It is ``rebuildable`` if a repeated job can make any day again without the day's old rows, and
+    ``sparse`` if no day has more than a few rows.
     """
 
     day: str = "close_date"
     rebuildable: bool = False
+    sparse: bool = False
 
     DUE = "_DUE"
 
@@ -173,9 +178,13 @@ class DayTable(Table):
         self._insert("OVERWRITE", self._saved(name))
         self._pending().rename(f"{name}/{self.DUE}", f"{name}/_SWAPPED")
 
-    def _insert(self, how: str, rows: DataFrame, *clustering: str) -> None:
+    def _deal_to_writers(self, rows: DataFrame) -> DataFrame:
+        if self.sparse:
+            # Going by bytes, one task would write the files of years, one after the other.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            return rows.repartition(tasks, self.day)
         # Rebalancing gives a small day one file and splits a large one.
-        super()._insert(how, rows, self.day, *clustering)
+        return rows.hint("rebalance", self.day)
 
 
 @dataclass(frozen=True)

@@ -133,3 +133,13 @@ def test_a_job_expires_only_the_versions_that_it_published_itself(spark, warehou
     for _ in range(3):
         table.replace(rows)
     assert {int(file.parent.name[1:]) for file in data_files(table)} == {1, 3, 4}
+
+
+def test_the_days_of_the_file_log_are_written_by_several_tasks(spark, warehouse):
+    days = [june(day) for day in range(1, 31)]
+    rows = [(day, fetch_id, None, 1, 0, 0, "accepted") for day in days for fetch_id in (1, 2)]
+    warehouse.file_log.record_days(frame(spark, schemas.FILE_LOG, rows), days)
+    files = warehouse.file_log.read().inputFiles()
+    assert len(files) == len(days)
+    assert len({file.split("/part-")[1][:5] for file in files}) > 1
+    assert warehouse.file_log.read().count() == len(rows)
