@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ratehouse.operators.joins import spare_name
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 512 << 10
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
