@@ -177,9 +177,13 @@ def _suspect_stretches(
 def _fingerprint_windows(
     stretches: DataFrame, sizes: list[int], counters: BitCounters, settings: LeakSettings
 ) -> DataFrame:
-    """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch."""
+    """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch.
+
+    Where the document ends inside a window, only the words that are there vote on its bits.
+    """
     offset, size, all_sizes = F.col("offset"), F.col("size"), long_array(sizes).cast("array<int>")
     end = F.least(offset + size, F.size("totals") - 1)
+    fingerprint = counters.fingerprint(F.col("before"), F.col("after"), F.col("present"))
     return (
         stretches.select(
             "stretch",
@@ -190,7 +194,8 @@ def _fingerprint_windows(
         .select("*", F.posexplode_outer("first_words").alias("offset", "word"))
         .select("stretch", "totals", "offset", F.explode_outer("sizes").alias("size"))
         .withColumns({"before": F.get("totals", offset), "after": F.get("totals", end)})
-        .withColumn("fingerprint", counters.fingerprint(F.col("before"), F.col("after"), size))
+        .withColumn("present", end - offset)
+        .withColumn("fingerprint", fingerprint)
         .select("stretch", "offset", "size", "fingerprint")
     )
 

@@ -41,7 +41,8 @@ def brute_force(docs, items, settings):
             words, found = words_of(text) + [""] * size, []
             bits = bits_of(words)
             for start in range(len(words) - size):
-                distance = ((2 * bits[start : start + size].sum(axis=0) > size) != wanted).sum()
+                present = min(size, len(words) - size - start)
+                distance = ((2 * bits[start : start + size].sum(axis=0) > present) != wanted).sum()
                 if distance <= settings.radius:
                     window = words[start : start + size]
                     seen = list(zip(window, window[1:], window[2:]))
@@ -68,6 +69,21 @@ def test_leaks_equal_those_of_all_windows(spark, settings):
     assert len(expected) > 12
 
 
+def shortened_items():
+    """Made-up documents that are an item without its first or last tenth, and those items."""
+    random = Random(5)
+    items = list(enumerate(prose(random, size) for size in (20, 30, 40, 50, 60)))
+    cuts = [(words_of(text), len(words_of(text)) // 10) for _, text in items]
+    docs = list(enumerate(" ".join(part) for w, cut in cuts for part in (w[:-cut], w[cut:])))
+    return docs, items
+
+
+def test_words_past_the_end_of_a_document_do_not_vote_on_its_fingerprint(spark):
+    (docs, items), settings = shortened_items(), LeakSettings(radius=11)
+    found = find_leaks(documents(spark, docs), benchmark(spark, items), settings).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(docs, items, settings)) != []
+
+
 def test_shingles_that_repeat_within_a_window_weigh_once(spark):
     random, settings = Random(3), LeakSettings(min_similarity=0.3)
     items, docs = (
