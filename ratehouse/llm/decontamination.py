@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents, with DataFrame functions alone.
 
-A window of an item's size starts at every word of a document. It matches the item if their
-SimHash fingerprints are within a Hamming radius, which a multi-index join finds without fail, and
-their exact weighted-shingle similarity then reaches a threshold.
+A window of an item's size starts at every word of a document. It matches the item if their exact
+weighted-shingle similarity reaches a threshold. A multi-index join finds the candidates whose
+SimHash fingerprints are close to the item's. Similarity sets no bound on that distance, so the
+candidates beyond the index are found by counting the item's shingles, which misses no match.
 
 Fingerprinting costs words times distinct item sizes, so stretches of text that provably hold no
 match are skipped: a window with similarity s has benchmark shingles at a share s of its places.
@@ -24,14 +25,16 @@ from ratehouse.session import pin
 _PAIR = ["stretch", "item"]
 # Similarities are rounded, so that the order of a sum decides no tie.
 _DIGITS = 9
+# The widest radius at two flips per block; a third flip makes the index five times as large.
+_INDEXED_RADIUS = 11
 
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """The defaults find an item whatever its case and punctuation, and nearly always if one word
-    in twenty is changed."""
+    """The defaults find every window that reaches ``min_similarity``, whatever its case and
+    punctuation. A ``radius`` below all 64 bits leaves out those whose fingerprints differ more."""
 
-    radius: int = 11
+    radius: int = 64
     shingle_words: int = 3
     min_similarity: float = 0.6
 
@@ -68,9 +71,14 @@ def find_leaks(
     stretches = pin(_spread(places.select("stretch", "hits", "words").distinct()))
     counters = BitCounters(2 * sizes[-1])
     windows = _fingerprint_windows(stretches, sizes, counters, settings)
-    matches = _verify(
-        _within_radius(windows, items, counters, settings), stretches, items, settings
-    )
+    targets = pin(_fingerprint_items(items, counters))
+    pairs = _possible_pairs(stretches, items, settings)
+    uses = pin(_shingle_uses(pairs, stretches, items, settings))
+    candidates = _within_index(windows, targets, settings)
+    if settings.radius > _INDEXED_RADIUS:
+        dense = _dense_windows(uses, targets, sizes[-1], settings)
+        candidates = candidates.unionByName(_beyond_index(dense, stretches, counters, settings))
+    matches = _verify(candidates, uses, settings)
 
     first_word = (F.col("start") + F.col("best.offset")).alias("first_word")
     best = F.min(F.struct("best.shortfall", "best.distance", first_word)).alias("best")
@@ -124,8 +132,13 @@ def _spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def _least_share(settings: LeakSettings) -> float:
+    """Less than any similarity that is rounded to ``min_similarity``."""
+    return settings.min_similarity - 10**-_DIGITS
+
+
 def _enough_hits(size: Column, settings: LeakSettings) -> Column:
-    return F.col("hits") / (size - settings.shingle_words + 1) >= settings.min_similarity - 1e-9
+    return F.col("hits") / (size - settings.shingle_words + 1) >= _least_share(settings)
 
 
 def _weigh_items(items: DataFrame, settings: LeakSettings) -> DataFrame:
@@ -177,13 +190,8 @@ def _suspect_stretches(
 def _fingerprint_windows(
     stretches: DataFrame, sizes: list[int], counters: BitCounters, settings: LeakSettings
 ) -> DataFrame:
-    """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch.
-
-    Where the document ends inside a window, only the words that are there vote on its bits.
-    """
-    offset, size, all_sizes = F.col("offset"), F.col("size"), long_array(sizes).cast("array<int>")
-    end = F.least(offset + size, F.size("totals") - 1)
-    fingerprint = counters.fingerprint(F.col("before"), F.col("after"), F.col("present"))
+    """The ``fingerprint`` of the window of each ``size`` at each ``offset`` of each stretch."""
+    all_sizes = long_array(sizes).cast("array<int>")
     return (
         stretches.select(
             "stretch",
@@ -193,26 +201,43 @@ def _fingerprint_windows(
         )
         .select("*", F.posexplode_outer("first_words").alias("offset", "word"))
         .select("stretch", "totals", "offset", F.explode_outer("sizes").alias("size"))
-        .withColumns({"before": F.get("totals", offset), "after": F.get("totals", end)})
+        .transform(_with_fingerprint, counters)
+        .select("stretch", "offset", "size", "fingerprint")
+    )
+
+
+def _with_fingerprint(windows: DataFrame, counters: BitCounters) -> DataFrame:
+    """Add the ``fingerprint`` of the ``size`` words at an ``offset`` of the running ``totals``.
+
+    Where the document ends inside a window, only the words that are there vote on its bits.
+    """
+    offset = F.col("offset")
+    end = F.least(offset + F.col("size"), F.size("totals") - 1)
+    fingerprint = counters.fingerprint(F.col("before"), F.col("after"), F.col("present"))
+    return (
+        windows.withColumns({"before": F.get("totals", offset), "after": F.get("totals", end)})
         .withColumn("present", end - offset)
         .withColumn("fingerprint", fingerprint)
-        .select("stretch", "offset", "size", "fingerprint")
     )
 
 
-def _within_radius(
-    windows: DataFrame, items: DataFrame, counters: BitCounters, settings: LeakSettings
-) -> DataFrame:
-    """Every window and item of the same size whose fingerprints are within the radius."""
-    size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
+def _fingerprint_items(items: DataFrame, counters: BitCounters) -> DataFrame:
+    """Each item's ``size`` and the fingerprint that is ``wanted`` of its windows."""
+    size = F.col("size")
     whole = let(
         counters.running_totals(F.col("words")),
         lambda totals: counters.fingerprint(totals[0], totals[size], size),
     )
+    return items.select("item", "size", whole.alias("wanted"))
+
+
+def _within_index(windows: DataFrame, targets: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Every window and item of one size within the radius, as far as the index reaches."""
+    size, fingerprint, wanted = F.col("size"), F.col("fingerprint"), F.col("wanted")
+    radius = min(settings.radius, _INDEXED_RADIUS)
     index = pin(
-        items.select("item", "size", whole.alias("wanted"))
-        .withColumn("key", F.explode(block_keys(wanted, size)))
-        .withColumn("flip", F.explode(block_flips(settings.radius)))
+        targets.withColumn("key", F.explode(block_keys(wanted, size)))
+        .withColumn("flip", F.explode(block_flips(radius)))
         .select("item", "wanted", F.col("key").bitwiseXOR(F.col("flip")).alias("key"))
     )
     return (
@@ -220,14 +245,78 @@ def _within_radius(
         .join(broadcast_if_small(index, index.count()), "key")
         .withColumn("distance", hamming_distance(fingerprint, wanted))
         .select("stretch", "offset", "item", "size", "distance")
-        .where(F.col("distance") <= settings.radius)
+        .where(F.col("distance") <= radius)
         .distinct()
     )
 
 
-def _verify(
-    candidates: DataFrame, stretches: DataFrame, items: DataFrame, settings: LeakSettings
+def _beyond_index(
+    dense: DataFrame, stretches: DataFrame, counters: BitCounters, settings: LeakSettings
 ) -> DataFrame:
+    """Those of the ``dense`` windows that are within the radius but too far for the index."""
+    return (
+        _spread(lookup(dense, stretches, ["stretch"], "inner"))
+        .withColumn("totals", counters.running_totals(F.col("words")))
+        .select(*_PAIR, "size", "wanted", "totals", F.explode_outer("offsets").alias("offset"))
+        .transform(_with_fingerprint, counters)
+        .withColumn("distance", hamming_distance(F.col("fingerprint"), F.col("wanted")))
+        .select("stretch", "offset", "item", "size", "distance")
+        # Unpinned, the filter would repeat the fingerprint's expression, too long to be compiled.
+        .transform(pin)
+        .where(F.col("distance").between(_INDEXED_RADIUS + 1, settings.radius))
+    )
+
+
+def _possible_pairs(stretches: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
+    """Each stretch with the items of which it has a rare shingle, as every match does.
+
+    All are rare but an item's commonest, which together weigh too little for a match. So a shared
+    template does not pair a stretch with all of its items.
+    """
+    commonest_first = Window.partitionBy("item").orderBy("weight", "shingle")
+    share = F.sum("weight").over(commonest_first) / F.sum("weight").over(Window.partitionBy("item"))
+    rare = pin(
+        items.select("item", F.inline("weighted"))
+        .withColumn("share", share)
+        .where(F.col("share") >= _least_share(settings))
+        .select("item", "shingle")
+    )
+    return (
+        stretches.select("stretch", "words", F.posexplode_outer("words").alias("at", "word"))
+        .select("stretch", F.xxhash64(*_words_at_place(settings)).alias("shingle"))
+        .join(broadcast_if_small(rare, rare.count()), "shingle")
+        .select(_PAIR)
+        .distinct()
+    )
+
+
+def _dense_windows(
+    uses: DataFrame, targets: DataFrame, step: int, settings: LeakSettings
+) -> DataFrame:
+    """Per stretch and item, the ``offsets`` below ``step`` of the windows with enough ``uses``.
+
+    With u uses at p places, similarity is at most u / p, and at most u / (item weight + p - u).
+    """
+    places, share = F.col("size") - settings.shingle_words + 1, _least_share(settings)
+    needed = share * F.greatest(places, (F.col("item_weight") + places) / (1 + share))
+
+    def with_first_use(at: Column, number: Column) -> Column:
+        last_needed = F.get("used", number + F.col("needed") - 1)
+        first = F.greatest(F.lit(0), F.get("used", number - 1) + 1, last_needed - places + 1)
+        last = F.least(at, F.lit(step - 1))
+        return F.when(last_needed.isNotNull() & (first <= last), F.sequence(first, last))
+
+    return (
+        lookup(uses, broadcast_if_small(targets, targets.count()), ["item"], "inner")
+        .withColumn("used", F.col("uses.at"))
+        .withColumn("needed", F.greatest(F.ceil(needed).cast("int"), F.lit(1)))
+        .withColumn("offsets", F.flatten(F.array_compact(F.transform("used", with_first_use))))
+        .select(*_PAIR, "size", "wanted", "offsets")
+        .where(F.size("offsets") > 0)
+    )
+
+
+def _verify(candidates: DataFrame, shingle_uses: DataFrame, settings: LeakSettings) -> DataFrame:
     """Per stretch and item, the ``best`` of the candidate windows that are similar enough."""
     places = F.col("size") - settings.shingle_words + 1
 
@@ -250,7 +339,7 @@ def _verify(
             F.collect_list(F.struct("distance", "offset")).alias("windows")
         )
     )
-    paired = windows.join(_shingle_uses(windows.select(_PAIR), stretches, items, settings), _PAIR)
+    paired = windows.join(shingle_uses, _PAIR)
     best = F.array_min(F.transform("windows", judge)).alias("best")
     judged = pin(_spread(paired).select(*_PAIR, best))
     return judged.where(-F.col("best.shortfall") >= settings.min_similarity)

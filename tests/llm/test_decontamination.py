@@ -84,6 +84,29 @@ def test_words_past_the_end_of_a_document_do_not_vote_on_its_fingerprint(spark):
     assert sorted(map(tuple, found)) == sorted(brute_force(docs, items, settings)) != []
 
 
+def test_documents_shorter_than_the_item_are_found_as_by_similarity_alone(spark):
+    docs, items = shortened_items()
+    found = find_leaks(documents(spark, docs), benchmark(spark, items)).collect()
+    assert sorted(map(tuple, found)) == sorted(brute_force(docs, items, LeakSettings(radius=64)))
+    assert len(found) == len(docs)
+
+
+@pytest.mark.parametrize("settings, radius", [(LeakSettings(), 64), (LeakSettings(radius=13), 13)])
+def test_clipped_passages_with_distant_fingerprints_are_found(spark, settings, radius):
+    # Made-up items, half of them with one template, clipped to around the least similarity.
+    random = Random(6)
+    starts = [prose(random, 5), ""] * 20
+    items = list(enumerate(f"{start} {prose(random, random.randint(10, 30))}" for start in starts))
+    cuts = [(w, len(w) // part) for _, text in items if (w := words_of(text)) for part in (4, 5)]
+    passages = [" ".join(part) for w, cut in cuts for part in (w[:-cut], w[cut:])]
+    texts = [f"{prose(random, random.randint(0, 40))} {p} {prose(random, 9)}" for p in passages]
+    docs = list(enumerate([*texts, *passages[::3]]))
+    found = find_leaks(documents(spark, docs), benchmark(spark, items), settings).collect()
+    expected = sorted(brute_force(docs, items, LeakSettings(radius=radius)))
+    assert sorted(map(tuple, found)) == expected
+    assert max(row.distance for row in found) >= min(radius, 16)
+
+
 def test_shingles_that_repeat_within_a_window_weigh_once(spark):
     random, settings = Random(3), LeakSettings(min_similarity=0.3)
     items, docs = (
