@@ -14,6 +14,7 @@ from ratehouse.schemas import NAME_COLUMNS, PAYLOADS, RATE_COLUMNS, STAGING, tab
 
 ISO_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 TIME_COLUMNS = ("close_date", "processed_at")
+RECORDS_PER_FILE = 250_000
 
 # Every value is read as text and typed afterwards, so that a bad one spoils only itself. Names are
 # read as variants, since an object or an array would otherwise pass for text.
@@ -21,6 +22,7 @@ RECORD = table_schema(
     **{name: T.VariantType() if name in NAME_COLUMNS else T.StringType() for name in STAGING.names}
 )
 
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
 _STRICT_JSON = {"allowSingleQuotes": "false"}
 _STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # A number before a colon stays as it is: in quotes it would become a valid key.
@@ -72,12 +74,23 @@ def unpack_records(parsed: DataFrame) -> DataFrame:
     return unpacked.select(*carried, record_no, *_typed_quote(F.col("record")))
 
 
-def write_records(staged: DataFrame, folder: str, encoding: TimeEncoding) -> None:
-    """Write staged rows to a new folder, one object per line, with nulls spelled out."""
+def write_records(
+    staged: DataFrame,
+    folder: str,
+    encoding: TimeEncoding,
+    compression: str = "gzip",
+    records_per_file: int = RECORDS_PER_FILE,
+) -> None:
+    """Write staged rows to a new folder, one object per line, with nulls spelled out.
+
+    Every line repeats the keys, so the files are compressed unless ``compression`` is ``none``.
+    Tasks cannot share the reading of a gzip file, so a new one begins after ``records_per_file``.
+    """
     times = {name: F.col(name).cast("timestamp_ntz") for name in TIME_COLUMNS}
     if TimeEncoding(encoding) is TimeEncoding.EPOCH:
         times = {name: to_epoch_millis(time) for name, time in times.items()}
-    writer = staged.select(*STAGING.names).withColumns(times).write
+    writer = staged.select(*STAGING.names).withColumns(times).write.options(**_FAST_GZIP)
+    writer = writer.options(compression=compression, maxRecordsPerFile=records_per_file)
     writer.options(ignoreNullFields="false", timestampNTZFormat=ISO_TIME_FORMAT).json(folder)
 
 

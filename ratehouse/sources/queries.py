@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratehouse.operators.days import day_span
+from ratehouse.operators.spreading import spread, tasks_needed
 from ratehouse.schemas import QUOTE
 from ratehouse.session import pin, scratch_folder
 from ratehouse.sources import fetch_log
@@ -57,15 +58,17 @@ def json_records_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export staging as JSON records in both time encodings; return each row's two objects."""
     staged = read_table(spark, folder, "staged_quotes")
     target = scratch_folder(spark, "json-records")
+    tasks = tasks_needed(spark, len(TimeEncoding) * staged.count())
 
     def exported(encoding: TimeEncoding, suffix: str, time_type: str) -> DataFrame:
         write_records(staged, f"{target}/{encoding}", encoding)
         record = F.col("record")
-        return read_raw_records(spark, f"{target}/{encoding}", TIME_COLUMNS).select(
+        records = read_raw_records(spark, f"{target}/{encoding}", TIME_COLUMNS).select(
             "seq",
             F.col("json").alias(f"{encoding}_json"),
             *(record[name].cast(time_type).alias(f"{name}_{suffix}") for name in TIME_COLUMNS),
         )
+        return spread(records, ["seq"], tasks)
 
     iso = exported(TimeEncoding.ISO, "iso", "string")
     epoch = exported(TimeEncoding.EPOCH, "ms", "bigint")

@@ -1,10 +1,12 @@
 """The payloads here are made up, and the broken ones are broken on purpose."""
 
+import gzip
 import json
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratehouse import schemas
 from ratehouse.plans.fact import PayloadReport, load_payloads
@@ -17,7 +19,7 @@ from ratehouse.sources.json_records import (
     write_records,
 )
 from ratehouse.sources.queries import json_records_export
-from ratehouse.sources.snapshot import read_table
+from ratehouse.sources.snapshot import read_table, write_table
 from tests.builders import bag, frame, june
 
 RECEIVED = datetime(2025, 6, 3, 1, 30, 0, 500000)
@@ -124,3 +126,35 @@ def test_any_json_reader_gets_the_staged_rows_from_the_export(spark, any_snapsho
             assert (found[f"{name}_iso"], found[f"{name}_ms"]) == (iso[name], epoch[name])
         assert json.loads(found.iso_json, parse_float=Decimal) == iso
         assert json.loads(found.epoch_json, parse_float=Decimal) == epoch
+
+
+def many_quotes(spark):
+    rows = [(seq, june(2), seq % 50, "A", "AAA", seq, seq, 1, 1, RECEIVED) for seq in range(2000)]
+    return frame(spark, schemas.STAGING, rows).coalesce(1)
+
+
+@pytest.mark.parametrize("encoding", TimeEncoding)
+def test_written_records_take_a_fraction_of_the_size_of_their_text(spark, tmp_path, encoding):
+    folder = tmp_path / "records"
+    write_records(many_quotes(spark), str(folder), encoding)
+    text_size = sum(len(line.value) for line in spark.read.text(str(folder)).collect())
+    assert sum(file.stat().st_size for file in folder.glob("part-*")) < text_size / 5
+
+
+def test_compressed_files_are_bounded_and_hold_the_same_lines_as_plain_ones(spark, tmp_path):
+    staged = many_quotes(spark)
+    write_records(staged, str(tmp_path / "packed"), TimeEncoding.ISO, records_per_file=500)
+    write_records(staged, str(tmp_path / "plain"), TimeEncoding.ISO, compression="none")
+    packed = [gzip.decompress(file.read_bytes()) for file in sorted(tmp_path.glob("packed/*.gz"))]
+    (plain,) = tmp_path.glob("plain/*.json")
+    assert [text.count(b"\n") for text in packed] == [500] * 4
+    assert b"".join(packed) == plain.read_bytes()
+
+
+def test_a_large_export_pairs_its_two_forms_in_more_tasks(spark, tmp_path, configure):
+    write_table(many_quotes(spark), str(tmp_path), "staged_quotes")
+    expected = bag(json_records_export(spark, str(tmp_path)))
+    configure({"spark.ratehouse.rowsPerTask": "200", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    exported = json_records_export(spark, str(tmp_path))
+    assert max(bag(exported.select(F.spark_partition_id().alias("task"))).values()) < 200
+    assert bag(exported) == expected
