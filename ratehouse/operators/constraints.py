@@ -7,6 +7,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratehouse.operators.spreading import spread, tasks_needed
+
 
 class ConstraintError(ValueError):
     """Rows about to be published break their table's key or lack a required value."""
@@ -32,30 +34,35 @@ def key_violations(
     ``first_position`` and ``last_position`` tell where the rows are.
     """
     place = F.col(position) if position else F.lit(None).cast("bigint")
-    variants = rows.groupBy(*keys, *compared).agg(
+    groups = rows.groupBy(*keys, *compared).agg(
         F.count("*").alias("row_count"),
+        F.lit(1).cast("bigint").alias("distinct_values"),
         F.bool_and(all_filled(required)).alias("complete"),
         F.min(place).alias("first_position"),
         F.max(place).alias("last_position"),
     )
+    if compared:
+        groups = groups.groupBy(*keys).agg(
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("distinct_values"),
+            F.bool_and("complete").alias("complete"),
+            F.min("first_position").alias("first_position"),
+            F.max("last_position").alias("last_position"),
+        )
     violation = (
         F.when(~all_filled(keys), "null_key")
-        .when(F.sum("row_count") > 1, "duplicate_key")
-        .when(~F.bool_and("complete"), "missing_value")
-    )
-    groups = variants.groupBy(*keys).agg(
-        violation.alias("violation"),
-        F.sum("row_count").alias("row_count"),
-        F.count("*").alias("distinct_values"),
-        F.min("first_position").alias("first_position"),
-        F.max("last_position").alias("last_position"),
+        .when(F.col("row_count") > 1, "duplicate_key")
+        .when(~F.col("complete"), "missing_value")
     )
-    return groups.where(F.col("violation").isNotNull())
+    figures = ("row_count", "distinct_values", "first_position", "last_position")
+    judged = groups.select(*keys, violation.alias("violation"), *figures)
+    return judged.where(F.col("violation").isNotNull())
 
 
 def enforce_keys(rows: DataFrame, keys: Sequence[str], required: Sequence[str] = ()) -> None:
     """Raise :class:`ConstraintError`, naming a few offenders, if any key is violated."""
-    violations = key_violations(rows, keys, required).select(*keys, "violation")
+    dealt = spread(rows, keys, tasks_needed(rows.sparkSession, rows.count()))
+    violations = key_violations(dealt, keys, required).select(*keys, "violation")
     offenders = violations.orderBy(*keys).take(5)
     if offenders:
         raise ConstraintError(f"broken keys, such as {[row.asDict() for row in offenders]}")

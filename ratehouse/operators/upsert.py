@@ -3,10 +3,12 @@
 from collections.abc import Sequence
 from enum import StrEnum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratehouse.operators.constraints import all_filled
+from ratehouse.operators.joins import spare_name
+from ratehouse.operators.spreading import spread
 
 
 class OnConflict(StrEnum):
@@ -21,22 +23,37 @@ class OnConflict(StrEnum):
 
 
 def one_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], last: bool = True
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    last: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Each key's last (or first) row in ``order``, with the key's ``row_count``.
 
     This is an aggregation and not a window, so a hot key shrinks to one row per task before the
     shuffle. A single order column must not be null; among several, null sorts lowest.
+
+    Spark cannot shrink rows ahead of a shuffle to a chosen number of ``tasks``. A key's rows from
+    each input partition are then reduced apart, and only their winners meet in a second shuffle.
     """
     pick = F.max_by if last else F.min_by
     values = [name for name in rows.columns if name not in keys]
-    groups = rows.groupBy(*keys)
-    row_count = F.count("*").alias("row_count")
-    if len(order) == 1:
-        # Without a struct, fixed-width values are aggregated by hashing instead of sorting.
-        return groups.agg(*(pick(name, order[0]).alias(name) for name in values), row_count)
-    winners = groups.agg(pick(F.struct(*values), F.struct(*order)).alias("_winner"), row_count)
-    return winners.select(*keys, "_winner.*", "row_count")
+
+    def reduced(candidates: DataFrame, by: Sequence[str], count: Column) -> DataFrame:
+        groups = spread(candidates, by, tasks).groupBy(*by)
+        row_count = count.alias("row_count")
+        if len(order) == 1:
+            # Without a struct, fixed-width values are aggregated by hashing instead of sorting.
+            return groups.agg(*(pick(name, order[0]).alias(name) for name in values), row_count)
+        winners = groups.agg(pick(F.struct(*values), F.struct(*order)).alias("_winner"), row_count)
+        return winners.select(*by, "_winner.*", "row_count")
+
+    if not tasks:
+        return reduced(rows, keys, F.count("*"))
+    origin = spare_name(rows, "origin")
+    shares = reduced(rows.withColumn(origin, F.spark_partition_id()), [*keys, origin], F.count("*"))
+    return reduced(shares, keys, F.sum("row_count"))
 
 
 def upsert(
@@ -45,18 +62,20 @@ def upsert(
     keys: Sequence[str],
     order: Sequence[str],
     on_conflict: OnConflict = OnConflict.UPDATE,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The rows of ``stored`` after applying ``batch`` in ``order``.
 
     A winning row sets every value, nulls included. Batch rows with a null key are left out.
     Beside the stored columns, ``action`` says whether a row was ``inserted``, ``updated`` or
     ``kept``, and ``ignored_rows`` counts the key's batch rows that did not end up in the table.
+    ``tasks`` is the number of tasks that share the keys, if not the session's.
     """
     on_conflict = OnConflict(on_conflict)
     values = [name for name in stored.columns if name not in keys]
     incoming = batch.where(all_filled(keys)).select(*dict.fromkeys([*stored.columns, *order]))
-    winners = one_per_key(incoming, keys, order, last=on_conflict is not OnConflict.IGNORE)
-    old = stored.withColumn("_stored", F.lit(True)).alias("old")
+    winners = one_per_key(incoming, keys, order, on_conflict is not OnConflict.IGNORE, tasks)
+    old = spread(stored, keys, tasks).withColumn("_stored", F.lit(True)).alias("old")
     pairs = old.join(winners.alias("new"), list(keys), "full")
 
     if on_conflict is OnConflict.NEWEST:

@@ -11,6 +11,7 @@ from ratehouse.functions.times import on_days
 from ratehouse.operators.constraints import all_filled
 from ratehouse.operators.history import DAY, distinct_entries, merge_history, revise_history
 from ratehouse.operators.joins import broadcast_if_small
+from ratehouse.operators.spreading import tasks_needed
 from ratehouse.operators.upsert import OnConflict, upsert
 from ratehouse.operators.validity import HistorySpec
 from ratehouse.session import pin
@@ -65,7 +66,9 @@ def upsert_into(
     else:
         applied, dropped = batch.agg(*counts).first()
         is_touched = F.lit(True)
-    merged = upsert(table.read().where(is_touched), batch, table.keys, order, on_conflict)
+    stored = table.read().where(is_touched)
+    tasks = tasks_needed(table.spark, stored.count() + applied)
+    merged = upsert(stored, batch, table.keys, order, on_conflict, tasks)
     if explain:
         merged = pin(merged)
     if applied and by_day and on_conflict == OnConflict.IGNORE:
